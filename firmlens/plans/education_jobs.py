@@ -1 +1,91 @@
-"""Jobs over education histories."""
+"""Jobs over education histories. Each takes a session and the folder that holds the tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmlens.operators import education as ed
+from firmlens.plans.common import Inputs
+
+
+def classify_institution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ed.classify_institution(Inputs(spark, base_dir).educations())
+
+
+def normalize_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ed.normalize_degrees(Inputs(spark, base_dir).educations())
+
+
+def match_institution_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return ed.match_institution_country(i.educations(), i.table("institutions"))
+
+
+def link_universities(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return ed.link_universities(i.educations(), i.table("universities"))
+
+
+def classify_degree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ed.classify_degree(Inputs(spark, base_dir).educations()).select(
+        "record_id", "pos", "degree", "degree_norm", "level", "level_rank")
+
+
+def extract_study_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return ed.extract_study_field(i.educations(), i.table("translations"))
+
+
+def classify_study_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    rules, taxonomy = ed.default_lookups(spark)
+    return ed.classify_study_area(ed.extract_study_field(i.educations(), i.table("translations")), rules, taxonomy)
+
+
+def _classified(i: Inputs, with_fields: bool = True) -> DataFrame:
+    """Classified degrees with institution type and country, and (optionally) field and study area."""
+    edu = i.educations()
+    rows = ed.classify_degree(edu)
+    countries = ed.match_institution_country(edu, i.table("institutions"))
+    rows = rows.join(countries, rows["institution_name"].eqNullSafe(countries["institution_name"]), "left") \
+        .drop(countries["institution_name"])
+    rows = rows.withColumn("institution_type", ed.institution_type(F.col("institution_name")))
+    if with_fields:
+        rules, taxonomy = ed.default_lookups(i.spark)
+        areas = ed.classify_study_area(ed.extract_study_field(edu, i.table("translations")), rules, taxonomy)
+        rows = rows.join(areas, ["record_id", "pos"], "left")
+    return rows
+
+
+def degree_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return ed.degree_abroad(_classified(i, with_fields=False))
+
+
+def highest_degree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ed.highest_degree(_classified(Inputs(spark, base_dir)))
+
+
+def education_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ed.education_summary(_classified(Inputs(spark, base_dir)))
+
+
+def education_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seventeen education features per founder with at least one classified degree."""
+    i = Inputs(spark, base_dir)
+    rows = _classified(i)
+    links = ed.link_universities(i.educations(), i.table("universities"))
+    linked = (rows.select("record_id", "institution_name").join(links, "institution_name")
+              .groupBy("record_id").agg(F.array_distinct(F.flatten(F.collect_list("university_ids")))
+                                        .alias("p_all_linkable_higher_institutions")))
+    out = (ed.education_summary(rows).join(ed.degree_abroad(rows), "record_id", "left")
+           .join(ed.study_time(rows), "record_id", "left").join(linked, "record_id", "left"))
+    return out.select(
+        "record_id", "p_all_education_levels", "p_all_education_countries", "p_all_degree_descriptions",
+        "p_degree_abroad", "p_study_time", "p_detected_higher_education_institution",
+        "p_bachelor_education_country", "p_bachelor_study_area", "p_bachelor_institution_type",
+        "p_masters_education_country", "p_masters_study_area", "p_masters_institution_type",
+        "p_phd_education_country", "p_phd_study_area", "p_phd_institution_type", "p_all_higher_institutions",
+        "p_all_linkable_higher_institutions")
+
