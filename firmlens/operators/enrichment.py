@@ -89,11 +89,12 @@ def site_status_history(probes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- region codes
 
 def region_code_table(region_codes: DataFrame) -> DataFrame:
-    """Postal code to NUTS3 lookup: quotes stripped, first listed region per code."""
+    """Postal code to NUTS3 lookup: quotes stripped, first listed region per code (the smaller region
+    name when a code is listed twice at the same position)."""
     clean = region_codes.select(
         tx.strip_ws(F.regexp_replace("code", "'", "")).alias("code"),
         tx.strip_ws(F.regexp_replace("nuts3", "'", "")).alias("nuts3"), "ord")
-    return clean.groupBy("code").agg(F.min_by("nuts3", "ord").alias("nuts3"))
+    return clean.groupBy("code").agg(F.min_by("nuts3", F.struct("ord", "nuts3")).alias("nuts3"))
 
 
 def region_code_firms(firms: DataFrame, region_codes: DataFrame, max_lookup_rows: int = 2_000_000) -> DataFrame:

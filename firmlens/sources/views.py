@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 FAILED_CAPTURE = "Scraping Unsuccessful"
 
+# Fields of the stored histories, in output order; the two duration fields are numbers.
 EXPERIENCE_FIELDS = ["institution_name", "institution_linkedin_url", "from_date", "to_date", "position_title",
-                     "location", "timeline_text", "text_description"]
+                     "location", "timeline_text", "duration_years", "duration_margin", "text_description"]
 EDUCATION_FIELDS = ["institution_name", "institution_linkedin_url", "from_date", "to_date", "degree",
-                    "timeline_text", "text_description"]
+                    "timeline_text", "duration_years", "duration_margin", "text_description"]
 NUMERIC_FIELDS = ["duration_years", "duration_margin"]
 
 HISTORY_CELL = "map<string,map<string,string>>"
@@ -59,8 +60,8 @@ def decode_history(df: DataFrame, cell: str, fields: list[str], key: str = "reco
         return F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), F.col("_k"))
 
     cols = [F.col(key), F.col("_k").try_cast("int").alias("pos")]
-    cols += [field(name).alias(name) for name in fields]
-    cols += [field(name).try_cast("double").alias(name) for name in numeric_fields]
+    cols += [(field(name).try_cast("double") if name in numeric_fields else field(name)).alias(name)
+             for name in fields]
     return exploded.select(*cols)
 
 
