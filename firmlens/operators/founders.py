@@ -35,7 +35,8 @@ def build_aliases(founders: DataFrame) -> DataFrame:
     alts = F.coalesce(F.split(F.col("alternative_startup_names"), ","), empty)
     slugs = F.transform(F.coalesce(F.col("startup_linkedin_url_from_founder_startups"), empty),
                         lambda u: F.regexp_extract(u, r"/company/([^/?#]*)", 1))
-    domains = F.transform(F.coalesce(F.col("startup_website_from_founder_startups"), empty), tx.url_domain)
+    domains = F.transform(F.coalesce(F.col("startup_website_from_founder_startups"), empty),
+                          lambda u: tx.url_domain(tx.strip_ws(u)))
     stripped = F.transform(F.concat(names, alts), _strip_brackets_trim)
     every = F.concat(F.transform(F.concat(names, alts, slugs, domains), tx.strip_ws), stripped)
     kept = F.filter(every, lambda a: a.isNotNull() & (a != ""))
