@@ -128,3 +128,49 @@ def format_company_export(verified_firms: DataFrame, pages: DataFrame, tag: str
                     whole_year_text(fact(F.col("labels"), vals, "Founded")).alias("founding_year_linkedin"),
                     employee_list_json(F.col("employees")).alias("employee_list_linkedin"),
                     F.array_append(ds, F.lit(tag)).alias("data_source"))
+
+
+# Tokens dropped from firm names before a profile search (case-sensitive) and the number of words kept.
+SEARCH_DROP_TOKENS = ["GmbH", "UG", "(haftungsbeschränkt)", "Gbr"]
+SEARCH_WORDS = 4
+
+
+def search_name(name: Column) -> Column:
+    """The text a profile search is run with: legal-form tokens dropped, at most four words."""
+    words = F.filter(F.split(tx.strip_ws(name), r"\s+"), lambda w: (w != "") & ~w.isin(*SEARCH_DROP_TOKENS))
+    return F.when(name.isNotNull(), F.array_join(F.slice(words, 1, SEARCH_WORDS), " "))
+
+
+def staff_upper_bound(size: Column) -> Column:
+    """Largest headcount of a size band such as ``51-200 employees`` or ``10,001+ employees``."""
+    numbers = F.regexp_extract_all(F.regexp_replace(size, ",", ""), F.lit(r"([0-9]+)"), 1)
+    top = F.get(numbers, F.size(numbers) - 1).try_cast("long")
+    return F.when(size.contains("+"), F.lit(None).cast("long")).otherwise(top)
+
+
+def search_hits(pages: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
+    """Searchable company profiles: the lower-cased search text of the profile name, within the country
+    (by headquarters) and the staff limit, ranked by followers and then URL. One row per search text."""
+    facts = company_facts(pages).select("url", "headquarters", "company_size")
+    p = pages.select("url", "name", follower_count(F.col("summary_items")).alias("followers")).join(facts, "url")
+    in_scope = (F.coalesce(F.col("headquarters").endswith(", " + country) | (F.col("headquarters") == country),
+                           F.lit(False))
+                & F.coalesce(staff_upper_bound(F.col("company_size")) <= max_staff, F.lit(False)))
+    keyed = p.where(in_scope).select(F.lower(search_name(F.col("name"))).alias("search_key"), "url", "followers")
+    rank = F.struct(F.coalesce(-F.col("followers"), F.lit(0.0)).alias("f"), F.col("url"))
+    return (keyed.where(F.col("search_key").isNotNull() & (F.col("search_key") != ""))
+            .groupBy("search_key").agg(F.min_by("url", rank).alias("found_url")))
+
+
+def fill_company_url(firms: DataFrame, pages: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
+    """For firms without a profile URL, the first hit of a profile search for the cleaned firm name.
+
+    Hits are reduced to one per search text before the join, so a name shared by many firms (or many
+    profiles) never multiplies rows."""
+    url = F.col("startup_linkedin_url")
+    missing = firms.where(url.isNull() | (tx.strip_ws(url) == ""))
+    q = missing.select("record_id", search_name(F.col("startup_name")).alias("search_name"))
+    q = q.withColumn("search_key", F.lower("search_name"))
+    hits = search_hits(pages, country, max_staff)
+    return q.join(hits, "search_key", "left").select("record_id", "search_name",
+                                                     F.col("found_url").alias("startup_linkedin_url"))

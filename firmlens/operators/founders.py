@@ -206,12 +206,60 @@ def clean_person_names(founders: DataFrame) -> DataFrame:
                            F.get(clean(F.col("founder_first_name")), 0).alias("first_name"))
 
 
-def founder_gender(founders: DataFrame, name_gender: DataFrame) -> DataFrame:
-    """Estimated gender from the first name via a table of name statistics; a miss is NULL."""
-    names = clean_person_names(founders)
-    stats = name_gender.select(F.col("first_name").alias("_fn"), F.col("gender").alias("ga_gender"))
-    j = names.join(stats, names["first_name"] == stats["_fn"], "left")
-    return j.select("founder_record_id", "first_name", "ga_gender")
+def first_name_key(first_name: Column) -> Column:
+    """Lower-cased first word of a cleaned first name: the key of the name statistics."""
+    words = F.filter(F.split(tx.strip_ws(F.regexp_replace(F.coalesce(first_name, F.lit("")), ",", " ")), r"\s+"),
+                     lambda w: (w != "") & ~w.isin(*vocab.NAME_TITLES))
+    return F.lower(F.get(words, 0))
+
+
+def gender_counts(founders: DataFrame) -> DataFrame:
+    """Number of self-reported genders per first-name key and gender."""
+    return (founders.where(F.col("gender").isNotNull())
+            .select(first_name_key(F.col("founder_first_name")).alias("first_name"), "gender")
+            .where(F.col("first_name").isNotNull())
+            .groupBy("first_name", "gender").agg(F.count(F.lit(1)).alias("n")))
+
+
+def name_statistics(founders: DataFrame) -> DataFrame:
+    """First-name gender statistics learned from self-reported genders: per name key, the most frequent
+    gender (ties go to the alphabetically first), its share and the number of reports.
+
+    One grouped count per (name, gender) pair, combined map-side, so a very common name costs one row per
+    task before the shuffle."""
+    counts = gender_counts(founders)
+    return counts.groupBy("first_name").agg(
+        F.min_by("gender", F.struct((-F.col("n")).alias("k"), F.col("gender"))).alias("gender"),
+        (F.max("n") / F.sum("n")).alias("probability"), F.sum("n").alias("count"))
+
+
+def founder_gender(founders: DataFrame, name_gender: DataFrame | None = None) -> DataFrame:
+    """Estimated gender per founder from the first name, with its probability and the number of reports
+    behind it; a name without statistics gives NULL.
+
+    ``name_gender`` is an external statistics table ``(first_name, gender, probability, count)`` keyed by
+    the lower-cased first name. Without it the statistics are learned from the founders' own
+    self-reported genders, leaving each founder's own report out of their estimate, so the estimate
+    never just repeats the answer it is meant to check."""
+    keyed = founders.select("founder_record_id", first_name_key(F.col("founder_first_name")).alias("first_name"),
+                            F.col("gender").alias("_own"))
+    if name_gender is not None:
+        stats = name_gender.select("first_name", F.col("gender").alias("ga_gender"),
+                                   F.col("probability").alias("ga_probability"), F.col("count").alias("ga_count"))
+        return keyed.join(stats, "first_name", "left").select(
+            "founder_record_id", "first_name", "ga_gender", "ga_probability", "ga_count")
+    counts = gender_counts(founders)
+    # One row per founder and gender reported for the name: the fan-out is the number of distinct genders.
+    pairs = keyed.join(counts, "first_name", "left")
+    held_out = F.col("n") - F.when(F.col("gender") == F.col("_own"), 1).otherwise(0)
+    pairs = pairs.withColumn("n", F.when(held_out > 0, held_out))
+    best = pairs.groupBy("founder_record_id", "first_name").agg(
+        F.min_by("gender", F.struct((-F.col("n")).alias("k"), F.col("gender"))).alias("ga_gender"),
+        F.max("n").alias("_top"), F.sum("n").alias("ga_count"))
+    return best.select("founder_record_id", "first_name",
+                       F.when(F.col("ga_count") > 0, F.col("ga_gender")).alias("ga_gender"),
+                       (F.col("_top") / F.col("ga_count")).alias("ga_probability"),
+                       F.coalesce(F.col("ga_count"), F.lit(0)).alias("ga_count"))
 
 
 def profile_skills(latest: DataFrame) -> DataFrame:
