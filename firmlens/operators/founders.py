@@ -250,16 +250,15 @@ def founder_gender(founders: DataFrame, name_gender: DataFrame | None = None) ->
             "founder_record_id", "first_name", "ga_gender", "ga_probability", "ga_count")
     counts = gender_counts(founders)
     # One row per founder and gender reported for the name: the fan-out is the number of distinct genders.
-    pairs = keyed.join(counts, "first_name", "left")
+    pairs = keyed.join(counts, "first_name")
     held_out = F.col("n") - F.when(F.col("gender") == F.col("_own"), 1).otherwise(0)
-    pairs = pairs.withColumn("n", F.when(held_out > 0, held_out))
-    best = pairs.groupBy("founder_record_id", "first_name").agg(
+    pairs = pairs.withColumn("n", held_out).where(F.col("n") > 0)
+    best = pairs.groupBy("founder_record_id").agg(
         F.min_by("gender", F.struct((-F.col("n")).alias("k"), F.col("gender"))).alias("ga_gender"),
-        F.max("n").alias("_top"), F.sum("n").alias("ga_count"))
-    return best.select("founder_record_id", "first_name",
-                       F.when(F.col("ga_count") > 0, F.col("ga_gender")).alias("ga_gender"),
-                       (F.col("_top") / F.col("ga_count")).alias("ga_probability"),
-                       F.coalesce(F.col("ga_count"), F.lit(0)).alias("ga_count"))
+        (F.max("n") / F.sum("n")).alias("ga_probability"), F.sum("n").alias("ga_count"))
+    return keyed.join(best, "founder_record_id", "left").select(
+        "founder_record_id", "first_name", "ga_gender", "ga_probability",
+        F.coalesce(F.col("ga_count"), F.lit(0)).alias("ga_count"))
 
 
 def profile_skills(latest: DataFrame) -> DataFrame:

@@ -35,6 +35,24 @@ def founder_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     return founders.founder_gender(Inputs(spark, base_dir).table("founders"))
 
 
+def name_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-name gender statistics learned from the founders' self-reported genders."""
+    return founders.name_statistics(Inputs(spark, base_dir).table("founders"))
+
+
+def quarantine_imprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest imprint replies per host that are not valid JSON, kept apart from the address table."""
+    _good, bad = enrichment.imprint_addresses(Inputs(spark, base_dir).table("imprints"))
+    return bad
+
+
+def untranslated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct firm descriptions with no stored English translation: the work list for the translator."""
+    i = Inputs(spark, base_dir)
+    _out, untranslated = enrichment.translate_descriptions(i.firms(), i.table("translations"))
+    return untranslated
+
+
 def fill_company_url(spark: SparkSession, base_dir: str) -> DataFrame:
     """For firms without a profile URL, the first profile whose name matches the cleaned firm name,
     within the home country and at most 200 staff."""
