@@ -10,13 +10,16 @@ and the Levenshtein distance never exceeds ``d``. Two consequences give an exact
 With a global order of q-grams (rarest first), two strings sharing ``tau`` grams must share one gram
 among the first ``|G| - tau + 1`` of each (prefix filtering, Chaudhuri et al., ICDE 2006). So each string
 contributes only its prefix grams to an equi-join on the gram. Strings too short to be sure of sharing
-a gram (``tau <= 0``) are paired by length band alone. Survivors are scored exactly in Arrow batches.
+a gram (``tau <= 0``) are paired by length band alone. Candidates then pass Spark's native Levenshtein
+distance, a lower bound of the insert/delete distance, and only survivors are scored exactly in Arrow
+batches.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +84,10 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> Data
     r = right.where(F.col("rtext").isNotNull()).withColumn("len", F.length("rtext"))
     max_len = (l.select("len").unionByName(r.select("len")).agg(F.max("len")).first()[0]) or 0
     lengths = F.broadcast(length_table(spark, max_len, threshold))
-    l = l.join(lengths, "len")
-    r = r.join(lengths, "len")
+    # Both sides are distinct strings, read four times below: kept in executor memory (spilling to disk)
+    # rather than derived again from their sources each time.
+    l = l.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
+    r = r.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
 
     def tokens(df: DataFrame, id_col: str, text_col: str, side: str) -> DataFrame:
         return df.where(F.col("prefix") >= 1).select(
@@ -105,6 +110,10 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> Data
     short_r = (r.where(F.col("prefix") < 1).select("rid", F.explode("band").alias("len"))
                .join(l.select("lid", "len"), "len").select("lid", "rid"))
     cand = by_gram.unionByName(short_l).unionByName(short_r).distinct()
-    scored = (cand.join(l.select("lid", "ltext"), "lid").join(r.select("rid", "rtext"), "rid")
-              .withColumn("score", ratio_udf(F.col("ltext"), F.col("rtext"))))
+    texts = cand.join(l.select("lid", "ltext"), "lid").join(r.select("rid", "rtext"), "rid")
+    # Exact pre-filter on the JVM: the Levenshtein distance never exceeds the insert/delete distance,
+    # which must stay below (1 - t/100)(|a| + |b|), so pairs failing it cannot match and are not scored.
+    total = F.length("ltext") + F.length("rtext")
+    within = F.levenshtein("ltext", "rtext") * F.lit(100) < F.lit(100 - threshold) * total
+    scored = texts.where(within).withColumn("score", ratio_udf(F.col("ltext"), F.col("rtext")))
     return scored.where(F.col("score") > F.lit(threshold)).select("lid", "ltext", "rid", "rtext", "score")

@@ -23,8 +23,9 @@ def _jobs() -> dict[str, Job]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "base_dir"] and rest_have_defaults:
                 out[name] = fn
     return out
 

@@ -4,29 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlens.session import materialize
 from firmlens.sources import views
 from firmlens.sources.tables import read_table
 
 
 class Inputs:
-    """Tables of one data-set folder, read lazily with their declared schemas."""
+    """Tables of one data-set folder, read lazily with their declared schemas.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``reuse=True`` (for whole jobs that read the same view in many branches) each working view is
+    computed once per job and materialised, instead of being re-derived from the raw tables per branch."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, reuse: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.reuse = reuse
+        self._views: dict[str, DataFrame] = {}
+
+    def _view(self, name: str, build) -> DataFrame:
+        if not self.reuse:
+            return build()
+        if name not in self._views:
+            self._views[name] = materialize(build())
+        return self._views[name]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
     def firms(self) -> DataFrame:
         """Current firm table: each firm's row from its latest snapshot."""
-        return views.current_firms(self.table("startups"))
+        return self._view("firms", lambda: views.current_firms(self.table("startups")))
 
     def latest_profiles(self) -> DataFrame:
-        return views.latest_profiles(self.table("profiles"))
+        return self._view("latest_profiles", lambda: views.latest_profiles(self.table("profiles")))
 
     def jobs(self) -> DataFrame:
-        return views.decode_experiences(self.latest_profiles())
+        return self._view("jobs", lambda: views.decode_experiences(self.latest_profiles()))
 
     def educations(self) -> DataFrame:
-        return views.decode_educations(self.latest_profiles())
+        return self._view("educations", lambda: views.decode_educations(self.latest_profiles()))

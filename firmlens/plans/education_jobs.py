@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlens.operators import education as ed
 from firmlens.plans.common import Inputs
+from firmlens.session import materialize
 
 
 def classify_institution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,22 +60,22 @@ def _classified(i: Inputs, with_fields: bool = True) -> DataFrame:
 
 
 def degree_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
+    i = Inputs(spark, base_dir, reuse=True)
     return ed.degree_abroad(_classified(i, with_fields=False))
 
 
 def highest_degree(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ed.highest_degree(_classified(Inputs(spark, base_dir)))
+    return ed.highest_degree(_classified(Inputs(spark, base_dir, reuse=True)))
 
 
 def education_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ed.education_summary(_classified(Inputs(spark, base_dir)))
+    return ed.education_summary(_classified(Inputs(spark, base_dir, reuse=True)))
 
 
 def education_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seventeen education features per founder with at least one classified degree."""
-    i = Inputs(spark, base_dir)
-    rows = _classified(i)
+    i = Inputs(spark, base_dir, reuse=True)
+    rows = materialize(_classified(i))
     links = ed.link_universities(i.educations(), i.table("universities"))
     linked = (rows.select("record_id", "institution_name").join(links, "institution_name")
               .groupBy("record_id").agg(F.array_distinct(F.flatten(F.collect_list("university_ids")))

@@ -140,6 +140,7 @@ def diff_snapshots(spark: SparkSession, base_dir: str, old_date: str | None = No
 
 
 def snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change events for every pair of consecutive snapshot dates, tagged with the newer date."""
     return changes.snapshot_changes(Inputs(spark, base_dir).table("startups"))
 
 

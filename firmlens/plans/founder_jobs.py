@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from firmlens.operators import founders as fo
 from firmlens.operators import timeline as tl
 from firmlens.plans.common import Inputs
+from firmlens.session import materialize
 from firmlens.sources import views
 
 
@@ -73,7 +74,7 @@ def match_founder_title(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def verify_founder(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
+    i = Inputs(spark, base_dir, reuse=True)
     jobs = i.jobs()
     return fo.verify_founder(_alias_hits(i, jobs), fo.match_founder_title(jobs), jobs)
 
@@ -84,7 +85,7 @@ def worked_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_role_at_startup(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
+    i = Inputs(spark, base_dir, reuse=True)
     jobs = i.jobs()
     return fo.last_role_at_startup(jobs, _alias_hits(i, jobs))
 
@@ -116,7 +117,7 @@ def clean_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def founder_career_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per founder: whether a usable profile exists, years worked, current job and experience abroad."""
-    i = Inputs(spark, base_dir)
+    i = Inputs(spark, base_dir, reuse=True)
     founders = i.table("founders").select("founder_record_id")
     latest = i.latest_profiles().select("record_id").withColumn("has_profile", F.lit(True))
     jobs = i.jobs()
@@ -135,13 +136,16 @@ def career_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFrame) -> DataFrame:
-    jobs = views.decode_experiences(latest)
+    """The twelve work features from founders, their latest profiles and stored geocodes. The decoded work
+    history feeds a dozen branches, so it is computed once and materialised."""
+    jobs = materialize(views.decode_experiences(latest))
     aliases = fo.build_aliases(founders)
     with_alias = aliases.where(F.size("aliases") > 0).select(F.col("founder_record_id").alias("record_id"))
-    hits = fo.match_company_alias(jobs, aliases)
-    titles = fo.match_founder_title(jobs)
-    roles = fo.founder_roles(jobs)
-    grouped = fo.cluster_company_names(roles)
+    # Fuzzy matches are scored once and shared by the branches below.
+    hits = materialize(fo.match_company_alias(jobs, aliases))
+    titles = materialize(fo.match_founder_title(jobs))
+    roles = materialize(fo.founder_roles(jobs))
+    grouped = materialize(fo.cluster_company_names(roles))
     people = jobs.select("record_id").distinct()
     alias_people = people.join(with_alias, "record_id")
     gated = [fo.verify_founder(hits, titles, jobs), fo.serial_founder(grouped), fo.founding_dates(grouped, jobs),

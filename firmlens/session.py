@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "firmlens", shuffle_partitions: int | None = None,
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "firmlens", shuffle
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -38,3 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a job that reads it many times.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are written there and the lineage is
+    cut, so a lost executor re-reads them instead of recomputing the inputs. Without one they are kept in
+    executor memory, spilling to disk, and recomputed from lineage if an executor is lost."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
