@@ -12,6 +12,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlens.functions.joins import bounded_broadcast
+
+# Snapshot dates are broadcast into joins only up to this many (one per day for over a century).
+MAX_SNAPSHOT_DATES = 50_000
+
 TRACKED_COLUMNS = ["startup_name", "startup_website_merged", "startup_city", "startup_status",
                    "startup_website_status", "startup_legal_status", "startup_description"]
 
@@ -69,10 +74,11 @@ def snapshot_changes(startups: DataFrame, tracked: list[str] = TRACKED_COLUMNS)
     """Change events for every pair of consecutive snapshot dates, each tagged with the newer date.
 
     Snapshots are placed by ``snapshot_date`` whatever their load time. The distinct dates are few, so
-    numbering them is a tiny aggregate that is broadcast into the join."""
+    numbering them is a tiny aggregate that is broadcast into the join once its size is checked."""
     rows = startups.select("record_id", "snapshot_date", *tracked).dropDuplicates(["record_id", "snapshot_date"])
     dates = rows.select("snapshot_date").distinct()
-    numbered = F.broadcast(dates.withColumn("k", F.row_number().over(Window.orderBy("snapshot_date"))))
+    numbered = bounded_broadcast(dates.withColumn("k", F.row_number().over(Window.orderBy("snapshot_date"))),
+                                 MAX_SNAPSHOT_DATES)
     indexed = rows.join(numbered, "snapshot_date")
     old = indexed.select("record_id", (F.col("k") + 1).alias("k"), *[F.col(c).alias(f"o_{c}") for c in tracked])
     new = indexed.select("record_id", "k", F.col("snapshot_date").alias("new_date"),

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.fuzzy import ratio_udf
@@ -41,73 +42,85 @@ def _max_dist(la: int, lb: int, t: Fraction) -> int:
     return d
 
 
-def _band(la: int, t: Fraction, max_len: int) -> list[int]:
-    out = []
-    for lb in range(0, max_len + 1):
-        d = _max_dist(la, lb, t)
-        if d >= 0 and abs(la - lb) <= d:
-            out.append(lb)
-    return out
+def _band(la: int, t: Fraction) -> tuple[int, int]:
+    """Smallest and largest partner length that can reach ``ratio > t`` with a string of length ``la``.
 
+    ``|la - lb| <= d_max(la, lb)`` holds on one interval around ``la``: moving ``lb`` away by one adds one
+    to the left side and at most one to the right."""
+    lo = la
+    while lo > 0 and _max_dist(la, lo - 1, t) >= la - (lo - 1):
+        lo -= 1
+    hi = la
+    while _max_dist(la, hi + 1, t) >= hi + 1 - la:
+        hi += 1
+    return lo, hi
 
-def length_table(spark: SparkSession, max_len: int, threshold: float) -> DataFrame:
-    """Per string length: the partner length band and the prefix size that prefix filtering needs.
 
-    ``prefix`` is -1 when a string of that length may match without sharing a q-gram."""
-    t = Fraction(threshold).limit_denominator(10 ** 6)
+def _length_rows(lengths: list[int], t: Fraction) -> list[tuple[int, int, int, int]]:
     rows = []
-    for la in range(0, max_len + 1):
-        band = _band(la, t, max_len)
+    for la in lengths:
+        lo, hi = _band(la, t)
         grams = max(la - Q + 1, 0)
-        taus = [max(la, lb) - Q + 1 - Q * _max_dist(la, lb, t) for lb in band]
-        tau_min = min(taus) if taus else 1
+        tau_min = min(max(la, lb) - Q + 1 - Q * _max_dist(la, lb, t) for lb in range(lo, hi + 1))
         prefix = grams - tau_min + 1 if tau_min >= 1 else -1
-        rows.append((la, band, prefix))
-    return spark.createDataFrame(rows, "len int, band array<int>, prefix int")
+        rows.append((la, lo, hi, prefix))
+    return rows
+
+
+def length_table(lengths: DataFrame, threshold: float) -> DataFrame:
+    """Per distinct string length ``len``: the partner length band ``[lo, hi]`` and the prefix size that
+    prefix filtering needs (-1 when a string of that length may match without sharing a q-gram).
+
+    Computed in the tasks from the distinct lengths that occur, one row per length; no driver round trip."""
+    t = Fraction(threshold).limit_denominator(10 ** 6)
+
+    def rows(batches):
+        for pdf in batches:
+            out = _length_rows([int(x) for x in pdf["len"]], t)
+            yield pd.DataFrame(out, columns=["len", "lo", "hi", "prefix"])
 
+    return lengths.select(F.col("len").cast("int")).distinct().mapInPandas(
+        rows, "len int, lo int, hi int, prefix int")
 
-def _grams(text: Column) -> Column:
-    """Numbered q-grams of a text: the k-th occurrence of gram g becomes ``g#k``, so joins on tokens count
-    shared grams as a multiset."""
-    n = F.length(text)
-    raw = F.when(n >= Q, F.transform(F.sequence(F.lit(1), n - Q + 1), lambda i: F.substring(text, i, Q)))
-    return F.transform(raw, lambda g, i: F.concat(g, F.lit("#"),
-                                                  F.size(F.filter(F.slice(raw, 1, i), lambda x: x == g)).cast("string")))
+
+def _grams(df: DataFrame, side: str, id_col: str, text_col: str) -> DataFrame:
+    """Numbered q-grams of each text: the k-th occurrence of gram g becomes ``g#k``, so joins on tokens
+    count shared grams as a multiset."""
+    n = F.length(text_col)
+    raw = F.when(n >= Q, F.transform(F.sequence(F.lit(1), n - Q + 1), lambda i: F.substring(text_col, i, Q)))
+    g = df.where(F.col("prefix") >= 1).select(F.lit(side).alias("side"), F.col(id_col).alias("id"), "len", "prefix",
+                                              F.posexplode(raw).alias("p", "g"))
+    occurrence = F.row_number().over(Window.partitionBy("side", "id", "g").orderBy("p"))
+    return g.select("side", "id", "len", "prefix", F.concat("g", F.lit("#"), occurrence.cast("string")).alias("tok"))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(lid, ltext, rid, rtext, score)`` with ``ratio(ltext, rtext) > threshold``.
 
     ``left`` has columns ``lid, ltext`` and ``right`` has ``rid, rtext``; ids identify distinct texts."""
-    spark = left.sparkSession
     l = left.where(F.col("ltext").isNotNull()).withColumn("len", F.length("ltext"))
     r = right.where(F.col("rtext").isNotNull()).withColumn("len", F.length("rtext"))
-    max_len = (l.select("len").unionByName(r.select("len")).agg(F.max("len")).first()[0]) or 0
-    lengths = F.broadcast(length_table(spark, max_len, threshold))
-    # Both sides are distinct strings, read four times below: kept in executor memory (spilling to disk)
-    # rather than derived again from their sources each time.
+    # One row per distinct length; adaptive execution broadcasts it when its measured size is small.
+    lengths = length_table(l.select("len").unionByName(r.select("len")), threshold)
+    # Both sides are distinct strings, read several times below: kept in executor memory (spilling to
+    # disk) rather than derived again from their sources each time.
     l = l.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
     r = r.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def tokens(df: DataFrame, id_col: str, text_col: str, side: str) -> DataFrame:
-        return df.where(F.col("prefix") >= 1).select(
-            F.lit(side).alias("side"), F.col(id_col).alias("id"), "len", "prefix",
-            F.explode(_grams(F.col(text_col))).alias("tok"))
-
-    toks = tokens(l, "lid", "ltext", "l").unionByName(tokens(r, "rid", "rtext", "r"))
+    toks = _grams(l, "l", "lid", "ltext").unionByName(_grams(r, "r", "rid", "rtext"))
     freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
     ranked = toks.join(freq, "tok").withColumn(
         "k", F.row_number().over(Window.partitionBy("side", "id").orderBy("f", "tok")))
     prefixes = ranked.where(F.col("k") <= F.col("prefix"))
-    lp = prefixes.where(F.col("side") == "l").select(F.col("id").alias("lid"), F.col("len").alias("llen"), "tok")
+    lp = prefixes.where(F.col("side") == "l").select(F.col("id").alias("lid"), "tok")
     rp = prefixes.where(F.col("side") == "r").select(F.col("id").alias("rid"), F.col("len").alias("rlen"), "tok")
-    lband = l.select("lid", "band").distinct()
+    lband = l.select("lid", "lo", "hi")
     by_gram = (lp.join(rp, "tok").select("lid", "rid", "rlen").distinct()
-               .join(lband, "lid").where(F.array_contains("band", F.col("rlen"))).select("lid", "rid"))
+               .join(lband, "lid").where(F.col("rlen").between(F.col("lo"), F.col("hi"))).select("lid", "rid"))
 
-    short_l = (l.where(F.col("prefix") < 1).select("lid", F.explode("band").alias("len"))
+    short_l = (l.where(F.col("prefix") < 1).select("lid", F.explode(F.sequence("lo", "hi")).alias("len"))
                .join(r.select("rid", "len"), "len").select("lid", "rid"))
-    short_r = (r.where(F.col("prefix") < 1).select("rid", F.explode("band").alias("len"))
+    short_r = (r.where(F.col("prefix") < 1).select("rid", F.explode(F.sequence("lo", "hi")).alias("len"))
                .join(l.select("lid", "len"), "len").select("lid", "rid"))
     cand = by_gram.unionByName(short_l).unionByName(short_r).distinct()
     texts = cand.join(l.select("lid", "ltext"), "lid").join(r.select("rid", "rtext"), "rid")
