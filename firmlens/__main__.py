@@ -2,6 +2,7 @@
 
     python -m firmlens list
     python -m firmlens run JOB TABLES_DIR OUT_DIR [--format parquet|csv|json] [--master local[8]]
+                                                  [--append COLUMN]
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import argparse
 import sys
 
 from firmlens.plans.catalog import JOBS
-from firmlens.plans.pipelines import write_dated, write_table
+from firmlens.plans.pipelines import append_by, write_dated, write_table
 from firmlens.session import build_session
 
 
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("out_dir", help="where the result is written")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--master", default=None, help="Spark master; leave unset on a cluster")
+    run.add_argument("--append", metavar="COLUMN", default=None,
+                     help="append to a log partitioned by COLUMN (issue logs by rule, change logs by date)")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -36,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import functions as F
         df = df.select([F.to_json(c).alias(c) if t.startswith(("array", "map", "struct")) else F.col(c)
                         for c, t in df.dtypes])
-    if "snapshot_date" in df.columns and args.job != "current_startups":
+    if args.append:
+        append_by(df, args.out_dir, args.append, fmt=args.format)
+    elif "snapshot_date" in df.columns and args.job != "current_startups":
         write_dated(df, args.out_dir, fmt=args.format)
     else:
         write_table(df, args.out_dir, fmt=args.format)

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions import text as tx
-from firmlens.operators import cleaning, companies, enrichment, founders
+from firmlens.operators import changes, cleaning, companies, enrichment, founders
 from firmlens.operators.timeline import AS_OF
 from firmlens.plans.common import Inputs
 from firmlens.sources import views
+from firmlens.streaming.upserts import VersionedTable
 
 PROFILE_HOST = "proflink.example"
 
@@ -311,6 +312,33 @@ def assemble_founder_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return assemble_profiles(Inputs(spark, base_dir).table("profiles"))
 
 
+# ---------------------------------------------------------------- keyed firm table
+
+def firm_table_schema(columns: list[str] = changes.MERGED_COLUMNS) -> str:
+    cell = "struct<d: date, v: string>"
+    return "record_id string, last_snapshot_date date, " + ", ".join(f"{c} {cell}" for c in columns)
+
+
+def upsert_snapshot(spark: SparkSession, table_dir: str, snapshot_rows: DataFrame,
+                    columns: list[str] = changes.MERGED_COLUMNS) -> DataFrame:
+    """Apply snapshot rows to the stored firm table under ``table_dir`` as a keyed upsert and return the
+    new current table (one row per firm, plain values).
+
+    Unseen firms are inserted; a stored value is replaced only by a non-NULL value of a later or equal
+    snapshot, so applying snapshots in any order, or the same snapshot again after a failed run, gives the
+    same table. Each call writes a new version folder; readers see the newest complete one."""
+    table = VersionedTable(spark, table_dir, firm_table_schema(columns))
+    state = table.current()
+    merged = changes.upsert_snapshots(state, snapshot_rows, columns)
+    version = table.next_version()
+    table.write(merged, version)
+    return plain_firm_table(table.current(), columns)
+
+
+def plain_firm_table(state: DataFrame, columns: list[str] = changes.MERGED_COLUMNS) -> DataFrame:
+    return state.select("record_id", *[F.col(f"{c}.v").alias(c) for c in columns], "last_snapshot_date")
+
+
 # ---------------------------------------------------------------- writers
 
 def write_dated(df: DataFrame, path: str, date_col: str = "snapshot_date", fmt: str = "parquet") -> None:

@@ -73,6 +73,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={versions[-1]}"))
 
+    def next_version(self) -> int:
+        versions = self._versions()
+        return versions[-1] + 1 if versions else 0
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as the given version; a half-written version has no success marker and is ignored."""
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
+
     def merge(self, changed: DataFrame, key: list[str], version: int) -> None:
         """New version: stored rows whose key did not change, plus the changed rows."""
         base = self.current(before=version)

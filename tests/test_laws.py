@@ -107,3 +107,14 @@ def test_assembled_profiles_decode_to_the_cleaned_history(spark, sf_dir):
     assert rows_of(decoded) == rows_of(original)
     edu = views.decode_educations(ok).drop("pos")
     assert edu.count() == views.decode_educations(views.latest_profiles(p)).count()
+
+
+def test_snapshot_upserts_into_a_stored_table_are_restartable(spark, sf_dir, scratch_dir):
+    s = Inputs(spark, sf_dir).table("startups")
+    table_dir = os.path.join(scratch_dir, "firms")
+    dates = sorted(r[0] for r in s.select("snapshot_date").distinct().collect())
+    for d in dates[::2] + dates[1::2]:  # out of order
+        current = pipelines.upsert_snapshot(spark, table_dir, s.where(F.col("snapshot_date") == F.lit(d)))
+    assert rows_of(current) == rows_of(changes.merge_snapshots(s))
+    again = pipelines.upsert_snapshot(spark, table_dir, s.where(F.col("snapshot_date") == F.lit(dates[-1])))
+    assert rows_of(again) == rows_of(current)
