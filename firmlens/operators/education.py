@@ -93,16 +93,19 @@ def link_universities(educations: DataFrame, universities: DataFrame,
     left = names.where(F.col("institution_name").isNotNull()).select(
         F.col("institution_name").alias("lid"), normalize_name(F.col("institution_name")).alias("ltext"))
 
-    def best(kind: str, texts: DataFrame) -> DataFrame:
-        norm = texts.select("record_id", normalize_name(F.col("t")).alias("rtext"))
-        right = norm.select(F.col("rtext").alias("rid"), "rtext").distinct()
-        pairs = similarity_join(left, right, threshold)
-        hits = pairs.select("lid", F.col("rid").alias("rtext"), "score").join(norm, "rtext")
-        return hits.groupBy("lid").agg(F.min_by("record_id", F.struct((-F.col("score")).alias("s"),
-                                                                      F.col("record_id").alias("r"))).alias(kind))
-
-    alias_hit = best("alias_id", university_aliases(universities).select("record_id", F.col("alias").alias("t")))
-    main_hit = best("main_id", universities.select("record_id", F.col("university_name").alias("t")))
+    # Aliases and main names are matched in one similarity join over the union of both kinds of text.
+    aliases = university_aliases(universities).select("record_id", F.lit("alias_id").alias("kind"),
+                                                      normalize_name(F.col("alias")).alias("rtext"))
+    mains = universities.select("record_id", F.lit("main_id").alias("kind"),
+                                normalize_name(F.col("university_name")).alias("rtext"))
+    norm = aliases.unionByName(mains)
+    right = norm.select(F.col("rtext").alias("rid"), "rtext").distinct()
+    pairs = similarity_join(left, right, threshold)
+    hits = pairs.select("lid", F.col("rid").alias("rtext"), "score").join(norm, "rtext")
+    best = hits.groupBy("lid", "kind").agg(
+        F.min_by("record_id", F.struct((-F.col("score")).alias("s"), F.col("record_id").alias("r"))).alias("id"))
+    alias_hit = best.where(F.col("kind") == "alias_id").select("lid", F.col("id").alias("alias_id"))
+    main_hit = best.where(F.col("kind") == "main_id").select("lid", F.col("id").alias("main_id"))
     j = names.join(alias_hit, names["institution_name"].eqNullSafe(alias_hit["lid"]), "left").drop("lid")
     j = j.join(main_hit, j["institution_name"].eqNullSafe(main_hit["lid"]), "left").drop("lid")
     ids = F.array_distinct(F.filter(F.array("alias_id", "main_id"), lambda x: x.isNotNull()))

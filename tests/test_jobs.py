@@ -104,3 +104,56 @@ def test_every_job_runs_on_odd_rows(spark, odd_dir, name):
     df = catalog.JOBS[name](spark, odd_dir)
     df.write.format("noop").mode("overwrite").save()
     assert len(df.columns) == len(set(df.columns))
+
+
+def _institution_names(spark, sf_dir):
+    return sorted({r[0] for r in Inputs(spark, sf_dir).educations().select("institution_name").collect()
+                   if r[0] is not None})
+
+
+def test_university_links_match_all_pairs(spark, sf_dir):
+    import string
+
+    from firmlens.functions.fuzzy import ratio
+    strip = str.maketrans("", "", string.punctuation)
+
+    def norm(s):
+        return s.lower().translate(strip)
+
+    unis = Inputs(spark, sf_dir).table("universities").collect()
+    aliases = [(r["record_id"], norm(a)) for r in unis
+               if r["alternative_names"] not in (None, "", "[]") for a in r["alternative_names"].split(", ")]
+    mains = [(r["record_id"], norm(r["university_name"])) for r in unis]
+
+    def best(name, texts):
+        scored = [(-ratio(name, t), rid) for rid, t in texts if ratio(name, t) > 96]
+        return min(scored)[1] if scored else None
+
+    want = {}
+    for n in _institution_names(spark, sf_dir):
+        ids = [x for x in (best(norm(n), aliases), best(norm(n), mains)) if x is not None]
+        want[n] = list(dict.fromkeys(ids)) or None
+    got = {r["institution_name"]: r["university_ids"] for r in catalog.JOBS["link_universities"](spark, sf_dir).collect()
+           if r["institution_name"] is not None}
+    assert got == want
+
+
+def test_institution_countries_match_all_pairs(spark, sf_dir):
+    from firmlens.functions import vocab
+    from firmlens.functions.fuzzy import ratio
+    reg = Inputs(spark, sf_dir).table("institutions").collect()
+    cands = [(r["country_name"], r["name"], r["ord"]) for r in reg]
+    cands += [(r["country_name"], r["short_name"], r["ord"]) for r in reg if r["short_name"] is not None]
+    prio = vocab.PRIORITY_COUNTRIES
+    want = {}
+    for n in _institution_names(spark, sf_dir):
+        hits = [(c, ratio(n, t), o) for c, t, o in cands if ratio(n, t) > 85]
+        first = [c for c in prio if any(h[0] == c for h in hits)]
+        if first:
+            want[n] = first[0]
+        else:
+            others = sorted(hits, key=lambda h: (-h[1], h[2]))
+            want[n] = others[0][0] if others else None
+    got = {r["institution_name"]: r["country_name"]
+           for r in catalog.JOBS["match_institution_country"](spark, sf_dir).collect() if r["institution_name"] is not None}
+    assert got == want
