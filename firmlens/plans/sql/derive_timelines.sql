@@ -48,5 +48,5 @@ WITH lp AS (
 SELECT record_id, pos, CASE WHEN ok THEN st END AS start_text, CASE WHEN ok THEN et END AS end_text,
        CAST(CASE WHEN ok THEN months END AS INTEGER) AS months,
        CASE WHEN ok THEN months / 12.0 END AS duration_years,
-       CASE WHEN ok THEN CASE WHEN has_end THEN sm + em ELSE sm END END AS duration_margin
+       CAST(CASE WHEN ok THEN CASE WHEN has_end THEN sm + em ELSE sm END END AS DOUBLE) AS duration_margin
 FROM r

@@ -84,15 +84,26 @@ def rows_of(df) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
+# DuckDB result types and the Spark types they stand for.
+DUCK_TO_SPARK = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date",
+                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>"}
+
+
 def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)
 
 
+def sql_types(con, sql: str) -> list[str]:
+    rel = con.sql(sql)
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
+
+
 def assert_same_rows(df, con, sql: str, show: int = 5):
     cols, expected = sql_rows(con, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
+    assert [t for _, t in df.dtypes] == sql_types(con, sql), f"types differ: {df.dtypes}"
     got = rows_of(df)
     if got != expected:
         extra = [r for r in got if r not in set(expected)][:show]
