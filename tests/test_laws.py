@@ -118,3 +118,22 @@ def test_snapshot_upserts_into_a_stored_table_are_restartable(spark, sf_dir, scr
     assert rows_of(current) == rows_of(changes.merge_snapshots(s))
     again = pipelines.upsert_snapshot(spark, table_dir, s.where(F.col("snapshot_date") == F.lit(dates[-1])))
     assert rows_of(again) == rows_of(current)
+
+
+def test_streams_survive_restarts_with_late_and_repeated_rows(spark, sf_dir, scratch_dir):
+    """Rows arrive as files in ingestion order (and again, repeated); the stream is restarted after every
+    arrival from its checkpoint. The final table equals the batch result over all rows."""
+    arrivals = os.path.join(scratch_dir, "tables")
+    out = os.path.join(scratch_dir, "stream")
+    p = Inputs(spark, sf_dir).table("profiles")
+    days = sorted(r[0] for r in p.select(F.to_date("ingested_at").alias("d")).distinct().collect())
+    cut = [days[len(days) // 3], days[2 * len(days) // 3]]
+    parts = [p.where(F.to_date("ingested_at") < F.lit(cut[0])),
+             p.where((F.to_date("ingested_at") >= F.lit(cut[0])) & (F.to_date("ingested_at") < F.lit(cut[1]))),
+             p.where(F.to_date("ingested_at") >= F.lit(cut[1])),
+             p.where(F.to_date("ingested_at") < F.lit(cut[0]))]
+    for k, part in enumerate(parts):
+        part.write.mode("append").parquet(os.path.join(arrivals, "profiles.parquet"))
+        result = upserts.stream_latest_profiles(spark, arrivals, out)
+    batch = catalog.JOBS["latest_profiles"](spark, sf_dir).select(*result.columns)
+    assert rows_of(result) == rows_of(batch)
