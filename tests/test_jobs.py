@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from frames import rows_of
 from firmlens.operators import companies, founders
 from firmlens.plans import catalog, pipelines
 from firmlens.plans.common import Inputs

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from frames import rows_of
 from firmlens.operators import changes, timeline
 from firmlens.plans import catalog, pipelines
 from firmlens.plans.common import Inputs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from frames import assert_same_rows, duck
 from firmlens.plans import catalog
 from firmlens.plans.reference_sql import all_sql
 
