@@ -19,9 +19,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.fuzzy import ratio_udf
@@ -71,16 +70,28 @@ def length_table(lengths: DataFrame, threshold: float) -> DataFrame:
     """Per distinct string length ``len``: the partner length band ``[lo, hi]`` and the prefix size that
     prefix filtering needs (-1 when a string of that length may match without sharing a q-gram).
 
-    Computed in the tasks from the distinct lengths that occur, one row per length; no driver round trip."""
+    With the threshold written as a fraction ``p / q``, everything is integer arithmetic on the JVM:
+    ``d_max(a, b) = ((a + b)(100q - p) - 1) div 100q`` is the largest insert/delete distance that keeps
+    ``ratio > t``; ``b`` is a partner length when ``|a - b| <= d_max(a, b)``, which solves to
+    ``a p div (200q - p) < b <= (a (200q - p) - 1) div p``; and the prefix uses the smallest q-gram overlap
+    ``max(a, b) - Q + 1 - Q d_max(a, b)`` over the band."""
     t = Fraction(threshold).limit_denominator(10 ** 6)
-
-    def rows(batches):
-        for pdf in batches:
-            out = _length_rows([int(x) for x in pdf["len"]], t)
-            yield pd.DataFrame(out, columns=["len", "lo", "hi", "prefix"])
-
-    return lengths.select(F.col("len").cast("int")).distinct().mapInPandas(
-        rows, "len int, lo int, hi int, prefix int")
+    p, q = t.numerator, t.denominator
+    a = F.col("len").cast("long")
+
+    def d_max(b: Column) -> Column:
+        x = (a + b) * F.lit(100 * q - p)
+        return F.when(a + b == 0, F.lit(0)).otherwise(F.floor((x - 1) / F.lit(100 * q))).cast("long")
+
+    lo = F.when(a == 0, F.lit(0)).otherwise(F.floor(a * F.lit(p) / F.lit(200 * q - p)) + 1).cast("long")
+    hi = F.when(a == 0, F.lit(0)).otherwise(F.floor((a * F.lit(200 * q - p) - 1) / F.lit(p))).cast("long")
+    grams = F.greatest(a - (Q - 1), F.lit(0))
+    tau = F.aggregate(F.sequence(lo, hi), F.lit(None).cast("long"),
+                      lambda acc, b: F.least(acc, F.greatest(a, b) - (Q - 1) - F.lit(Q) * d_max(b)))
+    prefix = F.when(tau >= 1, grams - tau + 1).otherwise(F.lit(-1))
+    return (lengths.select(a.alias("len")).distinct()
+            .select(F.col("len").cast("int"), lo.cast("int").alias("lo"), hi.cast("int").alias("hi"),
+                    prefix.cast("int").alias("prefix")))
 
 
 def _grams(df: DataFrame, side: str, id_col: str, text_col: str) -> DataFrame:

@@ -70,3 +70,14 @@ def test_similarity_join_equals_all_pairs(spark):
             spark.createDataFrame(list(enumerate(right)), "rid long, rtext string"), threshold).collect()}
         want = {(a, b) for a, b in itertools.product(left, right) if ratio(a, b) > threshold}
         assert got == want, threshold
+
+
+def test_length_bands_match_the_direct_count(spark):
+    from fractions import Fraction
+
+    from firmlens.operators.matching import _length_rows, length_table
+    lengths = spark.createDataFrame([(n,) for n in range(0, 301)], "len int")
+    for threshold in (85.0, 90.0, 96.0, 60.5):
+        got = sorted(tuple(r) for r in length_table(lengths, threshold).collect())
+        want = sorted(_length_rows(list(range(0, 301)), Fraction(threshold).limit_denominator(10 ** 6)))
+        assert got == want, threshold
