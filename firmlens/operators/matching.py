@@ -123,11 +123,12 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> Data
     ranked = toks.join(freq, "tok").withColumn(
         "k", F.row_number().over(Window.partitionBy("side", "id").orderBy("f", "tok")))
     prefixes = ranked.where(F.col("k") <= F.col("prefix"))
-    lp = prefixes.where(F.col("side") == "l").select(F.col("id").alias("lid"), "tok")
+    lp = (prefixes.where(F.col("side") == "l").select(F.col("id").alias("lid"), "tok")
+          .join(l.select("lid", "lo", "hi"), "lid"))
     rp = prefixes.where(F.col("side") == "r").select(F.col("id").alias("rid"), F.col("len").alias("rlen"), "tok")
-    lband = l.select("lid", "lo", "hi")
-    by_gram = (lp.join(rp, "tok").select("lid", "rid", "rlen").distinct()
-               .join(lband, "lid").where(F.col("rlen").between(F.col("lo"), F.col("hi"))).select("lid", "rid"))
+    # The length band is part of the join condition, so out-of-band pairs are never de-duplicated.
+    by_gram = (lp.join(rp, (lp["tok"] == rp["tok"]) & rp["rlen"].between(lp["lo"], lp["hi"]))
+               .select("lid", "rid").distinct())
 
     short_l = (l.where(F.col("prefix") < 1).select("lid", F.explode(F.sequence("lo", "hi")).alias("len"))
                .join(r.select("rid", "len"), "len").select("lid", "rid"))
