@@ -84,6 +84,14 @@ def company_employees(pages: DataFrame) -> DataFrame:
                         F.col("card.link").alias("link"))
 
 
+ANONYMOUS_MEMBER = "LinkedIn Member"
+
+
+def company_employees_search(pages: DataFrame) -> DataFrame:
+    """Employee cards as rows in the search-result form: anonymous members are left out."""
+    return company_employees(pages).where(~F.col("name").eqNullSafe(F.lit(ANONYMOUS_MEMBER)))
+
+
 def top_university(pages: DataFrame) -> DataFrame:
     """The university most cards of a company name; ties go to the smallest name."""
     cards = pages.select("url", F.explode("employees").alias("card")).select("url", F.col("card.university").alias("u"))

@@ -199,6 +199,22 @@ def page_descriptions(web_pages: DataFrame) -> DataFrame:
     return latest.select("url", desc.alias("description"))
 
 
+GENERATED_SUFFIX = " - automatically generated"
+
+
+def generated_descriptions(web_pages: DataFrame) -> DataFrame:
+    """Description per URL for automatic filling: the content of the first meta description tag that has
+    content, at any status, marked as generated; NULL when no tag has content."""
+    latest = latest_by_time(web_pages, "url", "fetched_at", F.col("status_code").asc(), F.length("html").desc())
+    tags = F.filter(F.regexp_extract_all(F.col("html"), F.lit(META_TAG), 0),
+                    lambda t: t.rlike(NAME_IS_DESCRIPTION) & (t.rlike(CONTENT_DQ) | t.rlike(CONTENT_SQ)))
+    tag = F.get(tags, 0)
+    content = (F.when(tag.rlike(CONTENT_DQ), F.regexp_extract(tag, CONTENT_DQ, 1))
+               .when(tag.rlike(CONTENT_SQ), F.regexp_extract(tag, CONTENT_SQ, 1)))
+    decoded = F.when(content.contains("&"), unescape_html(content)).otherwise(content)
+    return latest.select("url", F.when(decoded != "", F.concat(decoded, F.lit(GENERATED_SUFFIX))).alias("description"))
+
+
 # ---------------------------------------------------------------- translations
 
 def latest_translations(translations: DataFrame) -> DataFrame:

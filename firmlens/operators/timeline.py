@@ -114,3 +114,11 @@ def derive_timelines(jobs: DataFrame, as_of: str = AS_OF, key: str = "record_id"
     """Per job the parsed timeline: start, end, inclusive months, years and uncertainty margin."""
     cols = timeline_columns(F.col("timeline_text"), as_of)
     return jobs.select(key, "pos", *[c.alias(n) for n, c in cols.items()])
+
+
+def split_dated_duration(text: Column) -> tuple[Column, Column, Column]:
+    """The older timeline form ``'Aug 2020 – Present (3 yrs 2 mos)'`` split into start, end and duration
+    text; a text without the dash and brackets gives three NULLs."""
+    pattern = r"^(.*?) \u2013 (.*?) \((.*)\)$"
+    hit = text.rlike(pattern)
+    return tuple(F.when(hit, F.regexp_extract(text, pattern, i)) for i in (1, 2, 3))
