@@ -93,3 +93,22 @@ def test_generated_descriptions_and_search_cards(spark, sf_dir):
     cards = spark.read.parquet(os.path.join(sf_dir, "company_pages.parquet"))
     latest = companies.latest_pages(cards)
     assert companies.company_employees_search(latest).where(F.col("name") == "LinkedIn Member").count() == 0
+
+
+def test_geocode_join_takes_the_newest_reply(spark):
+    from firmlens.operators.enrichment import geocode_firms
+    firms = spark.createDataFrame(
+        [("r1", "Hauptstraße 1", " 10115", "Berlin"), ("r2", None, None, None), ("r3", "Weg  2", "20095", "Hamburg"),
+         ("r4", "Gasse 3", "80331", "München")],
+        "record_id string, startup_street string, startup_postal string, startup_city string")
+    geo = spark.createDataFrame(
+        [("Hauptstraße 1, 10115 Berlin", 52.5, 13.4, "Berlin, Deutschland", "2024-01-01 00:00:00"),
+         ("Hauptstraße 1, 10115 Berlin", 52.6, 13.5, "Berlin, Deutschland", "2024-02-01 00:00:00"),
+         ("Weg 2, 20095 Hamburg", None, None, None, "2024-02-01 00:00:00"),
+         ("Gasse 3, 80331 München", 48.1, 11.5, "München, Deutschland", "2024-03-01 00:00:00"),
+         ("Gasse 3, 80331 München", 48.2, 11.6, "München, Deutschland", "2024-03-01 00:00:00")],
+        "query string, latitude double, longitude double, address string, geocoded_at string"
+    ).withColumn("geocoded_at", F.to_timestamp("geocoded_at"))
+    got = {r["record_id"]: (r["address_query"], r["latitude"]) for r in geocode_firms(firms, geo).collect()}
+    assert got == {"r1": ("Hauptstraße 1, 10115 Berlin", 52.6), "r2": ("", None),
+                   "r3": ("Weg 2, 20095 Hamburg", None), "r4": ("Gasse 3, 80331 München", 48.2)}
