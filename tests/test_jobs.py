@@ -10,13 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import rows_of
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def both_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 from firmlens.operators import companies, founders
 from firmlens.plans import catalog, pipelines
 from firmlens.plans.common import Inputs
 
 
-def test_gender_estimate_matches_held_out_counts(spark, sf_dir):
-    f = Inputs(spark, sf_dir).table("founders")
+def test_gender_estimate_matches_held_out_counts(spark, both_dir):
+    f = Inputs(spark, both_dir).table("founders")
     keyed = [(r["founder_record_id"], r["k"], r["gender"]) for r in
              f.select("founder_record_id", founders.first_name_key(F.col("founder_first_name")).alias("k"),
                       "gender").collect()]
@@ -41,8 +46,8 @@ def test_gender_estimate_is_accurate_where_names_carry_gender(spark):
     assert est["x1"] is None and est["x2"] is None
 
 
-def test_profile_search_matches_plain_python(spark, sf_dir):
-    i = Inputs(spark, sf_dir)
+def test_profile_search_matches_plain_python(spark, both_dir):
+    i = Inputs(spark, both_dir)
     pages = companies.latest_pages(i.table("company_pages"))
     hits = {r["search_key"]: r["found_url"] for r in companies.search_hits(pages).collect()}
     firms = i.firms().select("record_id", "startup_name", "startup_linkedin_url").collect()
@@ -111,7 +116,7 @@ def _institution_names(spark, sf_dir):
                    if r[0] is not None})
 
 
-def test_university_links_match_all_pairs(spark, sf_dir):
+def test_university_links_match_all_pairs(spark, both_dir):
     import string
 
     from firmlens.functions.fuzzy import ratio
@@ -120,7 +125,7 @@ def test_university_links_match_all_pairs(spark, sf_dir):
     def norm(s):
         return s.lower().translate(strip)
 
-    unis = Inputs(spark, sf_dir).table("universities").collect()
+    unis = Inputs(spark, both_dir).table("universities").collect()
     aliases = [(r["record_id"], norm(a)) for r in unis
                if r["alternative_names"] not in (None, "", "[]") for a in r["alternative_names"].split(", ")]
     mains = [(r["record_id"], norm(r["university_name"])) for r in unis]
@@ -130,23 +135,23 @@ def test_university_links_match_all_pairs(spark, sf_dir):
         return min(scored)[1] if scored else None
 
     want = {}
-    for n in _institution_names(spark, sf_dir):
+    for n in _institution_names(spark, both_dir):
         ids = [x for x in (best(norm(n), aliases), best(norm(n), mains)) if x is not None]
         want[n] = list(dict.fromkeys(ids)) or None
-    got = {r["institution_name"]: r["university_ids"] for r in catalog.JOBS["link_universities"](spark, sf_dir).collect()
+    got = {r["institution_name"]: r["university_ids"] for r in catalog.JOBS["link_universities"](spark, both_dir).collect()
            if r["institution_name"] is not None}
     assert got == want
 
 
-def test_institution_countries_match_all_pairs(spark, sf_dir):
+def test_institution_countries_match_all_pairs(spark, both_dir):
     from firmlens.functions import vocab
     from firmlens.functions.fuzzy import ratio
-    reg = Inputs(spark, sf_dir).table("institutions").collect()
+    reg = Inputs(spark, both_dir).table("institutions").collect()
     cands = [(r["country_name"], r["name"], r["ord"]) for r in reg]
     cands += [(r["country_name"], r["short_name"], r["ord"]) for r in reg if r["short_name"] is not None]
     prio = vocab.PRIORITY_COUNTRIES
     want = {}
-    for n in _institution_names(spark, sf_dir):
+    for n in _institution_names(spark, both_dir):
         hits = [(c, ratio(n, t), o) for c, t, o in cands if ratio(n, t) > 85]
         first = [c for c in prio if any(h[0] == c for h in hits)]
         if first:
@@ -155,5 +160,69 @@ def test_institution_countries_match_all_pairs(spark, sf_dir):
             others = sorted(hits, key=lambda h: (-h[1], h[2]))
             want[n] = others[0][0] if others else None
     got = {r["institution_name"]: r["country_name"]
-           for r in catalog.JOBS["match_institution_country"](spark, sf_dir).collect() if r["institution_name"] is not None}
+           for r in catalog.JOBS["match_institution_country"](spark, both_dir).collect() if r["institution_name"] is not None}
+    assert got == want
+
+
+def _partial_ratio_brute(a, b):
+    from firmlens.functions.fuzzy import ratio
+    s, t = (a, b) if len(a) <= len(b) else (b, a)
+    if not s:
+        return 100.0
+    windows = [t[j:j + len(s)] for j in range(len(t) - len(s) + 1)]
+    windows += [t[:k] for k in range(1, len(s))] + [t[len(t) - k:] for k in range(1, len(s))]
+    return max(ratio(s, w) for w in windows)
+
+
+def _alias_hits_brute(spark, sf_dir):
+    import math
+    i = Inputs(spark, sf_dir)
+    aliases = {r["founder_record_id"]: r["aliases"] for r in catalog.JOBS["build_aliases"](spark, sf_dir).collect()}
+    want = {}
+    for r in i.jobs().select("record_id", "pos", "institution_name").collect():
+        name = r["institution_name"]
+        if name is None:
+            continue
+        scores = [_partial_ratio_brute(name, a) for a in aliases.get(r["record_id"], [])]
+        best = max([s for s in scores if s > 90], default=None)
+        if best is not None:
+            want[(r["record_id"], r["pos"])] = (name, math.floor(best * 10000) / 10000)
+    return want
+
+
+def test_company_alias_matches_all_aliases(spark, both_dir):
+    want = _alias_hits_brute(spark, both_dir)
+    got = {(r["record_id"], r["pos"]): (r["institution_name"], r["best_score"])
+           for r in catalog.JOBS["match_company_alias"](spark, both_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in got)
+
+
+def test_last_role_at_startup_matches_plain_python(spark, both_dir):
+    from firmlens.functions.dates import MONTHS
+    hits = _alias_hits_brute(spark, both_dir)
+    jobs = Inputs(spark, both_dir).jobs().select("record_id", "pos", "from_date", "to_date").collect()
+
+    def month(text):
+        import re
+        if text is None:
+            return None
+        if text == "Present":
+            return 2024 * 12 + 6
+        if re.fullmatch(r"[0-9]{4}", text):
+            return int(text) * 12 + 1
+        m = re.fullmatch(r"([A-Za-z]{3}) ([0-9]{4})", text)
+        if m and m.group(1).lower() in MONTHS:
+            return int(m.group(2)) * 12 + MONTHS.index(m.group(1).lower()) + 1
+        return None
+
+    by_founder = {}
+    for r in jobs:
+        if (r["record_id"], r["pos"]) in hits:
+            by_founder.setdefault(r["record_id"], []).append(r)
+    want = {}
+    for rid, rows in by_founder.items():
+        rows.sort(key=lambda r: (month(r["from_date"]) is None, -(month(r["from_date"]) or 0), r["pos"]))
+        want[rid] = rows[0]["to_date"]
+    got = {r["record_id"]: r["p_founder_end_date"] for r in catalog.JOBS["last_role_at_startup"](spark, both_dir).collect()}
     assert got == want
