@@ -166,7 +166,7 @@ def stream_snapshot_changes(spark: SparkSession, base_dir: str, out_dir: str | N
                             tracked: list[str] = changes.TRACKED_COLUMNS) -> DataFrame:
     """Change events between consecutive snapshot dates, kept correct as snapshot rows arrive in any order.
 
-    Each micro-batch appends its rows to a snapshot store partitioned by ``snapshot_date``; the event log is
+    Each micro-batch appends its rows to one snapshot store partitioned by ``snapshot_date``; the event log is
     partitioned by ``new_date``, and only the partitions whose pair of dates the batch touched are rebuilt
     (dynamic partition overwrite), so a late snapshot corrects exactly the events around it."""
     out = out_dir or work_dir(spark, "snapshot_changes")
@@ -180,8 +180,9 @@ def stream_snapshot_changes(spark: SparkSession, base_dir: str, out_dir: str | N
         batch_dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
         if not batch_dates:
             return
-        rows.write.mode("append").partitionBy("snapshot_date").parquet(os.path.join(store, f"b={batch_id}"))
-        snaps = spark.read.schema(store_schema).parquet(os.path.join(store, "b=*"))
+        # Rows of a batch that is replayed after a restart land twice; the store is de-duplicated on read.
+        rows.write.mode("append").partitionBy("snapshot_date").parquet(store)
+        snaps = spark.read.schema(store_schema).parquet(store).dropDuplicates(["record_id", "snapshot_date"])
         stored_dates = [r[0] for r in snaps.select("snapshot_date").distinct().collect()]
         refresh = _dates_to_refresh(stored_dates, batch_dates)
         ordered = sorted(set(stored_dates) | set(batch_dates))

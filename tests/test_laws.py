@@ -137,3 +137,36 @@ def test_streams_survive_restarts_with_late_and_repeated_rows(spark, sf_dir, scr
         result = upserts.stream_latest_profiles(spark, arrivals, out)
     batch = catalog.JOBS["latest_profiles"](spark, sf_dir).select(*result.columns)
     assert rows_of(result) == rows_of(batch)
+
+
+def _arrive_in_parts(parts, folder, name):
+    for part in parts:
+        part.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+        yield
+
+
+def test_status_stream_with_late_rows_and_restarts_equals_batch(spark, sf_dir, scratch_dir):
+    """Probe rows arrive newest month first, then older months late, then repeated; restart after each."""
+    arrivals, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "stream")
+    p = Inputs(spark, sf_dir).table("probes")
+    last = p.agg(F.max("probed_at")).first()[0]
+    cut = F.lit(last.replace(day=1))
+    parts = [p.where(F.col("probed_at") >= cut), p.where(F.col("probed_at") < cut),
+             p.where(F.col("probed_at") >= cut).withColumn("probe_id", F.col("probe_id") + 10 ** 9)]
+    for _ in _arrive_in_parts(parts, arrivals, "probes"):
+        result = upserts.stream_site_status(spark, arrivals, out)
+    assert rows_of(result) == rows_of(catalog.JOBS["site_status"](spark, sf_dir).select(*result.columns))
+
+
+def test_change_stream_with_a_late_snapshot_equals_batch(spark, sf_dir, scratch_dir):
+    """Snapshot exports arrive in date order except one that is loaded after all newer ones."""
+    arrivals, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "stream")
+    s = Inputs(spark, sf_dir).table("startups")
+    dates = sorted(r[0] for r in s.select("snapshot_date").distinct().collect())
+    late = dates[len(dates) // 2]
+    parts = [s.where(F.col("snapshot_date") == F.lit(d)) for d in dates if d != late]
+    parts.append(s.where(F.col("snapshot_date") == F.lit(late)))
+    for _ in _arrive_in_parts(parts, arrivals, "startups"):
+        result = upserts.stream_snapshot_changes(spark, arrivals, out)
+    batch = changes.snapshot_changes(s).select(*result.columns)
+    assert rows_of(result) == rows_of(batch)
