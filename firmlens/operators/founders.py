@@ -18,6 +18,7 @@ from firmlens.functions.fuzzy import partial_ratio_above, token_set_ratio
 from firmlens.operators.cleaning import LEGAL_WORDS
 from firmlens.operators.enrichment import latest_geocodes
 from firmlens.operators.timeline import AS_OF, career_order, with_months
+from firmlens.sources import views
 
 ALIAS_THRESHOLD = 90.0
 TITLE_THRESHOLD = 90.0
@@ -261,6 +262,26 @@ def founder_gender(founders: DataFrame, name_gender: DataFrame | None = None) ->
         F.coalesce(F.col("ga_count"), F.lit(0)).alias("ga_count"))
 
 
+def capture_status(founders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per founder: whether a usable capture exists, the last successful and last failed capture dates, the
+    number of distinct failed captures, and whether the founder still needs a capture (never captured, or
+    the last attempt failed after the last success). Captures repeated on ingestion count once."""
+    failed = F.col("scraped_founder_linkedin_url") == F.lit(views.FAILED_CAPTURE)
+    date = F.col("scraped_date_last_scraped_linkedin")
+    per = profiles.groupBy("record_id").agg(
+        F.max(F.when(~failed, date)).alias("last_success"),
+        F.max(F.when(failed, date)).alias("last_failure"),
+        F.count_distinct(F.when(failed, date)).alias("failed_captures"))
+    f = founders.select("founder_record_id")
+    j = f.join(per, f["founder_record_id"] == per["record_id"], "left")
+    needs = (F.col("last_success").isNull()
+             | F.coalesce(F.col("last_failure") > F.col("last_success"), F.lit(False)))
+    return j.select("founder_record_id", F.col("last_success").isNotNull().alias("has_capture"),
+                    "last_success", "last_failure",
+                    F.coalesce(F.col("failed_captures"), F.lit(0)).cast("long").alias("failed_captures"),
+                    needs.alias("needs_capture"))
+
+
 def profile_skills(latest: DataFrame) -> DataFrame:
     """One row per founder and listed skill of the latest profile, in list order."""
     skills = F.from_json(F.col("scraped_skills"), "array<string>")

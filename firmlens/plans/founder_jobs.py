@@ -160,3 +160,10 @@ def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFra
         "p_date_became_a_serial_founder", "p_founder_end_date", "current_company", "current_position",
         "total_work_time", "p_company_before_founding", "p_company_before_founding_linkedin_url",
         "p_position_before_founding")
+
+
+def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder: usable capture or not, last success and failure, failed attempts, and whether to capture
+    again. The work list of the profile capture job."""
+    i = Inputs(spark, base_dir)
+    return fo.capture_status(i.table("founders"), i.table("profiles"))
