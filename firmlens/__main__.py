@@ -30,8 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
-            doc = (JOBS[name].__doc__ or "").strip().splitlines()
-            print(f"{name:28s} {doc[0] if doc else ''}")
+            first_paragraph = (JOBS[name].__doc__ or "").strip().split("\n\n")[0]
+            print(f"{name:28s} {' '.join(first_paragraph.split())}")
         return 0
     spark = build_session(args.master, app_name=f"firmlens-{args.job}")
     df = JOBS[args.job](spark, args.tables_dir)

@@ -11,34 +11,43 @@ from firmlens.session import materialize
 
 
 def classify_institution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Institution type per distinct education institution name: University, Hochschule or Other/Unknown."""
     return ed.classify_institution(Inputs(spark, base_dir).educations())
 
 
 def normalize_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Degree text normalised for level matching (dots and hyphens after letters, trailing digits)."""
     return ed.normalize_degrees(Inputs(spark, base_dir).educations())
 
 
 def match_institution_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country of each distinct education institution from the registry, priority countries first."""
     i = Inputs(spark, base_dir)
     return ed.match_institution_country(i.educations(), i.table("institutions"))
 
 
 def link_universities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """University record ids per distinct education institution name, by close match of aliases and main names."""
     i = Inputs(spark, base_dir)
     return ed.link_universities(i.educations(), i.table("universities"))
 
 
 def classify_degree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Education levels of each degree, several per degree when several titles start it; an exception phrase
+    vetoes."""
     return ed.classify_degree(Inputs(spark, base_dir).educations()).select(
         "record_id", "pos", "degree", "degree_norm", "level", "level_rank")
 
 
 def extract_study_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field of study after the last degree title of each degree text, cleaned of administrative words."""
     i = Inputs(spark, base_dir)
     return ed.extract_study_field(i.educations(), i.table("translations"))
 
 
 def classify_study_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broad study area per degree: the first matching rule pattern, else the best token overlap with the study
+    taxonomy."""
     i = Inputs(spark, base_dir)
     rules, taxonomy = ed.default_lookups(spark)
     return ed.classify_study_area(ed.extract_study_field(i.educations(), i.table("translations")), rules, taxonomy)
@@ -60,15 +69,19 @@ def _classified(i: Inputs, with_fields: bool = True) -> DataFrame:
 
 
 def degree_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder, whether a classified degree comes from a known country other than Germany."""
     i = Inputs(spark, base_dir, reuse=True)
     return ed.degree_abroad(_classified(i, with_fields=False))
 
 
 def highest_degree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each founder's highest education level with its institution and field."""
     return ed.highest_degree(_classified(Inputs(spark, base_dir, reuse=True)))
 
 
 def education_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder: levels, countries, institutions, last description per level, and the first Bachelors, Masters
+    and PhD details."""
     return ed.education_summary(_classified(Inputs(spark, base_dir, reuse=True)))
 
 

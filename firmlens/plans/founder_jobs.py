@@ -14,48 +14,60 @@ from firmlens.sources import views
 
 
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each founder's latest successful profile capture."""
     cols = ["record_id", "scraped_founder_linkedin_url", "scraped_experience", "scraped_education", "scraped_about",
             "scraped_location", "scraped_skills", "scraped_date_last_scraped_linkedin"]
     return Inputs(spark, base_dir).latest_profiles().select(*cols)
 
 
 def quarantine_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows that cannot be used, with the reason: failed capture or a history cell that is not valid."""
     return fo.quarantine_profiles(Inputs(spark, base_dir).table("profiles"))
 
 
 def decode_experiences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work history of each founder's latest profile, one row per job; career breaks are not jobs."""
     return Inputs(spark, base_dir).jobs()
 
 
 def decode_educations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Education history of each founder's latest profile, one row per entry that names a degree."""
     return Inputs(spark, base_dir).educations()
 
 
 def profile_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skills of each founder's latest profile, one row per listed skill."""
     return fo.profile_skills(Inputs(spark, base_dir).latest_profiles())
 
 
 def order_career(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each founder's jobs ranked newest first by start month."""
     return tl.order_career(Inputs(spark, base_dir).jobs()).select("record_id", "pos", "seq", "start_month")
 
 
 def current_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each founder's current employer and title: the job that started last, even if it has ended."""
     return tl.current_position(Inputs(spark, base_dir).jobs())
 
 
 def total_work_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years each founder worked, overlapping jobs counted once."""
     return tl.total_work_time(Inputs(spark, base_dir).jobs())
 
 
 def total_study_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years each founder studied, overlapping degrees counted once."""
     return tl.total_study_time(Inputs(spark, base_dir).educations())
 
 
 def derive_timelines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job, parsed start and end with the inclusive month count, years and uncertainty margin a capture stores."""
     return tl.derive_timelines(Inputs(spark, base_dir).jobs())
 
 
 def build_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder, the sorted distinct names their startup may appear under: names, alternatives, both without
+    brackets, profile slugs and site domains."""
     return fo.build_aliases(Inputs(spark, base_dir).table("founders"))
 
 
@@ -64,53 +76,63 @@ def _alias_hits(i: Inputs, jobs: DataFrame) -> DataFrame:
 
 
 def match_company_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs held at the founder's own startup: employer names that closely match one of the founder's aliases."""
     i = Inputs(spark, base_dir)
     return _alias_hits(i, i.jobs())
 
 
 def match_founder_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs whose title matches a founder or executive title of the vocabulary."""
     jobs = Inputs(spark, base_dir).jobs()
     return fo.match_founder_title(jobs).select("record_id", "pos", "position_title", "title_score")
 
 
 def verify_founder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder: founder_at_startup, not_founder_at_startup or startup_missing_in_experience."""
     i = Inputs(spark, base_dir, reuse=True)
     jobs = i.jobs()
     return fo.verify_founder(_alias_hits(i, jobs), fo.match_founder_title(jobs), jobs)
 
 
 def worked_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each founder worked at a location whose geocoded address lies outside Germany."""
     i = Inputs(spark, base_dir)
     return fo.worked_abroad(i.jobs(), i.table("geocodes"))
 
 
 def last_role_at_startup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw end date of each founder's latest-starting job at their own startup."""
     i = Inputs(spark, base_dir, reuse=True)
     jobs = i.jobs()
     return fo.last_role_at_startup(jobs, _alias_hits(i, jobs))
 
 
 def cluster_company_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A founder's founder-role employers grouped under the name of the most recent similar role."""
     jobs = Inputs(spark, base_dir).jobs()
     return fo.cluster_company_names(fo.founder_roles(jobs))
 
 
 def serial_founder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per founder: serial when founder roles span more than one company after name grouping, else first-time."""
     jobs = Inputs(spark, base_dir).jobs()
     return fo.serial_founder(fo.cluster_company_names(fo.founder_roles(jobs)))
 
 
 def founding_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start of each founder's oldest founder role, and of the founder role that made them a serial founder."""
     jobs = Inputs(spark, base_dir).jobs()
     return fo.founding_dates(fo.cluster_company_names(fo.founder_roles(jobs)), jobs)
 
 
 def job_before_founding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employer, profile link and title of the job listed right after each founder's oldest founder role."""
     jobs = Inputs(spark, base_dir).jobs()
     return fo.job_before_founding(fo.founder_roles(jobs), jobs)
 
 
 def clean_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Founder full name with commas removed and honorific, suffix and degree tokens dropped."""
     return fo.clean_person_names(Inputs(spark, base_dir).table("founders")).select("founder_record_id",
                                                                                    "founder_full_name")
 

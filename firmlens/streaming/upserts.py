@@ -114,6 +114,7 @@ def latest_profile_state(profiles: DataFrame) -> DataFrame:
 
 
 def stream_latest_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming: each founder's latest successful profile, kept current as capture rows arrive."""
     out = out_dir or work_dir(spark, "latest_profiles")
     schema = "record_id string, " + ", ".join(f"{c} string" for c in PROFILE_COLUMNS)
     table = VersionedTable(spark, os.path.join(out, "table"), schema)
@@ -141,6 +142,7 @@ def site_status_state(probes: DataFrame) -> DataFrame:
 
 
 def stream_site_status(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming: the current website status per URL, kept current as probe rows arrive."""
     out = out_dir or work_dir(spark, "site_status")
     table = VersionedTable(spark, os.path.join(out, "table"),
                            "url string, website_status string, alternative_website string, run_month date")
