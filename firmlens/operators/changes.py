@@ -105,7 +105,7 @@ def upsert_snapshots(state: DataFrame, incoming: DataFrame, columns: list[str] =
 
 def merge_snapshots(startups: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFrame:
     """All snapshots merged into one firm table, as if applied one at a time in date order."""
-    empty = stamped(startups, columns).limit(0)
+    empty = stamped(startups, columns).where(F.lit(False))
     merged = upsert_snapshots(empty, startups, columns)
     return merged.select("record_id", *[F.col(f"{c}.v").alias(c) for c in columns], "last_snapshot_date")
 

@@ -32,7 +32,7 @@ def test_merge_snapshots_is_order_independent_and_stepwise(spark, sf_dir):
     s = Inputs(spark, sf_dir).table("startups")
     whole = changes.merge_snapshots(s)
     dates = sorted(r[0] for r in s.select("snapshot_date").distinct().collect())
-    state = changes.stamped(s, changes.MERGED_COLUMNS).limit(0)
+    state = changes.stamped(s, changes.MERGED_COLUMNS).where(F.lit(False))
     for d in reversed(dates):  # applied newest first, and one at a time
         state = changes.upsert_snapshots(state, s.where(F.col("snapshot_date") == F.lit(d)))
     stepwise = state.select("record_id", *[F.col(f"{c}.v").alias(c) for c in changes.MERGED_COLUMNS],
