@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import rows_of
@@ -15,6 +16,11 @@ from firmlens.sources import views
 from firmlens.streaming import upserts
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def both_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def test_current_firms_ignore_older_and_repeated_rows(spark, sf_dir):
     s = Inputs(spark, sf_dir).table("startups")
     once = views.current_firms(s)
@@ -75,22 +81,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         assert a == b, name
 
 
-def test_stream_of_profiles_equals_batch(spark, sf_dir, scratch_dir):
-    streamed = upserts.stream_latest_profiles(spark, sf_dir, os.path.join(scratch_dir, "p"))
-    batch = catalog.JOBS["latest_profiles"](spark, sf_dir).select(*streamed.columns)
+def test_stream_of_profiles_equals_batch(spark, both_dir, scratch_dir):
+    streamed = upserts.stream_latest_profiles(spark, both_dir, os.path.join(scratch_dir, "p"))
+    batch = catalog.JOBS["latest_profiles"](spark, both_dir).select(*streamed.columns)
     assert rows_of(streamed) == rows_of(batch)
 
 
-def test_stream_of_probes_equals_batch_and_survives_restart(spark, sf_dir, scratch_dir):
+def test_stream_of_probes_equals_batch_and_survives_restart(spark, both_dir, scratch_dir):
     out = os.path.join(scratch_dir, "s")
-    first = rows_of(upserts.stream_site_status(spark, sf_dir, out))
-    again = rows_of(upserts.stream_site_status(spark, sf_dir, out))
-    assert first == again == rows_of(catalog.JOBS["site_status"](spark, sf_dir))
+    first = rows_of(upserts.stream_site_status(spark, both_dir, out))
+    again = rows_of(upserts.stream_site_status(spark, both_dir, out))
+    assert first == again == rows_of(catalog.JOBS["site_status"](spark, both_dir))
 
 
-def test_stream_of_snapshots_equals_batch(spark, sf_dir, scratch_dir):
-    streamed = upserts.stream_snapshot_changes(spark, sf_dir, os.path.join(scratch_dir, "c"))
-    batch = changes.snapshot_changes(Inputs(spark, sf_dir).table("startups"))
+def test_stream_of_snapshots_equals_batch(spark, both_dir, scratch_dir):
+    streamed = upserts.stream_snapshot_changes(spark, both_dir, os.path.join(scratch_dir, "c"))
+    batch = changes.snapshot_changes(Inputs(spark, both_dir).table("startups"))
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
 
 
