@@ -15,3 +15,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, skip_blank: bool = False) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key``, where rows that cannot match (NULL key,
+    or blank when ``skip_blank``) do not share one join key.
+
+    Such rows would otherwise all hash to one shuffle partition: when a large share of a table has no key
+    (no address, no description, no website), one task would carry all of them. They get a key of their
+    own instead, derived from the row's content (deterministic, so a retried task reproduces it), which no
+    right-side key can equal; the right side's columns come back NULL for them."""
+    key = F.col(left_key)
+    usable = key.isNotNull() & (key != F.lit("")) if skip_blank else key.isNotNull()
+    own = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    keyed = left.withColumn("_lookup_key", F.when(usable, key.cast("string")).otherwise(own))
+    cond = (keyed["_lookup_key"] == right[right_key]) & usable
+    return keyed.join(right, cond, "left").drop("_lookup_key")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firmlens.functions import text as tx
-from firmlens.functions.joins import bounded_broadcast
+from firmlens.functions.joins import bounded_broadcast, left_lookup
 from firmlens.sources.views import latest_by_time, latest_per_key
 
 # HTTP codes that count as a reachable website when there was no redirect.
@@ -127,7 +127,7 @@ def geocode_firms(firms: DataFrame, geocodes: DataFrame) -> DataFrame:
     q = firms.select("record_id", address_query(F.col("startup_street"), F.col("startup_postal"),
                                                 F.col("startup_city")).alias("address_query"))
     replies = latest_geocodes(geocodes).select(F.col("query"), "latitude", "longitude", "address")
-    joined = q.join(replies, (q["address_query"] == replies["query"]) & (q["address_query"] != ""), "left")
+    joined = left_lookup(q, replies, "address_query", "query", skip_blank=True)
     return joined.select("record_id", "address_query", "latitude", "longitude")
 
 
@@ -224,7 +224,7 @@ def latest_translations(translations: DataFrame) -> DataFrame:
 def translate_column(df: DataFrame, text_col: str, translations: DataFrame, out_col: str) -> DataFrame:
     """Attach the stored English text of ``text_col``; ``Translation Failed`` on a miss; NULL stays NULL."""
     tr = latest_translations(translations).select(F.col("source_text").alias("_src"), F.col("text_en").alias("_en"))
-    joined = df.join(tr, df[text_col] == tr["_src"], "left")
+    joined = left_lookup(df, tr, text_col, "_src")
     value = F.when(F.col(text_col).isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(F.col("_en"), F.lit(TRANSLATION_FAILED)))
     return joined.withColumn(out_col, value).drop("_src", "_en")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from firmlens.functions import text as tx
 from firmlens.functions import vocab
 from firmlens.functions.fuzzy import partial_ratio_above, token_set_ratio
+from firmlens.functions.joins import left_lookup
 from firmlens.operators.cleaning import LEGAL_WORDS
 from firmlens.operators.enrichment import latest_geocodes
 from firmlens.operators.timeline import AS_OF, career_order, with_months
@@ -186,8 +187,8 @@ def worked_abroad(jobs: DataFrame, geocodes: DataFrame, home_marker: str = "Deut
     loc = F.col("location")
     countable = loc.isNotNull() & ~F.lower(loc).contains("remote") & ~F.lower(loc).contains("hybrid")
     places = jobs.select("record_id", F.when(countable, loc).alias("_loc"))
-    geo = latest_geocodes(geocodes).select(F.col("query").alias("_loc"), "address")
-    j = places.join(geo, "_loc", "left")
+    geo = latest_geocodes(geocodes).select(F.col("query").alias("_geo_query"), "address")
+    j = left_lookup(places, geo, "_loc", "_geo_query")
     abroad = F.coalesce(F.col("address").isNotNull() & ~F.col("address").contains(home_marker), F.lit(False))
     return j.groupBy("record_id").agg(
         F.when(F.bool_or(abroad), F.lit("has_worked_abroad")).otherwise(F.lit("has_not_worked_abroad"))

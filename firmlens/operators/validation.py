@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.functions.joins import left_lookup
 from firmlens.operators.cleaning import site_label, strip_legal_suffix_cols
 from firmlens.operators.enrichment import latest_outcomes, site_status
 
@@ -73,7 +74,7 @@ def reconcile_websites(firms: DataFrame, probes: DataFrame) -> DataFrame:
     o1 = outcomes.select(*_outcome_cols("o1"))
     o2 = outcomes.select(*_outcome_cols("o2"))
     f = firms.select("record_id", F.col("startup_website_merged").alias("url1"), F.col("website_from_linkedin").alias("url2"))
-    j = f.join(o1, f["url1"] == o1["o1_url"], "left").join(o2, f["url2"] == o2["o2_url"], "left")
+    j = left_lookup(left_lookup(f, o1, "url1", "o1_url"), o2, "url2", "o2_url")
     fail1 = F.col("o1_url").isNull() | F.col("o1_err").isNotNull()
     fail2 = F.col("o2_url").isNull() | F.col("o2_err").isNotNull()
     final1 = F.when(F.col("o1_hop").isNotNull(), F.col("o1_final")).otherwise(F.col("url1"))
@@ -92,7 +93,7 @@ def issue_rules(firms: DataFrame, probes: DataFrame) -> DataFrame:
     site = F.col("startup_website_merged")
     probe_url = F.when(site.rlike(r"(?i)^https?://"), site).otherwise(F.concat(F.lit("https://"), site))
     f = firms.withColumn("_probe_url", probe_url)
-    j = f.join(outcomes, f["_probe_url"] == outcomes["_purl"], "left")
+    j = left_lookup(f, outcomes, "_probe_url", "_purl")
     address = (F.col("startup_name").isNull() | F.col("startup_city").isNull() | F.col("startup_postal").isNull()
                | F.col("startup_nuts3_code").isNull() | F.col("startup_region_nuntium").isNull())
     status = unknown_status(F.col("startup_status")) & has_any(F.col("startup_website_status"), DEAD_MARKERS)
@@ -120,7 +121,7 @@ def startup_issue_log(firms: DataFrame, probes: DataFrame) -> DataFrame:
 def firm_health_report(firms: DataFrame, probes: DataFrame) -> DataFrame:
     """Count of current firms per imputed region, website status label and imputed status."""
     status = site_status(probes).select(F.col("url").alias("_u"), F.col("website_status").alias("_label"))
-    j = firms.join(status, firms["startup_website_merged"] == status["_u"], "left")
+    j = left_lookup(firms, status, "startup_website_merged", "_u")
     return (j.select(imputed_region(F.col("startup_region_nuntium"), F.col("startup_nuts3_code")).alias("region"),
                      F.coalesce(F.col("_label"), F.lit("unprobed")).alias("website_status"),
                      imputed_status(F.col("startup_status"), F.col("startup_website_status")).alias("status"))

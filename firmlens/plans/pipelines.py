@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions import text as tx
+from firmlens.functions.joins import left_lookup
 from firmlens.operators import changes, cleaning, companies, enrichment, founders
 from firmlens.operators.timeline import AS_OF
 from firmlens.plans.common import Inputs
@@ -72,7 +73,7 @@ def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geoco
     region code are then derived from the possibly updated address. Returns the enriched firms and the
     imprint replies that could not be parsed."""
     status = enrichment.site_status(probes).select(F.col("url").alias("_url"), "website_status", "alternative_website")
-    f = firms.join(status, firms["startup_website_merged"] == status["_url"], "left").drop("_url")
+    f = left_lookup(firms, status, "startup_website_merged", "_url").drop("_url")
 
     crawl = cleaning.select_crawlable(firms).withColumnRenamed("record_id", "_rid")
     replies, bad = enrichment.imprint_addresses(imprints)
@@ -120,7 +121,7 @@ def describe_firms(firms: DataFrame, web_pages: DataFrame, translations: DataFra
     translation. The page is the newest capture of the firm's website URL as written in the firm table."""
     pages = enrichment.page_descriptions(web_pages)
     f = firms.select("record_id", "startup_website_merged")
-    j = f.join(pages, f["startup_website_merged"] == pages["url"], "left")
+    j = left_lookup(f, pages, "startup_website_merged", "url")
     cleaned = j.select("record_id", cleaning.clean_description_strict(F.col("description")).alias("website_description"))
     out = enrichment.translate_column(cleaned, "website_description", translations, "description_en")
     untranslated = (out.where(F.col("description_en") == F.lit(enrichment.TRANSLATION_FAILED))
@@ -165,7 +166,7 @@ def find_profiles(firms: DataFrame, pages: DataFrame) -> DataFrame:
     f = f.withColumn("slug", profile_slug(F.col("profile_url")))
     site = companies.company_facts(pages_by_slug(pages)).select(F.col("url").alias("_page"), "website")
     site = site.withColumn("_slug", profile_slug(F.col("_page")))
-    j = f.join(site, f["slug"] == site["_slug"], "left")
+    j = left_lookup(f, site, "slug", "_slug")
     own, prof = F.col("startup_website_merged"), F.col("website")
     ok = own.isNotNull() & prof.isNotNull() & (cleaning.site_label(own) == cleaning.site_label(prof))
     canonical = F.when(F.col("slug").isNotNull(), F.concat(F.lit(f"https://www.{PROFILE_HOST}/company/"), F.col("slug")))

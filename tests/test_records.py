@@ -112,3 +112,23 @@ def test_geocode_join_takes_the_newest_reply(spark):
     got = {r["record_id"]: (r["address_query"], r["latitude"]) for r in geocode_firms(firms, geo).collect()}
     assert got == {"r1": ("Hauptstraße 1, 10115 Berlin", 52.6), "r2": ("", None),
                    "r3": ("Weg 2, 20095 Hamburg", None), "r4": ("Gasse 3, 80331 München", 48.2)}
+
+
+def test_lookup_join_equals_left_join_and_spreads_rows_without_key(spark):
+    from firmlens.functions.joins import left_lookup
+    # Made-up rows: most have no key or a blank key, a few match the lookup.
+    rows = [(i, None if i % 3 == 0 else ("" if i % 3 == 1 else f"k{i % 7}")) for i in range(3000)]
+    left = spark.createDataFrame(rows, "id int, k string")
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(5)], "rk string, v int")
+    got = sorted(tuple(r) for r in left_lookup(left, right, "k", "rk", skip_blank=True).collect())
+    plain = left.join(right, (left["k"] == right["rk"]) & (left["k"] != ""), "left")
+    assert got == sorted(tuple(r) for r in plain.collect())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left_lookup(left, right, "k", "rk", skip_blank=True)
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in sizes) < 0.5 * 3000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
