@@ -226,3 +226,21 @@ def test_last_role_at_startup_matches_plain_python(spark, both_dir):
         want[rid] = rows[0]["to_date"]
     got = {r["record_id"]: r["p_founder_end_date"] for r in catalog.JOBS["last_role_at_startup"](spark, both_dir).collect()}
     assert got == want
+
+
+def test_degree_levels_match_plain_python(spark, both_dir):
+    import re
+
+    from firmlens.functions import vocab
+    from firmlens.operators import education as ed
+    edu = Inputs(spark, both_dir).educations()
+    norm = {(r["record_id"], r["pos"]): r["degree_norm"] for r in ed.normalize_degrees(edu).collect()}
+    levels = [(name, re.compile(ed.level_pattern(titles))) for name, titles in vocab.DEGREE_LEVELS]
+    veto = re.compile(ed.exception_pattern(vocab.DEGREE_EXCEPTIONS))
+    want = set()
+    for key, text in norm.items():
+        if text is None or veto.search(text):
+            continue
+        want |= {(key[0], key[1], name) for name, p in levels if p.search(text)}
+    got = {(r["record_id"], r["pos"], r["level"]) for r in ed.classify_degree(edu).collect()}
+    assert got == want
