@@ -11,10 +11,14 @@ import argparse
 import sys
 
 from firmlens.plans.catalog import JOBS
-from firmlens.plans.pipelines import append_by, write_dated, write_table
+from firmlens.plans.pipelines import append_by, write_dated, write_lookup, write_table
 from firmlens.session import build_session
 
 
+# Jobs whose result is a small lookup that other jobs broadcast.
+LOOKUP_JOBS = {"region_code_table", "name_statistics"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="firmlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
                         for c, t in df.dtypes])
     if args.append:
         append_by(df, args.out_dir, args.append, fmt=args.format)
+    elif args.job in LOOKUP_JOBS:
+        write_lookup(df, args.out_dir, fmt=args.format)
     elif "snapshot_date" in df.columns and args.job != "current_startups":
         write_dated(df, args.out_dir, fmt=args.format)
     else:

@@ -353,6 +353,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def write_lookup(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a small lookup (such as postal code to region) as one file, so that readers can broadcast it
+    after a cheap size check."""
+    df.coalesce(1).write.mode("overwrite").format(fmt).save(path)
+
+
 def append_by(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
     """Append rows to a log partitioned by ``column`` (issue logs by rule, change logs by date)."""
     df.write.mode("append").partitionBy(column).format(fmt).save(path)

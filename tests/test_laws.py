@@ -176,3 +176,14 @@ def test_change_stream_with_a_late_snapshot_equals_batch(spark, sf_dir, scratch_
         result = upserts.stream_snapshot_changes(spark, arrivals, out)
     batch = changes.snapshot_changes(s).select(*result.columns)
     assert rows_of(result) == rows_of(batch)
+
+
+def test_patching_updates_listed_columns_by_key_and_never_inserts(spark):
+    table = spark.createDataFrame([("r1", "A", "x"), ("r2", "B", "y")], "record_id string, name string, city string")
+    patch = spark.createDataFrame([("r1", None, "z"), ("r9", "N", "n")], "record_id string, name string, city string")
+    cleared = {r["record_id"]: (r["name"], r["city"])
+               for r in changes.patch_records(table, patch, ["name", "city"]).collect()}
+    assert cleared == {"r1": (None, "z"), "r2": ("B", "y")}
+    filled = {r["record_id"]: (r["name"], r["city"])
+              for r in changes.patch_records(table, patch, ["name", "city"], only_filled=True).collect()}
+    assert filled == {"r1": ("A", "z"), "r2": ("B", "y")}
