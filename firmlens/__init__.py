@@ -5,6 +5,6 @@ windows and aggregates. Remote services are not called: their stored replies arr
 (probes, imprints, geocodes, translations, web pages, company pages) and are joined in.
 """
 
-from firmlens.session import build_session, checkpoint_dir
+from firmlens.session import build_session, checkpoint_dir, sizing
 
-__all__ = ["build_session", "checkpoint_dir"]
+__all__ = ["build_session", "checkpoint_dir", "sizing"]

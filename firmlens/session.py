@@ -34,6 +34,21 @@ def build_session(master: str | None = None, app_name: str = "firmlens", shuffle
     return builder.getOrCreate()
 
 
+def sizing(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    Scans split files into partitions of about ``target_partition_bytes``; the shuffle starts with enough
+    partitions that each holds about that much even if a stage keeps all of its input (and at least two
+    waves of tasks), and adaptive execution coalesces the small ones and splits skewed ones at run time."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)

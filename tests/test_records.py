@@ -132,3 +132,10 @@ def test_lookup_join_equals_left_join_and_spreads_rows_without_key(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sizing_scales_shuffle_partitions_with_input():
+    from firmlens.session import sizing
+    big = sizing(100 * 2 ** 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
+    assert int(sizing(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
