@@ -34,13 +34,15 @@ def build_session(master: str | None = None, app_name: str = "firmlens", shuffle
     return builder.getOrCreate()
 
 
-def sizing(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def sizing(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+           shuffled_share: float = 0.25) -> dict[str, str]:
     """Shuffle and scan settings for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
 
-    Scans split files into partitions of about ``target_partition_bytes``; the shuffle starts with enough
-    partitions that each holds about that much even if a stage keeps all of its input (and at least two
-    waves of tasks), and adaptive execution coalesces the small ones and splits skewed ones at run time."""
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    Scans split files into partitions of about ``target_partition_bytes``. Jobs shuffle only the columns
+    and rows they keep, so shuffles start with enough partitions for ``shuffled_share`` of the input at that
+    size (at least two waves of tasks); adaptive execution coalesces small partitions and splits skewed
+    ones at run time. Starting far higher would multiply shuffle blocks (map tasks x partitions)."""
+    partitions = max(2 * total_cores, -(-int(input_bytes * shuffled_share) // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

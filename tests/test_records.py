@@ -137,5 +137,5 @@ def test_lookup_join_equals_left_join_and_spreads_rows_without_key(spark):
 def test_sizing_scales_shuffle_partitions_with_input():
     from firmlens.session import sizing
     big = sizing(100 * 2 ** 40, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // 4 // (256 << 20)
     assert int(sizing(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
