@@ -50,19 +50,20 @@ def decode_history(df: DataFrame, cell: str, fields: list[str], key: str = "reco
                    numeric_fields: list[str] = NUMERIC_FIELDS) -> DataFrame:
     """Expand a column-oriented JSON cell ``{field: {"0": value, ...}}`` into one row per inner position.
 
-    The decode stays inside the row: positions are the union of inner keys, and each field is a map lookup,
-    so no shuffle is needed. NULL, ``{}`` and text that is not such an object give no rows."""
+    The decode stays inside the row: the cell is parsed once, turned into an array of one record per
+    position (positions are the union of inner keys; each field is a map lookup), and that array is
+    exploded, so every output row carries only its own record and no shuffle is needed. NULL, ``{}`` and
+    text that is not such an object give no rows."""
     parsed = df.select(F.col(key), F.from_json(F.col(cell), HISTORY_CELL).alias("_m"))
     positions = F.array_distinct(F.flatten(F.transform(F.map_values("_m"), lambda inner: F.map_keys(inner))))
-    exploded = parsed.select(key, "_m", F.explode(positions).alias("_k"))
 
-    def field(name: str) -> Column:
-        return F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), F.col("_k"))
+    def entry(k: Column) -> Column:
+        def field(name: str) -> Column:
+            value = F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), k)
+            return (value.try_cast("double") if name in numeric_fields else value).alias(name)
+        return F.struct(k.try_cast("int").alias("pos"), *[field(name) for name in fields])
 
-    cols = [F.col(key), F.col("_k").try_cast("int").alias("pos")]
-    cols += [(field(name).try_cast("double") if name in numeric_fields else field(name)).alias(name)
-             for name in fields]
-    return exploded.select(*cols)
+    return parsed.select(F.col(key), F.inline(F.transform(positions, entry)))
 
 
 def decode_experiences(latest: DataFrame, key: str = "record_id") -> DataFrame:
