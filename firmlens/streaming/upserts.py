@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,26 +47,26 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 class VersionedTable:
-    """A keyed table stored as one Parquet folder per version; the largest version is current."""
+    """A keyed table stored as one Parquet folder per version, with a commit log beside it.
+
+    A version counts only once its data is written and its number is appended to the commit log, so a
+    half-written version (a failed run) is never read; rewriting a version after a restart is harmless.
+    The newest committed version is current."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
 
+    def _commits(self) -> str:
+        return os.path.join(self.path, "commits")
+
     def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
+        try:
+            log = self.spark.read.schema("version long").json(self._commits())
+            return sorted({r[0] for r in log.select("version").distinct().collect()})
+        except AnalysisException:
             return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
 
     def current(self, before: int | None = None) -> DataFrame:
         versions = [v for v in self._versions() if before is None or v < before]
@@ -78,15 +79,16 @@ class VersionedTable:
         return versions[-1] + 1 if versions else 0
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as the given version; a half-written version has no success marker and is ignored."""
+        """Write ``rows`` as the given version, then record the version in the commit log."""
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
+        (self.spark.createDataFrame([(version,)], "version long").coalesce(1)
+         .write.mode("append").json(self._commits()))
 
     def merge(self, changed: DataFrame, key: list[str], version: int) -> None:
         """New version: stored rows whose key did not change, plus the changed rows."""
         base = self.current(before=version)
         kept = base.join(changed.select(*key), key, "left_anti")
-        merged = kept.unionByName(changed.select(*base.columns))
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
+        self.write(kept.unionByName(changed.select(*base.columns)), version)
 
 
 def run_upsert_stream(state: DataFrame, key: list[str], table: VersionedTable, checkpoint: str) -> None:
