@@ -244,3 +244,77 @@ def test_degree_levels_match_plain_python(spark, both_dir):
         want |= {(key[0], key[1], name) for name, p in levels if p.search(text)}
     got = {(r["record_id"], r["pos"], r["level"]) for r in ed.classify_degree(edu).collect()}
     assert got == want
+
+
+def test_founder_features_match_plain_python(spark, both_dir):
+    from firmlens.functions import vocab
+    from firmlens.functions.dates import MONTHS
+    from firmlens.functions.fuzzy import token_set_ratio
+
+    def month(text):
+        import re
+        if text is None:
+            return None
+        if text == "Present":
+            return 2024 * 12 + 6
+        if re.fullmatch(r"[0-9]{4}", text):
+            return int(text) * 12 + 1
+        m = re.fullmatch(r"([A-Za-z]{3}) ([0-9]{4})", text)
+        if m and m.group(1).lower() in MONTHS:
+            return int(m.group(2)) * 12 + MONTHS.index(m.group(1).lower()) + 1
+        return None
+
+    jobs = [r.asDict() for r in Inputs(spark, both_dir).jobs().collect()]
+    by = {}
+    for j in jobs:
+        by.setdefault(j["record_id"], []).append(j)
+    for rows in by.values():
+        rows.sort(key=lambda r: (month(r["from_date"]) is None, -(month(r["from_date"]) or 0), r["pos"]))
+        for k, r in enumerate(rows, 1):
+            r["seq"] = k
+    titles = {}
+    for j in jobs:
+        t = j["position_title"]
+        if t is not None:
+            s = max(token_set_ratio(t.lower(), w) for w in vocab.FOUNDER_TITLES)
+            if s > 90:
+                titles[(j["record_id"], j["pos"])] = s
+    got_titles = {(r["record_id"], r["pos"]) for r in catalog.JOBS["match_founder_title"](spark, both_dir).collect()}
+    assert got_titles == set(titles)
+
+    alias = set(_alias_hits_brute(spark, both_dir))
+    want_check = {}
+    for rid in by:
+        hits = [(rid, j["pos"]) for j in by[rid] if (rid, j["pos"]) in alias]
+        want_check[rid] = ("startup_missing_in_experience" if not hits else
+                           "founder_at_startup" if any(h in titles for h in hits) else "not_founder_at_startup")
+    got_check = {r["record_id"]: r["p_founder_at_startup_check"]
+                 for r in catalog.JOBS["verify_founder"](spark, both_dir).collect()}
+    assert got_check == want_check
+
+    groups = {(r["record_id"], r["seq"]): r["company_group"]
+              for r in catalog.JOBS["cluster_company_names"](spark, both_dir).collect()}
+    want_serial, want_dates, want_before = {}, {}, {}
+    for rid, rows in by.items():
+        roles = [r for r in rows if (rid, r["pos"]) in titles]
+        if not roles:
+            continue
+        names = {groups[(rid, r["seq"])] for r in roles}
+        want_serial[rid] = "serial" if len(names) > 1 else "first-time"
+        oldest = max(roles, key=lambda r: r["seq"])
+        first_per_company = {}
+        for r in roles:
+            g = groups[(rid, r["seq"])]
+            if g not in first_per_company or r["seq"] > first_per_company[g]["seq"]:
+                first_per_company[g] = r
+        ranked = sorted(first_per_company.values(), key=lambda r: -r["seq"])
+        want_dates[rid] = (oldest["from_date"], ranked[1]["from_date"] if len(ranked) > 1 else None)
+        nxt = [r for r in rows if r["pos"] == oldest["pos"] + 1]
+        if nxt:
+            want_before[rid] = (nxt[0]["institution_name"], nxt[0]["position_title"])
+    assert {r["record_id"]: r["p_serial_founder"]
+            for r in catalog.JOBS["serial_founder"](spark, both_dir).collect()} == want_serial
+    assert {r["record_id"]: (r["p_date_became_a_founder"], r["p_date_became_a_serial_founder"])
+            for r in catalog.JOBS["founding_dates"](spark, both_dir).collect()} == want_dates
+    assert {r["record_id"]: (r["p_company_before_founding"], r["p_position_before_founding"])
+            for r in catalog.JOBS["job_before_founding"](spark, both_dir).collect()} == want_before
