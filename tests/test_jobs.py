@@ -318,3 +318,21 @@ def test_founder_features_match_plain_python(spark, both_dir):
             for r in catalog.JOBS["founding_dates"](spark, both_dir).collect()} == want_dates
     assert {r["record_id"]: (r["p_company_before_founding"], r["p_position_before_founding"])
             for r in catalog.JOBS["job_before_founding"](spark, both_dir).collect()} == want_before
+
+
+def test_highest_degree_and_degree_abroad_match_plain_python(spark, both_dir):
+    from firmlens.functions import vocab
+    from firmlens.plans import education_jobs
+    rows = [r.asDict() for r in education_jobs._classified(Inputs(spark, both_dir)).collect()]
+    best, abroad = {}, {}
+    for r in rows:
+        key = (vocab.HIGHEST_LEVEL_ORDER.index(r["level"]), r["pos"])
+        if r["record_id"] not in best or key < best[r["record_id"]][0]:
+            best[r["record_id"]] = (key, (r["level"], r["institution_name"], r["study_field"]))
+        away = r["country_name"] is not None and r["country_name"] != "Germany"
+        abroad[r["record_id"]] = abroad.get(r["record_id"], False) or away
+    got = {r["record_id"]: (r["p_highest_level"], r["p_highest_institution"], r["p_highest_study_field"])
+           for r in catalog.JOBS["highest_degree"](spark, both_dir).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+    got_abroad = {r["record_id"]: r["p_degree_abroad"] for r in catalog.JOBS["degree_abroad"](spark, both_dir).collect()}
+    assert got_abroad == {k: "has_degree_abroad" if v else "has_no_degree_abroad" for k, v in abroad.items()}
