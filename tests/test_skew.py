@@ -28,7 +28,7 @@ def skewed_dir(spark, sf_dir, tmp_path_factory):
             copies = df.where(F.col("url") == hot)
             k = max(1, (n // 2) // max(copies.count(), 1))
             extra = (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(k))))
-                     .withColumn("probe_id", F.col("probe_id") + F.col("_copy") * 10 ** 9).drop("_copy"))
+                     .withColumn("probe_id", F.col("probe_id") + F.col("_copy").cast("long") * 10 ** 9).drop("_copy"))
             df = df.unionByName(extra)
         if name == "startups":
             hot_firm = F.pmod(F.xxhash64("record_id"), F.lit(3)) == 0
