@@ -1,5 +1,6 @@
-"""Whole jobs: the enrichment, description, profile search, company-profile and profile-capture passes,
-each one lazy chain of joins over the stored replies, plus the writers that persist their results.
+"""Whole jobs (the enrichment, description, profile search, company-profile and profile-capture passes, each
+one lazy chain of joins over the stored replies), the gender, profile-search and side-output jobs they use,
+the keyed firm table, and the writers that persist results.
 
 Every job takes ``(spark, base_dir)`` and returns its result DataFrame. The ``write_*`` functions persist a
 result so that re-running a job for the same date replaces exactly that date's output (dynamic partition
