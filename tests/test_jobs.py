@@ -336,3 +336,38 @@ def test_highest_degree_and_degree_abroad_match_plain_python(spark, both_dir):
     assert got == {k: v[1] for k, v in best.items()}
     got_abroad = {r["record_id"]: r["p_degree_abroad"] for r in catalog.JOBS["degree_abroad"](spark, both_dir).collect()}
     assert got_abroad == {k: "has_degree_abroad" if v else "has_no_degree_abroad" for k, v in abroad.items()}
+
+
+def test_person_names_and_name_statistics_match_plain_python(spark, both_dir):
+    import collections
+    import re
+
+    from firmlens.functions import vocab
+    f = Inputs(spark, both_dir).table("founders").collect()
+    drop = set(vocab.NAME_TITLES + vocab.DOCTOR_TITLES + vocab.MASTER_TITLES + vocab.BACHELOR_TITLES
+               + vocab.OTHER_TITLES)
+
+    def words(text):
+        return [w for w in re.split(r"\s+", (text or "").replace(",", " ").strip()) if w and w not in drop]
+
+    want = {r["founder_record_id"]: " ".join(words(r["founder_first_name"]) + words(r["founder_last_name"])) for r in f}
+    got = {r["founder_record_id"]: r["founder_full_name"]
+           for r in catalog.JOBS["clean_person_names"](spark, both_dir).collect()}
+    assert got == want
+
+    def key(first):
+        w = [x for x in re.split(r"\s+", (first or "").replace(",", " ").strip()) if x and x not in vocab.NAME_TITLES]
+        return w[0].lower() if w else None
+
+    counts = collections.Counter((key(r["founder_first_name"]), r["gender"]) for r in f
+                                 if r["gender"] is not None and key(r["founder_first_name"]) is not None)
+    per = collections.defaultdict(dict)
+    for (k, g), n in counts.items():
+        per[k][g] = n
+    want_stats = {k: (min(c, key=lambda g: (-c[g], g)), max(c.values()) / sum(c.values()), sum(c.values()))
+                  for k, c in per.items()}
+    got_stats = {r["first_name"]: (r["gender"], r["probability"], r["count"])
+                 for r in catalog.JOBS["name_statistics"](spark, both_dir).collect()}
+    assert got_stats.keys() == want_stats.keys()
+    assert all(got_stats[k][0] == want_stats[k][0] and abs(got_stats[k][1] - want_stats[k][1]) < 1e-9
+               and got_stats[k][2] == want_stats[k][2] for k in got_stats)
