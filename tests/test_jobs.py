@@ -371,3 +371,40 @@ def test_person_names_and_name_statistics_match_plain_python(spark, both_dir):
     assert got_stats.keys() == want_stats.keys()
     assert all(got_stats[k][0] == want_stats[k][0] and abs(got_stats[k][1] - want_stats[k][1]) < 1e-9
                and got_stats[k][2] == want_stats[k][2] for k in got_stats)
+
+
+def test_education_summary_matches_plain_python(spark, both_dir):
+    import json
+
+    from firmlens.operators import education as ed
+    from firmlens.plans import education_jobs
+    rows = [r.asDict() for r in education_jobs._classified(Inputs(spark, both_dir)).collect()]
+    per = {}
+    for r in rows:
+        per.setdefault(r["record_id"], []).append(r)
+    want = {}
+    for rid, rs in per.items():
+        rs.sort(key=lambda r: (r["level_rank"], r["pos"]))
+        by_level = {}
+        for r in rs:
+            k = (r["level_rank"], r["level"])
+            if k not in by_level or r["pos"] > by_level[k]["pos"]:
+                by_level[k] = r
+        descriptions = [(lv, by_level[(rank, lv)]["degree"]) for rank, lv in sorted(by_level)]
+        types = [r["institution_type"] for r in rs if r["institution_type"] is not None]
+        pivots = {}
+        for level, prefix in ed.PIVOT_LEVELS.items():
+            first = min((r for r in rs if r["level"] == level), key=lambda r: r["pos"], default=None)
+            pivots[prefix] = (None, None, None) if first is None else (
+                first["country_name"], first["p_study_area_broad"], first["institution_type"])
+        want[rid] = ([r["level"] for r in rs], [r["country_name"] for r in rs if r["country_name"] is not None],
+                     [r["institution_name"] for r in rs], descriptions, types[0] if types else None, pivots)
+    got = {}
+    for r in catalog.JOBS["education_summary"](spark, both_dir).collect():
+        pivots = {p: (r[f"p_{p}_education_country"], r[f"p_{p}_study_area"], r[f"p_{p}_institution_type"])
+                  for p in ed.PIVOT_LEVELS.values()}
+        got[r["record_id"]] = (list(r["p_all_education_levels"]), list(r["p_all_education_countries"]),
+                               json.loads(r["p_all_higher_institutions"]),
+                               [list(p) for p in json.loads(r["p_all_degree_descriptions"], object_pairs_hook=list)],
+                               r["p_detected_higher_education_institution"], pivots)
+    assert got == {k: (v[0], v[1], v[2], [list(p) for p in v[3]], v[4], v[5]) for k, v in want.items()}
