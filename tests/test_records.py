@@ -139,3 +139,25 @@ def test_sizing_scales_shuffle_partitions_with_input():
     big = sizing(100 * 2 ** 40, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // 4 // (256 << 20)
     assert int(sizing(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_exported_tables_load_with_json_quotes_and_newlines(spark, scratch_dir):
+    import pytest as _pytest
+
+    from firmlens.sources.tables import SCHEMAS, scan_table
+    path = os.path.join(scratch_dir, "profiles.csv")
+    # Made-up capture row for the test: a JSON history cell with quotes and a line break inside.
+    with open(path, "w") as f:
+        f.write("record_id,scraped_founder_linkedin_url,scraped_experience,scraped_about,"
+                "scraped_date_last_scraped_linkedin\n")
+        f.write('rec1,https://www.proflink.example/in/a,"{""institution_name"": {""0"": ""Acme, Labs""}}",'
+                '"Builds things.\nLikes data.",2024-01-31\n')
+    names = ("record_id", "scraped_founder_linkedin_url", "scraped_experience", "scraped_about",
+             "scraped_date_last_scraped_linkedin")
+    schema = T.StructType([f for f in SCHEMAS["profiles"].fields if f.name in names])
+    row = scan_table(spark, path, schema).collect()[0]
+    assert json.loads(row["scraped_experience"]) == {"institution_name": {"0": "Acme, Labs"}}
+    assert row["scraped_about"] == "Builds things.\nLikes data."
+    assert row["scraped_date_last_scraped_linkedin"] == "2024-01-31"
+    with _pytest.raises(ValueError):
+        scan_table(spark, os.path.join(scratch_dir, "profiles.xlsx"))
