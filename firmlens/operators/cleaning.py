@@ -131,6 +131,13 @@ def filter_keywords(firms: DataFrame, keywords: list[str] = DEFAULT_KEYWORDS,
             .select("record_id", matched.alias("matched")))
 
 
+def crawl_host(site: Column, status: Column) -> Column:
+    """Host to look up in the imprint service (lower-cased, no scheme, user, ``www.``, port or path), or NULL
+    when the firm has no website or its last status is ``failed to connect``."""
+    keep = site.isNotNull() & ~status.eqNullSafe(F.lit("failed to connect"))
+    return F.when(keep, F.lower(tx.url_host(tx.strip_ws(site))))
+
+
 def select_crawlable(firms: DataFrame) -> DataFrame:
     """Firms with a website whose last status is not ``failed to connect`` (unknown status passes)."""
     site = F.col("startup_website_merged")

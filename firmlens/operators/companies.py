@@ -40,13 +40,25 @@ def fact(labels: Column, values: Column, label: str) -> Column:
     return F.when(pos > 0, F.get(values, pos - 1))
 
 
+def about_text(paragraphs: Column) -> Column:
+    """The first paragraph, trimmed; NULL when there is none."""
+    return F.when(F.size(paragraphs) > 0, tx.strip_ws(F.get(paragraphs, 0)))
+
+
+def address_text(address: Column) -> Column:
+    return F.coalesce(address, F.lit(ADDRESS_NOT_FOUND))
+
+
+def fact_columns(labels: Column, values: Column) -> list[Column]:
+    """One column per named fact, values realigned with labels first."""
+    vals = aligned_values(labels, values)
+    return [fact(labels, vals, label).alias(name) for name, label in FACT_LABELS.items()]
+
+
 def company_facts(pages: DataFrame) -> DataFrame:
     """Named fact columns, first paragraph and address per profile URL."""
-    vals = aligned_values(F.col("labels"), F.col("values"))
-    facts = [fact(F.col("labels"), vals, label).alias(name) for name, label in FACT_LABELS.items()]
-    about = F.when(F.size("paragraphs") > 0, tx.strip_ws(F.get(F.col("paragraphs"), 0)))
-    return pages.select("url", *facts, about.alias("about"),
-                        F.coalesce(F.col("address"), F.lit(ADDRESS_NOT_FOUND)).alias("address"))
+    return pages.select("url", *fact_columns(F.col("labels"), F.col("values")),
+                        about_text(F.col("paragraphs")).alias("about"), address_text(F.col("address")).alias("address"))
 
 
 FOLLOWERS = r"(?i)([0-9][0-9,]*(?:\.[0-9]+)?)\s*([KM]?)\s*followers"

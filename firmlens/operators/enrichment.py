@@ -97,15 +97,24 @@ def region_code_table(region_codes: DataFrame) -> DataFrame:
     return clean.groupBy("code").agg(F.min_by("nuts3", F.struct("ord", "nuts3")).alias("nuts3"))
 
 
-def region_code_firms(firms: DataFrame, region_codes: DataFrame, max_lookup_rows: int = 2_000_000) -> DataFrame:
-    """NUTS3 region code per firm from its trimmed postal code; a miss is ``no german address``."""
-    lookup = bounded_broadcast(region_code_table(region_codes), max_lookup_rows)
-    keyed = firms.select("record_id", tx.strip_ws(F.col("startup_postal")).alias("_postal"))
-    joined = keyed.join(lookup, keyed["_postal"] == lookup["code"], "left")
+def with_region_code(df: DataFrame, region_codes: DataFrame, postal_col: str = "startup_postal",
+                     out_col: str = "nuts3_code", max_lookup_rows: int = 2_000_000) -> DataFrame:
+    """Adds the NUTS3 region code of ``postal_col`` (trimmed); NULL for a blank code, ``no german address``
+    for a code the lookup lacks. The lookup is broadcast once its size is checked, so ``df`` is not shuffled."""
+    lookup = bounded_broadcast(region_code_table(region_codes), max_lookup_rows).select(
+        F.col("code").alias("_code"), F.col("nuts3").alias("_nuts3"))
+    keyed = df.withColumn("_postal", tx.strip_ws(F.col(postal_col)))
+    joined = keyed.join(lookup, keyed["_postal"] == lookup["_code"], "left")
     code = (F.when(F.col("_postal").isNull() | (F.col("_postal") == ""), F.lit(None).cast("string"))
-            .when(F.col("code").isNotNull(), F.col("nuts3"))
+            .when(F.col("_code").isNotNull(), F.col("_nuts3"))
             .otherwise(F.lit(NO_GERMAN_ADDRESS)))
-    return joined.select("record_id", code.alias("nuts3_code"))
+    return joined.withColumn(out_col, code).drop("_postal", "_code", "_nuts3")
+
+
+def region_code_firms(firms: DataFrame, region_codes: DataFrame, max_lookup_rows: int = 2_000_000) -> DataFrame:
+    """NUTS3 region code per firm from its trimmed postal code; a miss is ``no german address``."""
+    return with_region_code(firms.select("record_id", "startup_postal"), region_codes,
+                            max_lookup_rows=max_lookup_rows).select("record_id", "nuts3_code")
 
 
 # ---------------------------------------------------------------- geocodes
@@ -122,13 +131,19 @@ def latest_geocodes(geocodes: DataFrame) -> DataFrame:
     return latest_by_time(geocodes, "query", "geocoded_at", F.col("latitude").desc_nulls_last())
 
 
+def with_coordinates(df: DataFrame, geocodes: DataFrame, street: str = "startup_street",
+                     postal: str = "startup_postal", city: str = "startup_city") -> DataFrame:
+    """Adds ``address_query`` and the latitude and longitude of its newest stored geocoder reply (NULL when
+    the address is blank or has no reply)."""
+    q = df.withColumn("address_query", address_query(F.col(street), F.col(postal), F.col(city)))
+    replies = latest_geocodes(geocodes).select(F.col("query").alias("_geo_query"), "latitude", "longitude")
+    return left_lookup(q, replies, "address_query", "_geo_query", skip_blank=True).drop("_geo_query")
+
+
 def geocode_firms(firms: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Coordinates per firm from its address text and the stored geocoder replies."""
-    q = firms.select("record_id", address_query(F.col("startup_street"), F.col("startup_postal"),
-                                                F.col("startup_city")).alias("address_query"))
-    replies = latest_geocodes(geocodes).select(F.col("query"), "latitude", "longitude", "address")
-    joined = left_lookup(q, replies, "address_query", "query", skip_blank=True)
-    return joined.select("record_id", "address_query", "latitude", "longitude")
+    located = with_coordinates(firms.select("record_id", "startup_street", "startup_postal", "startup_city"), geocodes)
+    return located.select("record_id", "address_query", "latitude", "longitude")
 
 
 # ---------------------------------------------------------------- imprints

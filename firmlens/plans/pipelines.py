@@ -71,18 +71,20 @@ def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geoco
 
     The imprint reply of a crawlable firm's host overwrites street, postal code and city (a reply without
     results keeps the stored address); its profile link fills a missing profile URL. Coordinates and
-    region code are then derived from the possibly updated address. Returns the enriched firms and the
-    imprint replies that could not be parsed."""
+    region code are then derived from the possibly updated address. Every stage is a lookup that keeps
+    the firm rows as they are (no join back by firm id). Returns the enriched firms and the imprint
+    replies that could not be parsed."""
     status = enrichment.site_status(probes).select(F.col("url").alias("_url"), "website_status", "alternative_website")
     f = left_lookup(firms, status, "startup_website_merged", "_url").drop("_url")
 
-    crawl = cleaning.select_crawlable(firms).withColumnRenamed("record_id", "_rid")
     replies, bad = enrichment.imprint_addresses(imprints)
-    replies = replies.withColumn("host", F.lower(F.regexp_replace("hostname", r"^(?i)www\.", "")))
-    addr = (crawl.join(replies, "host")
-            .select("_rid", F.col("street").alias("_street"), F.col("postal").alias("_postal"),
-                    F.col("city").alias("_city"), F.col("profile_url").alias("_profile")))
-    f = f.join(addr, f["record_id"] == addr["_rid"], "left").drop("_rid")
+    host = F.lower(F.regexp_replace("hostname", r"^(?i)www\.", ""))
+    # One reply per host as the firm table writes it; a host stored with and without www. counts once.
+    replies = views.latest_per_key(replies.withColumn("_host", host), ["_host"], [F.col("hostname").asc()]).select(
+        "_host", F.col("street").alias("_street"), F.col("postal").alias("_postal"), F.col("city").alias("_city"),
+        F.col("profile_url").alias("_profile"))
+    f = f.withColumn("_crawl", cleaning.crawl_host(F.col("startup_website_merged"), F.col("startup_website_status")))
+    f = left_lookup(f, replies, "_crawl", "_host", skip_blank=True)
     has_reply = F.col("_street").isNotNull() | F.col("_city").isNotNull() | F.col("_postal").isNotNull()
     f = f.select(
         "*",
@@ -92,12 +94,9 @@ def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geoco
         F.coalesce(F.when(tx.strip_ws(F.col("startup_linkedin_url")) != "", F.col("startup_linkedin_url")),
                    F.col("_profile")).alias("profile_url"))
 
-    located = f.select("record_id", F.col("street").alias("startup_street"), F.col("postal").alias("startup_postal"),
-                       F.col("city").alias("startup_city"))
-    coords = enrichment.geocode_firms(located, geocodes).select("record_id", "latitude", "longitude")
-    region = enrichment.region_code_firms(located, region_codes)
-    out = f.join(coords, "record_id", "left").join(region, "record_id", "left")
-    return out.select(
+    f = enrichment.with_coordinates(f, geocodes, "street", "postal", "city")
+    f = enrichment.with_region_code(f, region_codes, "postal")
+    return f.select(
         "record_id", _as_of_date(as_of).alias("snapshot_date"),
         F.coalesce(F.col("website_status"), F.col("startup_website_status")).alias("startup_website_status"),
         F.col("alternative_website"),
@@ -188,11 +187,14 @@ def enrich_profiles(firms: DataFrame, pages: DataFrame, tag: str = "linkedin") -
     verified = firms.where(F.col("validation_linkedin").isin("Passed", "Corrected")).select(
         "record_id", "data_source", profile_slug(F.col("startup_linkedin_url")).alias("slug"))
     latest = pages_by_slug(pages)
-    facts = companies.company_facts(latest)
-    counts = companies.company_counts(latest)
-    top = companies.top_university(latest)
-    cards = latest.select("url", "labels", "values", "employees")
-    page = (latest.select("url", "slug").join(facts, "url").join(counts, "url").join(top, "url").join(cards, "url"))
+    # Facts and counts are read off each page row; only the university count needs a grouped aggregate.
+    page = latest.select("url", "slug", "labels", "values", "employees",
+                         *companies.fact_columns(F.col("labels"), F.col("values")),
+                         companies.about_text(F.col("paragraphs")).alias("about"),
+                         companies.address_text(F.col("address")).alias("address"),
+                         companies.follower_count(F.col("summary_items")).alias("followers"),
+                         companies.digits_number(F.col("members_text")).alias("n_employees"))
+    page = page.join(companies.top_university(latest), "url", "left")
     j = verified.join(page, "slug")
     vals = companies.aligned_values(F.col("labels"), F.col("values"))
     ds = F.coalesce(F.col("data_source"), F.array().cast("array<string>"))
