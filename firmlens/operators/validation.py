@@ -68,47 +68,58 @@ def _outcome_cols(prefix: str) -> list[Column]:
             F.col("first_hop_code").alias(f"{prefix}_hop"), F.col("final_url").alias(f"{prefix}_final")]
 
 
-def reconcile_websites(firms: DataFrame, probes: DataFrame) -> DataFrame:
-    """Validated website per firm from the latest probe outcomes of its own URL and its profile's URL."""
+def with_outcomes(firms: DataFrame, probes: DataFrame) -> DataFrame:
+    """Firm rows with the latest probe outcome of their own URL (``o1_*``), of their profile's website
+    (``o2_*``) and of their own URL with a scheme added (``rd_*``), each attached by a lookup that keeps the
+    firm rows; the probe outcomes are computed once."""
     outcomes = latest_outcomes(probes)
-    o1 = outcomes.select(*_outcome_cols("o1"))
-    o2 = outcomes.select(*_outcome_cols("o2"))
-    f = firms.select("record_id", F.col("startup_website_merged").alias("url1"), F.col("website_from_linkedin").alias("url2"))
-    j = left_lookup(left_lookup(f, o1, "url1", "o1_url"), o2, "url2", "o2_url")
+    site = F.col("startup_website_merged")
+    f = firms.withColumn("url1", site).withColumn("url2", F.col("website_from_linkedin")).withColumn(
+        "_probe_url", F.when(site.rlike(r"(?i)^https?://"), site).otherwise(F.concat(F.lit("https://"), site)))
+    for prefix, key in (("o1", "url1"), ("o2", "url2"), ("rd", "_probe_url")):
+        f = left_lookup(f, outcomes.select(*_outcome_cols(prefix)), key, f"{prefix}_url")
+    return f
+
+
+def reconciled_website() -> Column:
+    """The validated website of a row from ``with_outcomes``."""
     fail1 = F.col("o1_url").isNull() | F.col("o1_err").isNotNull()
     fail2 = F.col("o2_url").isNull() | F.col("o2_err").isNotNull()
     final1 = F.when(F.col("o1_hop").isNotNull(), F.col("o1_final")).otherwise(F.col("url1"))
     final2 = F.when(F.col("o2_hop").isNotNull(), F.col("o2_final")).otherwise(F.col("url2"))
     differ = ~site_label(final1).eqNullSafe(site_label(final2))
-    chosen = (F.when(fail1 | fail2, F.col("url1"))
-              .when(differ & F.coalesce(F.col("o2_hop") == 301, F.lit(False)), final2)
-              .otherwise(final1))
-    return j.select("record_id", chosen.alias("q_validation_website"))
+    return (F.when(fail1 | fail2, F.col("url1"))
+            .when(differ & F.coalesce(F.col("o2_hop") == 301, F.lit(False)), final2)
+            .otherwise(final1))
 
 
-def issue_rules(firms: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per firm an array of ``(rule, detail)`` hits, judged on the original values."""
-    outcomes = latest_outcomes(probes).select(F.col("url").alias("_purl"), F.col("first_hop_code").alias("_hop"),
-                                              F.col("final_url").alias("_final"))
-    site = F.col("startup_website_merged")
-    probe_url = F.when(site.rlike(r"(?i)^https?://"), site).otherwise(F.concat(F.lit("https://"), site))
-    f = firms.withColumn("_probe_url", probe_url)
-    j = left_lookup(f, outcomes, "_probe_url", "_purl")
+def issue_hits() -> Column:
+    """The ``(rule, detail)`` hits of a row from ``with_outcomes``, judged on the original values."""
     address = (F.col("startup_name").isNull() | F.col("startup_city").isNull() | F.col("startup_postal").isNull()
                | F.col("startup_nuts3_code").isNull() | F.col("startup_region_nuntium").isNull())
     status = unknown_status(F.col("startup_status")) & has_any(F.col("startup_website_status"), DEAD_MARKERS)
     founding = (F.col("date_incorporation_startupdetector").isNull() | F.col("founding_date_merged").isNull()
                 | F.col("startup_legal_status").isNotNull())
     description = F.col("startup_description").isNull()
-    redirect = F.coalesce(F.col("_hop").isin(301, 308) & F.col("_final").startswith("http"), F.lit(False))
+    redirect = F.coalesce(F.col("rd_hop").isin(301, 308) & F.col("rd_final").startswith("http"), F.lit(False))
     none = F.lit(None).cast("string")
 
     def hit(cond: Column, rule: str, detail: Column = none) -> Column:
         return F.when(cond, F.struct(F.lit(rule).alias("rule"), detail.alias("detail")))
 
     hits = F.array(hit(address, "address"), hit(status, "status"), hit(founding, "founding_year"),
-                   hit(description, "description"), hit(redirect, "redirect", F.col("_final")))
-    return j.select("record_id", "startup_name", F.filter(hits, lambda h: h.isNotNull()).alias("_hits"))
+                   hit(description, "description"), hit(redirect, "redirect", F.col("rd_final")))
+    return F.filter(hits, lambda h: h.isNotNull())
+
+
+def reconcile_websites(firms: DataFrame, probes: DataFrame) -> DataFrame:
+    """Validated website per firm from the latest probe outcomes of its own URL and its profile's URL."""
+    return with_outcomes(firms, probes).select("record_id", reconciled_website().alias("q_validation_website"))
+
+
+def issue_rules(firms: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per firm an array of ``(rule, detail)`` hits, judged on the original values."""
+    return with_outcomes(firms, probes).select("record_id", "startup_name", issue_hits().alias("_hits"))
 
 
 def startup_issue_log(firms: DataFrame, probes: DataFrame) -> DataFrame:
@@ -135,16 +146,16 @@ def validate_startups(firms: DataFrame, probes: DataFrame) -> tuple[DataFrame, D
     trailing legal form is moved. Every rule reads the original values. Issue rows carry the corrected
     name, as the log is read next to the corrected table."""
     name, legal = strip_legal_suffix_cols(F.col("startup_name"), F.col("startup_legal_status"))
-    corrected = firms.select(
+    # One row set feeds both outputs: the corrected table and the issue log, no join back by firm id.
+    rows = with_outcomes(firms, probes).select(
         "record_id",
         imputed_region(F.col("startup_region_nuntium"), F.col("startup_nuts3_code")).alias("startup_region_nuntium"),
         imputed_type(F.col("startup_type")).alias("startup_type"),
         imputed_maturity(F.col("startup_maturity"), F.col("date_incorporation_startupdetector")).alias("startup_maturity"),
         imputed_status(F.col("startup_status"), F.col("startup_website_status")).alias("startup_status"),
-        name.alias("startup_name"), legal.alias("startup_legal_status"))
-    websites = reconcile_websites(firms, probes)
-    table = corrected.join(websites, "record_id", "left")
-    issues = startup_issue_log(firms, probes)
-    renamed = issues.join(corrected.select("record_id", F.col("startup_name").alias("_clean")), "record_id", "left")
-    issues = renamed.select("record_id", "rule", F.col("_clean").alias("startup_name"), "detail")
+        name.alias("startup_name"), legal.alias("startup_legal_status"),
+        reconciled_website().alias("q_validation_website"), issue_hits().alias("_hits"))
+    table = rows.drop("_hits")
+    issues = (rows.select("record_id", "startup_name", F.explode("_hits").alias("h"))
+              .select("record_id", F.col("h.rule").alias("rule"), "startup_name", F.col("h.detail").alias("detail")))
     return table, issues

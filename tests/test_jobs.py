@@ -408,3 +408,19 @@ def test_education_summary_matches_plain_python(spark, both_dir):
                                [list(p) for p in json.loads(r["p_all_degree_descriptions"], object_pairs_hook=list)],
                                r["p_detected_higher_education_institution"], pivots)
     assert got == {k: (v[0], v[1], v[2], [list(p) for p in v[3]], v[4], v[5]) for k, v in want.items()}
+
+
+def test_validation_pass_equals_its_single_rules(spark, both_dir):
+    from firmlens.operators import validation
+    i = Inputs(spark, both_dir)
+    table, issues = validation.validate_startups(i.firms(), i.table("probes"))
+    parts = {}
+    for name in ["impute_startup_fields", "strip_legal_suffix", "reconcile_websites"]:
+        for r in catalog.JOBS[name](spark, both_dir).collect():
+            parts.setdefault(r["record_id"], {}).update({k: v for k, v in r.asDict().items() if k != "record_id"})
+    got = {r["record_id"]: {k: v for k, v in r.asDict().items() if k != "record_id"} for r in table.collect()}
+    assert got == parts
+    names = {k: v["startup_name"] for k, v in parts.items()}
+    want_issues = sorted((r["record_id"], r["rule"], names[r["record_id"]], r["detail"])
+                         for r in catalog.JOBS["startup_issue_log"](spark, both_dir).collect())
+    assert sorted(tuple(r) for r in issues.collect()) == want_issues
