@@ -68,16 +68,17 @@ def _outcome_cols(prefix: str) -> list[Column]:
             F.col("first_hop_code").alias(f"{prefix}_hop"), F.col("final_url").alias(f"{prefix}_final")]
 
 
-def with_outcomes(firms: DataFrame, probes: DataFrame) -> DataFrame:
+def with_outcomes(firms: DataFrame, probes: DataFrame, which: tuple[str, ...] = ("o1", "o2", "rd")) -> DataFrame:
     """Firm rows with the latest probe outcome of their own URL (``o1_*``), of their profile's website
     (``o2_*``) and of their own URL with a scheme added (``rd_*``), each attached by a lookup that keeps the
-    firm rows; the probe outcomes are computed once."""
+    firm rows; the probe outcomes are computed once. ``which`` names the lookups a caller needs."""
     outcomes = latest_outcomes(probes)
     site = F.col("startup_website_merged")
     f = firms.withColumn("url1", site).withColumn("url2", F.col("website_from_linkedin")).withColumn(
         "_probe_url", F.when(site.rlike(r"(?i)^https?://"), site).otherwise(F.concat(F.lit("https://"), site)))
     for prefix, key in (("o1", "url1"), ("o2", "url2"), ("rd", "_probe_url")):
-        f = left_lookup(f, outcomes.select(*_outcome_cols(prefix)), key, f"{prefix}_url")
+        if prefix in which:
+            f = left_lookup(f, outcomes.select(*_outcome_cols(prefix)), key, f"{prefix}_url")
     return f
 
 
@@ -114,12 +115,13 @@ def issue_hits() -> Column:
 
 def reconcile_websites(firms: DataFrame, probes: DataFrame) -> DataFrame:
     """Validated website per firm from the latest probe outcomes of its own URL and its profile's URL."""
-    return with_outcomes(firms, probes).select("record_id", reconciled_website().alias("q_validation_website"))
+    return with_outcomes(firms, probes, ("o1", "o2")).select("record_id",
+                                                              reconciled_website().alias("q_validation_website"))
 
 
 def issue_rules(firms: DataFrame, probes: DataFrame) -> DataFrame:
     """Per firm an array of ``(rule, detail)`` hits, judged on the original values."""
-    return with_outcomes(firms, probes).select("record_id", "startup_name", issue_hits().alias("_hits"))
+    return with_outcomes(firms, probes, ("rd",)).select("record_id", "startup_name", issue_hits().alias("_hits"))
 
 
 def startup_issue_log(firms: DataFrame, probes: DataFrame) -> DataFrame:
