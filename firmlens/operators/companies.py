@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions import text as tx
+from firmlens.functions.joins import left_lookup
 from firmlens.sources.views import latest_by_time
 
 FACT_LABELS = {
@@ -192,5 +193,6 @@ def fill_company_url(firms: DataFrame, pages: DataFrame, country: str = "Germany
     q = missing.select("record_id", search_name(F.col("startup_name")).alias("search_name"))
     q = q.withColumn("search_key", F.lower("search_name"))
     hits = search_hits(pages, country, max_staff)
-    return q.join(hits, "search_key", "left").select("record_id", "search_name",
-                                                     F.col("found_url").alias("startup_linkedin_url"))
+    hits = hits.withColumnRenamed("search_key", "_hit_key")
+    return left_lookup(q, hits, "search_key", "_hit_key", skip_blank=True).select(
+        "record_id", "search_name", F.col("found_url").alias("startup_linkedin_url"))

@@ -156,10 +156,11 @@ def pages_by_slug(pages: DataFrame) -> DataFrame:
 def find_profiles(firms: DataFrame, pages: DataFrame) -> DataFrame:
     """Profile URL per firm (the stored one, else the first search hit) and the check of the profile's
     website against the firm's own website."""
-    found = companies.fill_company_url(firms, pages).select(F.col("record_id").alias("_rid"),
-                                                             F.col("startup_linkedin_url").alias("_found"))
-    f = firms.join(found, firms["record_id"] == found["_rid"], "left")
     stored = F.when(tx.strip_ws(F.col("startup_linkedin_url")) != "", F.col("startup_linkedin_url"))
+    # Firms without a stored profile look their cleaned name up in the search hits (one row per name).
+    hits = companies.search_hits(companies.latest_pages(pages)).select("search_key", F.col("found_url").alias("_found"))
+    keyed = firms.withColumn("_key", F.when(stored.isNull(), F.lower(companies.search_name(F.col("startup_name")))))
+    f = left_lookup(keyed, hits, "_key", "search_key", skip_blank=True)
     f = f.select("record_id", "startup_website_merged", F.coalesce(stored, F.col("_found")).alias("profile_url"),
                  F.when(stored.isNotNull(), F.lit("stored")).when(F.col("_found").isNotNull(), F.lit("search"))
                  .alias("profile_source"))
