@@ -193,16 +193,14 @@ def stream_snapshot_changes(spark: SparkSession, base_dir: str, out_dir: str | N
         needed = set(refresh) | {ordered[ordered.index(d) - 1] for d in refresh if ordered.index(d) > 0}
         subset = snaps.where(F.col("snapshot_date").isin(*sorted(needed)))
         events = changes.snapshot_changes(subset.select(*cols), tracked).where(F.col("new_date").isin(*refresh))
-        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Every refreshed date gets one marker row (NULL column name), so that dynamic partition overwrite
+        # replaces the date's partition even when it no longer has any event; readers skip the markers.
+        markers = spark.createDataFrame([(d,) for d in refresh], "new_date date").select(
+            *[F.lit(None).cast("string").alias(c) for c in ("record_id", "column_name", "old_value", "new_value")],
+            "new_date")
+        rows_out = events.select("record_id", "column_name", "old_value", "new_value", "new_date").unionByName(markers)
+        (rows_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("new_date").parquet(events_path))
-        # Partitions of refreshed dates that no longer have any event must be emptied as well.
-        present = {r[0] for r in events.select("new_date").distinct().collect()}
-        for d in refresh:
-            if d not in present:
-                empty = spark.createDataFrame([], "record_id string, column_name string, old_value string, "
-                                                  "new_value string, new_date date")
-                (empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("new_date").parquet(events_path))
 
     query = (stream_table(spark, base_dir, "startups").writeStream.option("checkpointLocation",
                                                                           os.path.join(out, "checkpoint"))
@@ -210,8 +208,8 @@ def stream_snapshot_changes(spark: SparkSession, base_dir: str, out_dir: str | N
     query.awaitTermination()
     schema = "record_id string, column_name string, old_value string, new_value string, new_date date"
     try:
-        result = spark.read.schema(schema).parquet(events_path)
-    except Exception:
+        result = spark.read.schema(schema).parquet(events_path).where(F.col("column_name").isNotNull())
+    except AnalysisException:
         result = spark.createDataFrame([], schema)
     return result.select("record_id", "new_date", "column_name", "old_value", "new_value")
 

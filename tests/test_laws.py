@@ -187,3 +187,22 @@ def test_patching_updates_listed_columns_by_key_and_never_inserts(spark):
     filled = {r["record_id"]: (r["name"], r["city"])
               for r in changes.patch_records(table, patch, ["name", "city"], only_filled=True).collect()}
     assert filled == {"r1": ("A", "z"), "r2": ("B", "y")}
+
+
+def test_change_stream_drops_events_that_a_late_snapshot_makes_void(spark, sf_dir, scratch_dir):
+    """Snapshots d1 and d3 arrive first (events at d3); then a late d2 equal to d3 arrives, after which d3
+    has no event left. The stream must end equal to the batch result over all arrivals."""
+    arrivals, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "stream")
+    s = Inputs(spark, sf_dir).table("startups")
+    dates = sorted(r[0] for r in s.select("snapshot_date").distinct().collect())
+    d1, d2, d3 = dates[0], dates[1], dates[2]
+    first = s.where(F.col("snapshot_date") == F.lit(d1))
+    third = s.where(F.col("snapshot_date") == F.lit(d3))
+    late = third.withColumn("snapshot_date", F.lit(d2))
+    parts = [first, third, late]
+    for _ in _arrive_in_parts(parts, arrivals, "startups"):
+        result = upserts.stream_snapshot_changes(spark, arrivals, out)
+    batch = changes.snapshot_changes(first.unionByName(third).unionByName(late)).select(*result.columns)
+    assert rows_of(result) == rows_of(batch)
+    assert result.where(F.col("new_date") == F.lit(d3)).count() == 0
+    assert rows_of(batch.where(F.col("new_date") == F.lit(d2))) != []
