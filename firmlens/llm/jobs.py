@@ -3,12 +3,13 @@ returns one row per record, texts and files reduced to counts and digests."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import licenses, secrets, sharding
+from firmlens.llm import byte_bpe, licenses, secrets, sharding
 from firmlens.session import checkpoint_dir
 
 
@@ -44,3 +45,11 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices and phrases in every document."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def tokenize_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE of every document and back: number and digest of the ids, digest of the decoded bytes."""
+    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
