@@ -10,6 +10,7 @@ The vocabulary is a file of ranks: one token per line, its bytes in base64 and i
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import re
 from collections.abc import Iterator
@@ -25,13 +26,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: White space of Unicode. The pattern always cuts where white space follows another character, so a text falls into
 #: units of white space and what follows it, which are encoded on their own and remembered.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Bytes up to which a piece is merged directly instead of by halves.
-LEAF = 32
-#: Units that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Bytes up to which a piece is merged directly instead of by halves. Few short stretches make up most words, so their
+#: tokens are remembered.
+LEAF = 6
+#: Bytes from which merging uses a heap.
+LONG = 100
+#: Entries that a worker remembers of each kind before it starts afresh.
+REMEMBERED = 500_000
 
 
 class ByteBpe:
@@ -40,23 +44,33 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self._packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
         self._cut = regex.compile(PATTERN)
         self._units: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+        self._merged: dict[bytes, list[int]] = {}
         self._stable: dict[tuple[int, int], bool] = {}
 
     @classmethod
+    @functools.lru_cache(maxsize=2)
     def from_file(cls, path: str) -> ByteBpe:
+        """The coder for a file of ranks; a worker keeps it, with all it remembers, from task to task."""
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def merge(self, piece: bytes) -> list[int]:
-        """Tokens of a piece by merging the neighbours of the lowest rank, the leftmost first, until none merge."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
+        """Tokens of a stretch by merging the neighbours of the lowest rank, the leftmost first, until none merge."""
+        ids = self._merged.get(piece)
+        if ids is None:
+            if len(piece) > LONG:
+                return self._merge_long(piece)
+            if len(self._merged) >= REMEMBERED:
+                self._merged.clear()
+            ids = self._merged[piece] = self._merge_short(piece)
+        return ids
+
+    def _merge_short(self, piece: bytes) -> list[int]:
         starts = list(range(len(piece) + 1))
-        if len(piece) > 4 * LEAF:
-            return self._merge_long(piece)
         rank = self.ranks.get
         ranks = [rank(piece[i:i + 2], 1 << 40) for i in range(len(piece) - 1)]
         while ranks and (least := min(ranks)) < 1 << 40:
@@ -127,10 +141,19 @@ class ByteBpe:
         if len(known) >= REMEMBERED:
             known.clear()
         for unit in set(units).difference(known):
-            ids = [token for piece in self._cut.findall(unit) for token in self.encode_piece(piece.encode())]
-            known[unit] = np.array(ids, "<u4").tobytes()
+            known[unit] = b"".join(map(self._piece_ids, self._cut.findall(unit)))
         return b"".join(map(known.__getitem__, units))
 
+    def _piece_ids(self, piece: str) -> bytes:
+        ids = self._pieces.get(piece)
+        if ids is None:
+            if len(self._pieces) >= REMEMBERED:
+                self._pieces.clear()
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            ids = self._pieces[piece] = b"".join(map(self._packed.__getitem__, self.encode_piece(data) if whole is None else [whole]))
+        return ids
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import byte_bpe, licenses, secrets, sharding
+from firmlens.llm import byte_bpe, licenses, secrets, sharding, simhash
 from firmlens.session import checkpoint_dir
 
 
@@ -53,3 +53,9 @@ def tokenize_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(table(spark, tables_dir, "documents"), ranks), ranks)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document it is linked to, directly or through others."""
+    grouped = simhash.near_copies(table(spark, tables_dir, "documents"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
