@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "firmlens", shuffle
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",  # looking up the caller of every expression is slow
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
