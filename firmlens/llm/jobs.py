@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import byte_bpe, licenses, secrets, sharding, simhash
+from firmlens.llm import byte_bpe, decontaminate, licenses, quality, secrets, sharding, simhash, token_files, top_k
 from firmlens.session import checkpoint_dir
 
 
@@ -59,3 +59,34 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document it is linked to, directly or through others."""
     grouped = simhash.near_copies(table(spark, tables_dir, "documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fifth."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    ranking = quality.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.score(F.col("text"), ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with up to one edit for every 16 characters."""
+    return decontaminate.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, over components in 1/256."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", top_k.quantized(F.col("embedding")).alias("embedding"))
+    return top_k.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def write_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents written to a store; what its files hold for each document, found by its key."""
+    docs, folder = table(spark, tables_dir, "documents"), new_folder(spark, "tokens")
+    token_files.write_store(docs, folder, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    stored = token_files.read_payload(spark, folder).select(
+        "shard", "offset", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    placed = token_files.locate(spark, folder, docs.select("doc_id")).join(stored, ["shard", "offset"])
+    return placed.join(token_files.shard_starts(spark, folder), "shard").select(
+        "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
