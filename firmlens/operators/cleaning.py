@@ -30,7 +30,7 @@ def derive_site_keys(firms: DataFrame, url_col: str = "startup_website_merged")
     u = tx.strip_ws(F.col(url_col))
     no_scheme = tx.without_scheme(u)
     domain = F.regexp_extract(no_scheme, r"^(?:www\.)?([^/]*)", 1)
-    host = F.regexp_extract(domain, r"^(?:[^@]*@)?(?:www\.)?([^:]*)", 1)
+    host = F.regexp_extract(domain, r"^(?:[^@]*@)?([^:]*)", 1)
     return (firms.where(F.col(url_col).isNotNull())
             .select("record_id",
                     tx.with_scheme(u).alias("with_scheme"),

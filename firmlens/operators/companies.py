@@ -121,15 +121,20 @@ def audit_employee_count(pages: DataFrame) -> DataFrame:
     return out.where(F.col("stated").isNotNull() & (F.col("stated") != F.col("captured")))
 
 
-def employee_list_json(employees: Column) -> Column:
-    """Cards as a JSON list of ``{name, designation, linkedin_url}``, cut to fit a cell of the firm table."""
+def employees_json(employees: Column) -> Column:
+    """Cards as a JSON list of ``{name, designation, linkedin_url}``."""
     ordered = F.array_sort(employees, lambda a, b: F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
 
     def entry(card: Column) -> Column:
         name, designation = card_fields(card)
         return F.struct(name.alias("name"), designation.alias("designation"), card["link"].alias("linkedin_url"))
 
-    text = F.to_json(F.transform(ordered, entry), {"ignoreNullFields": "false"})
+    return F.to_json(F.transform(ordered, entry), {"ignoreNullFields": "false"})
+
+
+def employee_list_json(employees: Column) -> Column:
+    """The same, cut to fit a cell of the firm table."""
+    text = employees_json(employees)
     return F.when(F.length(text) > MAX_EXPORT_CHARS, F.concat(F.substring(text, 1, CUT_EXPORT_CHARS), F.lit("..."))) \
         .otherwise(text)
 
@@ -151,15 +156,14 @@ def format_company_export(verified_firms: DataFrame, pages: DataFrame, tag: str
                     F.array_append(ds, F.lit(tag)).alias("data_source"))
 
 
-# Tokens dropped from firm names before a profile search (case-sensitive) and the number of words kept.
+# Tokens dropped from firm names before a profile search (case-sensitive).
 SEARCH_DROP_TOKENS = ["GmbH", "UG", "(haftungsbeschränkt)", "Gbr"]
-SEARCH_WORDS = 4
 
 
 def search_name(name: Column) -> Column:
-    """The text a profile search is run with: legal-form tokens dropped, at most four words."""
+    """The text a profile search is run with: legal-form tokens dropped."""
     words = F.filter(F.split(tx.strip_ws(name), r"\s+"), lambda w: (w != "") & ~w.isin(*SEARCH_DROP_TOKENS))
-    return F.when(name.isNotNull(), F.array_join(F.slice(words, 1, SEARCH_WORDS), " "))
+    return F.when(name.isNotNull(), F.array_join(words, " "))
 
 
 def staff_upper_bound(size: Column) -> Column:

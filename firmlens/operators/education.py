@@ -1,19 +1,16 @@
 """Education features: degree levels, fields of study, institution type, country and university links.
 
-Degree titles are compiled into one case-insensitive pattern per level, so classifying a degree is a
-projection (``filter`` over an array of ``rlike`` tests) rather than a join. Institution names are reduced
+Degree titles make one pattern per level, so classifying a degree is a projection rather than a join. Institution names are reduced
 to distinct values before the fuzzy joins against the registry and the university list.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions import vocab
-from firmlens.functions.joins import bounded_broadcast
+from firmlens.functions.joins import bounded_broadcast, left_lookup
 from firmlens.operators.matching import similarity_join
 from firmlens.operators.timeline import AS_OF, total_time
 
@@ -127,127 +124,65 @@ def normalize_degrees(educations: DataFrame) -> DataFrame:
     return educations.select("record_id", "pos", "degree", normalize_degree(F.col("degree")).alias("degree_norm"))
 
 
-def _relaxed(title: str) -> str:
-    """A title as a pattern in which its dots, spaces and hyphens may be absent or repeated."""
-    out = []
-    for ch in title:
-        if ch == " ":
-            out.append(r"\s*")
-        elif ch == ".":
-            out.append(r"\.*")
-        elif ch == "-":
-            out.append("-*")
-        else:
-            out.append(re.escape(ch) if not ch.isalnum() else ch)
-    return "".join(out)
+def classify_degree(educations: DataFrame, titles: list[tuple[str, str | None]]) -> DataFrame:
+    """One row per degree and level whose titles its text names anywhere, with ``level_rank`` in level order.
+
+    ``titles`` are pairs of title and level; phrases without a level look like degrees but are none and are passed over.
+    Degrees of no level drop out."""
+    no_degree = "(?iu)" + vocab.any_term(title for title, level in titles if level is None)
+    named = F.regexp_replace("degree", no_degree, " ")
+    levels = [F.when(named.rlike("(?iu)" + vocab.any_term(title for title, of in titles if of == level)),
+                     F.struct(F.lit(rank).alias("level_rank"), F.lit(level).alias("level")))
+              for rank, level in enumerate(vocab.DEGREE_LEVELS)]
+    rest = [c for c in educations.columns if c not in ("record_id", "pos")]
+    return (educations.withColumn("degree_norm", normalize_degree(F.col("degree")))
+            .select("*", F.inline(F.array_compact(F.array(*levels))))
+            .select("record_id", "pos", "level", "level_rank", *rest, "degree_norm"))
 
 
-def level_pattern(titles: list[str]) -> str:
-    """Matches a degree text that starts with any of ``titles`` followed by a word boundary."""
-    return r"(?iu)^(?:" + "|".join(_relaxed(t) for t in titles) + r")\b"
+# ---------------------------------------------------------------- fields of study
 
+# Words that tie a title to its field, dropped from the ends of a field.
+FIELD_LINKS = ["in", "of", "the", "with", "im", "der", "des", "für", "mit", "en", "de", "degree", "studies", "focus"]
 
-def exception_pattern(phrases: list[str]) -> str:
-    return r"(?iu)\b(?:" + "|".join(_relaxed(p) for p in phrases) + r")\b"
 
+def field_of_degree(degree: Column, titles: list[tuple[str, str | None]]) -> Column:
+    """What a degree text names beside its titles: the text after the last title, else the text before the first one.
+    A text without any title is a field itself. Phrases without a level are passed over. NULL if nothing is left."""
+    title = vocab.any_term(title for title, level in titles if level is not None)
+    degree = F.regexp_replace(degree, "(?iu)" + vocab.any_term(title for title, level in titles if level is None), " ")
+    link = "|".join(FIELD_LINKS)
 
-def classify_degree(educations: DataFrame, levels: list[tuple[str, list[str]]] = vocab.DEGREE_LEVELS,
-                    exceptions: list[str] = vocab.DEGREE_EXCEPTIONS) -> DataFrame:
-    """One row per degree and matched level (multi-label), with ``level_rank`` in level order.
-    Degrees with no level, or with an exception phrase, drop out."""
-    norm = normalize_degree(F.col("degree"))
-    hits = F.array(*[F.when(norm.rlike(level_pattern(titles)), F.struct(F.lit(i).alias("level_rank"),
-                                                                       F.lit(name).alias("level")))
-                     for i, (name, titles) in enumerate(levels)])
-    vetoed = norm.rlike(exception_pattern(exceptions))
-    found = F.when(~vetoed, F.filter(hits, lambda h: h.isNotNull()))
-    return (educations.withColumn("degree_norm", norm).select("*", F.inline(found))
-            .select("record_id", "pos", "level", "level_rank", *[c for c in educations.columns
-                                                                  if c not in ("record_id", "pos")], "degree_norm"))
+    def tidy(text: Column) -> Column:
+        text = F.regexp_replace(text, rf"(?iu)^(?:[^\p{{L}}\p{{N}}]+|(?:{link})(?![\p{{L}}\p{{N}}]))+", "")
+        text = F.regexp_replace(text, r"\s*/\s*", ", ")
+        return F.regexp_replace(text, rf"(?iu)(?:[^\p{{L}}\p{{N}})]+|(?<![\p{{L}}\p{{N}}])(?:{link}))+$", "")
 
+    after = tidy(F.regexp_extract(degree, rf"(?isu)^.*{title}(.*)$", 1))
+    before = tidy(F.regexp_extract(degree, rf"(?isu)^(.*?){title}", 1))
+    field = F.when(~degree.rlike("(?iu)" + title), tidy(degree)).when(after != "", after).otherwise(before)
+    return F.when(field != "", field)
 
-# ---------------------------------------------------------------- fields of study
 
-def _field_title(title: str) -> str:
-    out = []
-    for ch in title:
-        if ch == "(":
-            out.append(r"\s*\(*\s*")
-        elif ch == ")":
-            out.append(r"\s*\)*\s*")
-        elif ch == " ":
-            out.append(r"\s*")
-        elif ch == ".":
-            out.append(r"\.*\s*")
-        elif ch == "-":
-            out.append(r"\s*-*\s*")
-        else:
-            out.append(re.escape(ch) if not ch.isalnum() else ch)
-    return "".join(out)
-
-
-FIELD_TITLES = (vocab.DOCTOR_TITLES + vocab.MASTER_TITLES + vocab.BACHELOR_TITLES + vocab.APPRENTICESHIP_TITLES
-                + vocab.DIPLOM_TITLES + vocab.OTHER_TITLES)
-
-
-def field_after_title(degree_norm: Column, titles: list[str] = FIELD_TITLES) -> Column:
-    """Text after the last-starting degree title, or the first title when nothing follows; NULL without
-    any title. Slashes become commas, stop words and leading brackets and commas go."""
-    alts = "|".join(_field_title(t) for t in titles)
-    last = r"(?isu)^.*\b(?:" + alts + r")\b\.*\s*(.*)$"
-    first = r"(?isu)^.*?\b(" + alts + r")\b"
-    has = degree_norm.rlike(r"(?iu)\b(?:" + alts + r")\b")
-    tail = F.regexp_extract(degree_norm, last, 1)
-    raw = F.when(tail == "", F.regexp_extract(degree_norm, first, 1)).otherwise(tail)
-    s = F.regexp_replace(raw, "/", ", ")
-    s = F.regexp_replace(s, "^, ", "")
-    stop = vocab.FIELD_STOP_WORDS + [w.lower() for w in vocab.FIELD_STOP_WORDS]
-    s = F.regexp_replace(s, r"(?u)\b(?:" + "|".join(re.escape(w) for w in stop) + r")\b", "")
-    s = F.regexp_replace(s, r"^\(*\)*,*", " ")
-    return F.when(has, F.trim(s))
-
-
-def extract_study_field(educations: DataFrame, translations: DataFrame | None = None) -> DataFrame:
-    """Field of study per degree, in English where a stored translation exists; ``-`` when no title."""
-    fields = educations.select("record_id", "pos", "degree",
-                               field_after_title(normalize_degree(F.col("degree"))).alias("_field"))
+def extract_study_field(educations: DataFrame, titles: list[tuple[str, str | None]],
+                        translations: DataFrame | None = None) -> DataFrame:
+    """Field of study per degree, in English where a stored translation exists; ``-`` where the text names none."""
+    fields = educations.select("record_id", "pos", "degree", field_of_degree(F.col("degree"), titles).alias("_field"))
     if translations is not None:
         from firmlens.operators.enrichment import latest_translations
         tr = latest_translations(translations).select(F.col("source_text").alias("_field"), F.col("text_en").alias("_en"))
-        fields = fields.join(tr, "_field", "left")
+        fields = left_lookup(fields, tr.withColumnRenamed("_field", "_source"), "_field", "_source")
         english = F.coalesce("_en", "_field")
     else:
         english = F.col("_field")
     return fields.select("record_id", "pos", "degree", F.coalesce(english, F.lit("-")).alias("study_field"))
 
 
-# Default study rules (pattern, broad area) and taxonomy (detailed area, broad area). They are small
-# examples of the two lookups; callers pass their own tables.
-DEFAULT_FIELD_RULES = [
-    (r"informati|computer|software|data science", "Engineering Sciences"),
-    (r"medizin|medicine|pharma", "Life Sciences"),
-    (r"betriebswirt|business|management|gestion|ökonom|econom", "Humanities and Social Sciences"),
-]
-DEFAULT_TAXONOMY = [
-    ("Mechanical Engineering and Production", "Engineering Sciences"),
-    ("Electrical Engineering and Information Technology", "Engineering Sciences"),
-    ("Computer Science Informatics", "Engineering Sciences"),
-    ("Physics Astronomy", "Natural Sciences"),
-    ("Chemistry Biochemistry", "Natural Sciences"),
-    ("Mathematics Statistics", "Natural Sciences"),
-    ("Biology Biochemistry Biotechnology", "Life Sciences"),
-    ("Medicine Health Sciences", "Life Sciences"),
-    ("Economics Business Administration Finance", "Humanities and Social Sciences"),
-    ("Political Science Politikwissenschaft Sociology Law", "Humanities and Social Sciences"),
-    ("Design Architecture Arts", "Humanities and Social Sciences"),
-]
-
-
-def default_lookups(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    rules = spark.createDataFrame([(p, a, i) for i, (p, a) in enumerate(DEFAULT_FIELD_RULES)],
-                                  "word_pattern string, p_study_area_broad string, ord int")
-    taxonomy = spark.createDataFrame([(d, a, i) for i, (d, a) in enumerate(DEFAULT_TAXONOMY)],
-                                     "p_study_area_detailed string, p_study_area_broad string, ord int")
+def study_lookups(vocabularies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The study rules (parts of words that decide alone) and the study taxonomy of the vocabulary table."""
+    area = F.col("label").alias("p_study_area_broad")
+    rules = vocabularies.where("list = 'study rule'").select(F.col("term").alias("word_pattern"), area, "ord")
+    taxonomy = vocabularies.where("list = 'study area'").select(F.col("term").alias("p_study_area_detailed"), area, "ord")
     return rules, taxonomy
 
 
@@ -278,7 +213,8 @@ def classify_study_area(fields: DataFrame, rules: DataFrame, taxonomy: DataFrame
         F.min_by("p_study_area_broad", F.struct((-F.col("common")).alias("c"), F.col("area_ord").alias("o")))
         .alias("_token_area"))
     areas = texts.join(by_rule, "study_field", "left").join(by_tokens, "study_field", "left")
-    out = fields.join(areas, "study_field", "left")
+    out = left_lookup(fields.withColumn("_named", F.when(F.col("study_field") != "-", F.col("study_field"))),
+                      areas.withColumnRenamed("study_field", "_area_field"), "_named", "_area_field")
     area = F.when(F.col("study_field") == "-", F.lit("-")).otherwise(F.coalesce("_rule_area", "_token_area"))
     return out.select("record_id", "pos", "study_field", area.alias("p_study_area_broad"))
 

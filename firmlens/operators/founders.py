@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 from firmlens.functions import text as tx
 from firmlens.functions import vocab
-from firmlens.functions.fuzzy import partial_ratio_above, token_set_ratio
+from firmlens.functions.fuzzy import partial_ratio, partial_ratio_above, token_set_ratio
 from firmlens.functions.joins import left_lookup
-from firmlens.operators.cleaning import LEGAL_WORDS
 from firmlens.operators.enrichment import latest_geocodes
 from firmlens.operators.timeline import AS_OF, career_order, with_months
 from firmlens.sources import views
@@ -79,7 +78,7 @@ def title_scorer(words: list[str]):
     return score
 
 
-def match_founder_title(jobs: DataFrame, titles: list[str] = vocab.FOUNDER_TITLES,
+def match_founder_title(jobs: DataFrame, titles: list[str],
                         threshold: float = TITLE_THRESHOLD, exclude: list[str] | None = None) -> DataFrame:
     """Jobs whose lower-cased title matches a founder or executive title (``token_set_ratio > threshold``).
 
@@ -94,39 +93,36 @@ def match_founder_title(jobs: DataFrame, titles: list[str] = vocab.FOUNDER_TITLE
     return lowered.join(hit, "_title").drop("_title")
 
 
-def founder_roles(jobs: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def founder_roles(jobs: DataFrame, titles: list[str], as_of: str = AS_OF) -> DataFrame:
     """Jobs with a founder title, ranked newest first as ``seq`` over all of the founder's jobs."""
     ordered = with_months(jobs, as_of).withColumn("seq", F.row_number().over(career_order()))
-    return match_founder_title(ordered)
+    return match_founder_title(ordered, titles)
 
 
-def _name_tokens(c: Column) -> Column:
-    words = F.split(F.regexp_replace(F.lower(c), r"(?U)[^\w]+", " "), " ")
-    legal = LEGAL_WORDS + ["se", "co"]
-    return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & ~w.isin(*legal)))
+def group_names(names: list[str | None], threshold: float = SAME_COMPANY_THRESHOLD) -> list[str | None]:
+    """For employer names from the newest to the oldest, the newest name of the group each belongs to. Names belong
+    together if their lower-cased ``partial_ratio`` reaches ``threshold``, directly or through others."""
+    group = list(range(len(names)))
+    for i, name in enumerate(names):
+        for j in range(i):
+            if group[i] != group[j] and name and names[j] and partial_ratio(name.lower(), names[j].lower(), threshold - 1e-9) >= threshold:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return [names[g] for g in group]
 
 
 def cluster_company_names(roles: DataFrame, threshold: float = SAME_COMPANY_THRESHOLD) -> DataFrame:
     """Group a founder's founder-role employers with similar names under the most recent name.
 
-    Candidate pairs share a founder and a name word (lower-cased, at least three letters, legal forms
-    left out), so only plausibly similar roles are ever paired. A pair is similar at lower-cased
-    ``partial_ratio >= threshold``; each role takes the name of its most recent similar role."""
-    r = roles.select("record_id", "seq", "pos", "institution_name")
-    toks = r.select("record_id", "seq", "institution_name", F.explode(_name_tokens(F.col("institution_name"))).alias("tok"))
-    left = toks.select("record_id", "tok", F.col("seq").alias("seq_a"), F.col("institution_name").alias("name_a"))
-    right = toks.select("record_id", "tok", F.col("seq").alias("seq_b"), F.col("institution_name").alias("name_b"))
-    cand = (left.join(right, ["record_id", "tok"]).where(F.col("seq_b") < F.col("seq_a"))
-            .select("record_id", "seq_a", "seq_b", "name_a", "name_b").distinct())
-    name_pairs = cand.select(F.lower("name_a").alias("la"), F.lower("name_b").alias("lb")).distinct()
-    scorer = partial_ratio_above(threshold - 1e-9)
-    similar = name_pairs.withColumn("s", scorer(F.col("la"), F.col("lb"))).where(F.col("s") >= threshold)
-    linked = cand.join(similar, (F.lower(cand["name_a"]) == similar["la"]) & (F.lower(cand["name_b"]) == similar["lb"]))
-    best = (linked.groupBy("record_id", "seq_a").agg(F.min_by("name_b", "seq_b").alias("_rep"))
-            .withColumnRenamed("seq_a", "seq"))
-    out = r.join(best, ["record_id", "seq"], "left")
-    return out.select("record_id", "seq", "pos", "institution_name",
-                      F.coalesce("_rep", "institution_name").alias("company_group"))
+    All founder roles of one person are compared with each other. They are few, as one profile lists them."""
+    @F.pandas_udf("array<string>")
+    def grouped(names: pd.Series) -> pd.Series:
+        return names.map(lambda of_one: group_names(list(of_one), threshold))
+
+    people = roles.groupBy("record_id").agg(F.array_sort(F.collect_list(F.struct("seq", "pos", "institution_name"))).alias("roles"))
+    named = people.withColumn("groups", grouped(F.col("roles.institution_name")))
+    return named.select("record_id", F.inline(F.arrays_zip("roles", "groups"))).select(
+        "record_id", "roles.seq", "roles.pos", "roles.institution_name", F.col("groups").alias("company_group"))
 
 
 def serial_founder(roles_grouped: DataFrame) -> DataFrame:
@@ -151,15 +147,15 @@ def founding_dates(roles_grouped: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def job_before_founding(roles: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The job listed right after the oldest founder role, in profile order."""
-    oldest = roles.groupBy("record_id").agg((F.max_by("pos", "seq") + 1).alias("_npos"))
-    nxt = jobs.select("record_id", F.col("pos").alias("_npos"),
-                      F.col("institution_name").alias("p_company_before_founding"),
-                      F.col("institution_linkedin_url").alias("p_company_before_founding_linkedin_url"),
-                      F.col("position_title").alias("p_position_before_founding"))
-    j = oldest.join(nxt, ["record_id", "_npos"])
-    return j.select("record_id", "p_company_before_founding", "p_company_before_founding_linkedin_url",
-                    "p_position_before_founding")
+    """The job listed right after the oldest founder role, in profile order; entries that are no jobs do not count."""
+    oldest = roles.groupBy("record_id").agg(F.max_by("pos", "seq").alias("_founding"))
+    following = F.lead(F.struct("institution_name", "institution_linkedin_url", "position_title")).over(
+        Window.partitionBy("record_id").orderBy("pos"))
+    listed = jobs.select("record_id", F.col("pos").alias("_founding"), following.alias("_next")).where("_next IS NOT NULL")
+    return oldest.join(listed, ["record_id", "_founding"]).select(
+        "record_id", F.col("_next.institution_name").alias("p_company_before_founding"),
+        F.col("_next.institution_linkedin_url").alias("p_company_before_founding_linkedin_url"),
+        F.col("_next.position_title").alias("p_position_before_founding"))
 
 
 def last_role_at_startup(jobs: DataFrame, alias_hits: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -195,13 +191,14 @@ def worked_abroad(jobs: DataFrame, geocodes: DataFrame, home_marker: str = "Deut
         .alias("p_worked_abroad"))
 
 
-def clean_person_names(founders: DataFrame) -> DataFrame:
-    """Full name from first and last name: commas become spaces, title and degree tokens are dropped."""
-    drop = vocab.NAME_TITLES + vocab.DOCTOR_TITLES + vocab.MASTER_TITLES + vocab.BACHELOR_TITLES + vocab.OTHER_TITLES
+def clean_person_names(founders: DataFrame, degrees: list[str]) -> DataFrame:
+    """Full name from first and last name: commas become spaces; forms of address, name suffixes and the abbreviations
+    among ``degrees`` are dropped, as whole words in their own case."""
+    titles = "(?u)^" + vocab.any_term([*vocab.HONORIFICS, *[d for d in degrees if " " not in d.strip()]]) + r"\.?$"
 
     def clean(c: Column) -> Column:
         words = F.split(tx.strip_ws(F.regexp_replace(F.coalesce(c, F.lit("")), ",", " ")), r"\s+")
-        return F.filter(words, lambda w: (w != "") & ~w.isin(*drop))
+        return F.filter(words, lambda w: (w != "") & ~w.rlike(titles))
 
     full = F.array_join(F.concat(clean(F.col("founder_first_name")), clean(F.col("founder_last_name"))), " ")
     return founders.select("founder_record_id", full.alias("founder_full_name"),
@@ -211,7 +208,7 @@ def clean_person_names(founders: DataFrame) -> DataFrame:
 def first_name_key(first_name: Column) -> Column:
     """Lower-cased first word of a cleaned first name: the key of the name statistics."""
     words = F.filter(F.split(tx.strip_ws(F.regexp_replace(F.coalesce(first_name, F.lit("")), ",", " ")), r"\s+"),
-                     lambda w: (w != "") & ~w.isin(*vocab.NAME_TITLES))
+                     lambda w: (w != "") & ~w.rlike("(?u)^" + vocab.any_term(vocab.HONORIFICS) + r"\.?$"))
     return F.lower(F.get(words, 0))
 
 
@@ -292,7 +289,9 @@ def profile_skills(latest: DataFrame) -> DataFrame:
 
 
 def _bad_history(c: Column) -> Column:
-    return c.isNotNull() & F.from_json(c, "map<string,map<string,string>>").isNull()
+    """Whether a cell is no JSON object whose values are objects."""
+    parsed = F.from_json(c, "map<string,map<string,string>>")
+    return c.isNotNull() & (parsed.isNull() | F.exists(F.map_values(parsed), lambda column: column.isNull()))
 
 
 def quarantine_profiles(profiles: DataFrame) -> DataFrame:

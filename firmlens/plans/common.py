@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlens.session import materialize
 from firmlens.sources import views
@@ -31,6 +32,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def terms(self, name: str) -> list[tuple[str, str | None]]:
+        """Terms and labels of one list of the vocabulary table, whose lists are short and fixed, in their order."""
+        rows = self.table("vocabularies").where(F.col("list") == name).orderBy("ord").select("term", "label").collect()
+        return [(row["term"], row["label"]) for row in rows]
+
     def firms(self) -> DataFrame:
         """Current firm table: each firm's row from its latest snapshot."""
         return self._view("firms", lambda: views.current_firms(self.table("startups")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlens.functions.joins import left_lookup
 from firmlens.operators import education as ed
 from firmlens.plans.common import Inputs
 from firmlens.session import materialize
@@ -33,37 +34,36 @@ def link_universities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_degree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Education levels of each degree, several per degree when several titles start it; an exception phrase
-    vetoes."""
-    return ed.classify_degree(Inputs(spark, base_dir).educations()).select(
+    """Education levels of each degree, several where its text names several titles."""
+    i = Inputs(spark, base_dir)
+    return ed.classify_degree(i.educations(), i.terms("degree")).select(
         "record_id", "pos", "degree", "degree_norm", "level", "level_rank")
 
 
 def extract_study_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """Field of study after the last degree title of each degree text, cleaned of administrative words."""
     i = Inputs(spark, base_dir)
-    return ed.extract_study_field(i.educations(), i.table("translations"))
+    return ed.extract_study_field(i.educations(), i.terms("degree"), i.table("translations"))
 
 
 def classify_study_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broad study area per degree: the first matching rule pattern, else the best token overlap with the study
     taxonomy."""
     i = Inputs(spark, base_dir)
-    rules, taxonomy = ed.default_lookups(spark)
-    return ed.classify_study_area(ed.extract_study_field(i.educations(), i.table("translations")), rules, taxonomy)
+    rules, taxonomy = ed.study_lookups(i.table("vocabularies"))
+    return ed.classify_study_area(ed.extract_study_field(i.educations(), i.terms("degree"), i.table("translations")), rules, taxonomy)
 
 
 def _classified(i: Inputs, with_fields: bool = True) -> DataFrame:
     """Classified degrees with institution type and country, and (optionally) field and study area."""
     edu = i.educations()
-    rows = ed.classify_degree(edu)
+    rows = ed.classify_degree(edu, i.terms("degree"))
     countries = ed.match_institution_country(edu, i.table("institutions"))
-    rows = rows.join(countries, rows["institution_name"].eqNullSafe(countries["institution_name"]), "left") \
-        .drop(countries["institution_name"])
+    rows = left_lookup(rows, countries.withColumnRenamed("institution_name", "_institution"), "institution_name", "_institution").drop("_institution")
     rows = rows.withColumn("institution_type", ed.institution_type(F.col("institution_name")))
     if with_fields:
-        rules, taxonomy = ed.default_lookups(i.spark)
-        areas = ed.classify_study_area(ed.extract_study_field(edu, i.table("translations")), rules, taxonomy)
+        rules, taxonomy = ed.study_lookups(i.table("vocabularies"))
+        areas = ed.classify_study_area(ed.extract_study_field(edu, i.terms("degree"), i.table("translations")), rules, taxonomy)
         rows = rows.join(areas, ["record_id", "pos"], "left")
     return rows
 
@@ -86,14 +86,15 @@ def education_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def education_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seventeen education features per founder with at least one classified degree."""
+    """Seventeen education features per founder; unset for founders without a classified degree."""
     i = Inputs(spark, base_dir, reuse=True)
     rows = materialize(_classified(i))
     links = ed.link_universities(i.educations(), i.table("universities"))
     linked = (rows.select("record_id", "institution_name").join(links, "institution_name")
               .groupBy("record_id").agg(F.array_distinct(F.flatten(F.collect_list("university_ids")))
                                         .alias("p_all_linkable_higher_institutions")))
-    out = (ed.education_summary(rows).join(ed.degree_abroad(rows), "record_id", "left")
+    founders = i.table("founders").select(F.col("founder_record_id").alias("record_id"))
+    out = (founders.join(ed.education_summary(rows), "record_id", "left").join(ed.degree_abroad(rows), "record_id", "left")
            .join(ed.study_time(rows), "record_id", "left").join(linked, "record_id", "left"))
     return out.select(
         "record_id", "p_all_education_levels", "p_all_education_countries", "p_all_degree_descriptions",

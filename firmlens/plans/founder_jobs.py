@@ -71,6 +71,11 @@ def build_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     return fo.build_aliases(Inputs(spark, base_dir).table("founders"))
 
 
+def _titles(i: Inputs) -> list[str]:
+    """Titles of founders and executives, in lower case."""
+    return [term.lower() for term, _ in i.terms("founder")]
+
+
 def _alias_hits(i: Inputs, jobs: DataFrame) -> DataFrame:
     return fo.match_company_alias(jobs, fo.build_aliases(i.table("founders")))
 
@@ -83,15 +88,16 @@ def match_company_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_founder_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jobs whose title matches a founder or executive title of the vocabulary."""
-    jobs = Inputs(spark, base_dir).jobs()
-    return fo.match_founder_title(jobs).select("record_id", "pos", "position_title", "title_score")
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs()
+    return fo.match_founder_title(jobs, _titles(i)).select("record_id", "pos", "position_title", "title_score")
 
 
 def verify_founder(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per founder: founder_at_startup, not_founder_at_startup or startup_missing_in_experience."""
     i = Inputs(spark, base_dir, reuse=True)
     jobs = i.jobs()
-    return fo.verify_founder(_alias_hits(i, jobs), fo.match_founder_title(jobs), jobs)
+    return fo.verify_founder(_alias_hits(i, jobs), fo.match_founder_title(jobs, _titles(i)), jobs)
 
 
 def worked_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,32 +115,36 @@ def last_role_at_startup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_company_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """A founder's founder-role employers grouped under the name of the most recent similar role."""
-    jobs = Inputs(spark, base_dir).jobs()
-    return fo.cluster_company_names(fo.founder_roles(jobs))
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs()
+    return fo.cluster_company_names(fo.founder_roles(jobs, _titles(i)))
 
 
 def serial_founder(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per founder: serial when founder roles span more than one company after name grouping, else first-time."""
-    jobs = Inputs(spark, base_dir).jobs()
-    return fo.serial_founder(fo.cluster_company_names(fo.founder_roles(jobs)))
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs()
+    return fo.serial_founder(fo.cluster_company_names(fo.founder_roles(jobs, _titles(i))))
 
 
 def founding_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start of each founder's oldest founder role, and of the founder role that made them a serial founder."""
-    jobs = Inputs(spark, base_dir).jobs()
-    return fo.founding_dates(fo.cluster_company_names(fo.founder_roles(jobs)), jobs)
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs()
+    return fo.founding_dates(fo.cluster_company_names(fo.founder_roles(jobs, _titles(i))), jobs)
 
 
 def job_before_founding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employer, profile link and title of the job listed right after each founder's oldest founder role."""
-    jobs = Inputs(spark, base_dir).jobs()
-    return fo.job_before_founding(fo.founder_roles(jobs), jobs)
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs()
+    return fo.job_before_founding(fo.founder_roles(jobs, _titles(i)), jobs)
 
 
 def clean_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Founder full name with commas removed and honorific, suffix and degree tokens dropped."""
-    return fo.clean_person_names(Inputs(spark, base_dir).table("founders")).select("founder_record_id",
-                                                                                   "founder_full_name")
+    i = Inputs(spark, base_dir)
+    return fo.clean_person_names(i.table("founders"), [term for term, level in i.terms("degree") if level]).select("founder_record_id", "founder_full_name")
 
 
 def founder_career_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,12 +162,12 @@ def founder_career_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def career_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Twelve work features per founder with a profile, one row per founder."""
+    """Twelve work features per founder; unset for founders without a work history."""
     i = Inputs(spark, base_dir)
-    return career_features_of(i.table("founders"), i.latest_profiles(), i.table("geocodes"))
+    return career_features_of(i.table("founders"), i.latest_profiles(), i.table("geocodes"), _titles(i))
 
 
-def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFrame) -> DataFrame:
+def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFrame, titles: list[str]) -> DataFrame:
     """The twelve work features from founders, their latest profiles and stored geocodes. The decoded work
     history feeds a dozen branches, so it is computed once and materialised."""
     jobs = materialize(views.decode_experiences(latest))
@@ -165,18 +175,18 @@ def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFra
     with_alias = aliases.where(F.size("aliases") > 0).select(F.col("founder_record_id").alias("record_id"))
     # Fuzzy matches are scored once and shared by the branches below.
     hits = materialize(fo.match_company_alias(jobs, aliases))
-    titles = materialize(fo.match_founder_title(jobs))
-    roles = materialize(fo.founder_roles(jobs))
+    roles = materialize(fo.founder_roles(jobs, titles))
     grouped = materialize(fo.cluster_company_names(roles))
     people = jobs.select("record_id").distinct()
     alias_people = people.join(with_alias, "record_id")
-    gated = [fo.verify_founder(hits, titles, jobs), fo.serial_founder(grouped), fo.founding_dates(grouped, jobs),
+    gated = [fo.verify_founder(hits, roles, jobs), fo.serial_founder(grouped), fo.founding_dates(grouped, jobs),
              fo.last_role_at_startup(jobs, hits), tl.current_position(jobs), tl.total_work_time(jobs),
              fo.job_before_founding(roles, jobs)]
     out = alias_people
     for g in gated:
         out = out.join(g, "record_id", "left")
-    out = people.join(out, "record_id", "left").join(fo.worked_abroad(jobs, geocodes), "record_id", "left")
+    everyone = founders.select(F.col("founder_record_id").alias("record_id"))
+    out = everyone.join(out, "record_id", "left").join(fo.worked_abroad(jobs, geocodes), "record_id", "left")
     return out.select(
         "record_id", "p_founder_at_startup_check", "p_worked_abroad", "p_serial_founder", "p_date_became_a_founder",
         "p_date_became_a_serial_founder", "p_founder_end_date", "current_company", "current_position",

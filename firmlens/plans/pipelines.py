@@ -35,7 +35,10 @@ def _as_of_date(as_of: str | _dt.date) -> Column:
 def founder_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated gender per founder from the first name, by name statistics learned from the
     self-reported genders of the other founders (each founder's own report is held out)."""
-    return founders.founder_gender(Inputs(spark, base_dir).table("founders"))
+    i = Inputs(spark, base_dir)
+    statistics = i.table("vocabularies").where("list = 'first name'").select(
+        F.col("term").alias("first_name"), F.col("label").alias("gender"), "probability", F.col("samples").alias("count"))
+    return founders.founder_gender(i.table("founders"), statistics)
 
 
 def name_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geoco
     replies = views.latest_per_key(replies.withColumn("_host", host), ["_host"], [F.col("hostname").asc()]).select(
         "_host", F.col("street").alias("_street"), F.col("postal").alias("_postal"), F.col("city").alias("_city"),
         F.col("profile_url").alias("_profile"))
-    f = f.withColumn("_crawl", cleaning.crawl_host(F.col("startup_website_merged"), F.col("startup_website_status")))
+    f = f.withColumn("_crawl", cleaning.crawl_host(F.col("startup_website_merged"), F.coalesce("website_status", "startup_website_status")))
     f = left_lookup(f, replies, "_crawl", "_host", skip_blank=True)
     has_reply = F.col("_street").isNotNull() | F.col("_city").isNotNull() | F.col("_postal").isNotNull()
     f = f.select(
@@ -208,7 +211,7 @@ def enrich_profiles(firms: DataFrame, pages: DataFrame, tag: str = "linkedin") -
         F.col("company_size").alias("company_size_linkedin"),
         F.col("industry").alias("industry_linkedin"),
         cleaning.clean_description_light(F.col("about")).alias("about_us_linkedin"),
-        companies.employee_list_json(F.col("employees")).alias("employee_list_linkedin"),
+        companies.employees_json(F.col("employees")).alias("employee_list_linkedin"),
         F.col("address").alias("startup_address_raw_linkedin"),
         F.col("followers").alias("startup_follower_linkedin"),
         tagged.alias("data_source"))
@@ -257,10 +260,9 @@ def _no_search_link(entries: Column) -> Column:
 
 
 def _list_text(items: Column) -> Column:
-    """A list of texts written as list text ``['a', 'b']``; ``None given`` when empty or missing."""
-    quoted = F.transform(items, lambda s: F.concat(F.lit("'"), s, F.lit("'")))
-    return F.when(F.coalesce(F.size(items), F.lit(0)) > 0,
-                  F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))).otherwise(F.lit(NONE_GIVEN))
+    """A list of texts written as JSON, which can be read back whatever quotes they hold; ``None given`` when empty or
+    missing."""
+    return F.when(F.coalesce(F.size(items), F.lit(0)) > 0, F.to_json(items)).otherwise(F.lit(NONE_GIVEN))
 
 
 def _json_or_none(cell: Column) -> Column:

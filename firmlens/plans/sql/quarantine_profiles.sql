@@ -5,7 +5,7 @@ WITH p AS (
     SELECT *,
            CASE WHEN c IS NULL THEN true
                 WHEN json_valid(c) AND json_type(c) = 'OBJECT' THEN list_bool_and(list_transform(json_keys(c),
-                     lambda f: json_type(json_extract(c, '$."' || f || '"')) IN ('OBJECT', 'NULL')))
+                     lambda f: json_type(json_extract(c, '$."' || f || '"')) = 'OBJECT'))
                 ELSE false END AS good
     FROM (SELECT record_id, scraped_date_last_scraped_linkedin AS scraped_date, scraped_founder_linkedin_url AS u,
                  'experience' AS which, scraped_experience AS c FROM p

@@ -67,6 +67,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "region_codes": _struct(("nuts3", S), ("code", S), ("ord", T.IntegerType())),
     "universities": _struct(("record_id", S), ("university_name", S), ("alternative_names", S)),
+    "vocabularies": _struct(("ord", T.IntegerType()), ("list", S), ("term", S), ("label", S),
+                            ("probability", T.DoubleType()), ("samples", T.LongType())),
     "institutions": _struct(("country_name", S), ("name", S), ("division", S), ("short_name", S),
                             ("ord", T.IntegerType())),
 }

@@ -58,7 +58,7 @@ def test_profile_search_matches_plain_python(spark, both_dir):
         if url is not None and url.strip() != "":
             continue
         name = r["startup_name"]
-        key = None if name is None else " ".join([w for w in name.split() if w not in drop][:4]).lower()
+        key = None if name is None else " ".join([w for w in name.split() if w not in drop]).lower()
         want[r["record_id"]] = hits.get(key)
     got = {r["record_id"]: r["startup_linkedin_url"] for r in
            companies.fill_company_url(i.firms(), pages).collect()}
@@ -228,26 +228,57 @@ def test_last_role_at_startup_matches_plain_python(spark, both_dir):
     assert got == want
 
 
-def test_degree_levels_match_plain_python(spark, both_dir):
-    import re
+# Degree texts as founders write them, with the levels and the field that each names.
+DEGREES = [
+    ("Ph.D. Chemistry", {"PhD"}, "Chemistry", "Natural sciences"), ("Physics, MSc", {"Masters"}, "Physics", "Natural sciences"),
+    ("Magister Artium", {"Masters"}, "-", "-"), ("Bachelor of Arts (B.A.), Betriebswirtschaftslehre", {"Bachelors"}, "Betriebswirtschaftslehre", "Business and economics"),
+    ("Elektrotechnik", set(), "Elektrotechnik", "Engineering"), ("M.Sc. in Computer Science", {"Masters"}, "Computer Science", "Computer science"),
+    ("Executive Master Class", set(), "-", "-"), ("Dipl.-Ing. Maschinenbau", {"Diplom"}, "Maschinenbau", "Engineering"),
+    ("MBA", {"MBA", "Masters"}, "-", "-"), ("Badminton", set(), "Badminton", None), ("Dr. rer. nat.", {"PhD"}, "-", "-"), (None, set(), "-", "-"),
+]
 
-    from firmlens.functions import vocab
+
+def test_degree_texts_name_levels_fields_and_areas(spark, both_dir):
     from firmlens.operators import education as ed
-    edu = Inputs(spark, both_dir).educations()
-    norm = {(r["record_id"], r["pos"]): r["degree_norm"] for r in ed.normalize_degrees(edu).collect()}
-    levels = [(name, re.compile(ed.level_pattern(titles))) for name, titles in vocab.DEGREE_LEVELS]
-    veto = re.compile(ed.exception_pattern(vocab.DEGREE_EXCEPTIONS))
-    want = set()
-    for key, text in norm.items():
-        if text is None or veto.search(text):
-            continue
-        want |= {(key[0], key[1], name) for name, p in levels if p.search(text)}
-    got = {(r["record_id"], r["pos"], r["level"]) for r in ed.classify_degree(edu).collect()}
-    assert got == want
+    i = Inputs(spark, both_dir)
+    rows = spark.createDataFrame([("r", n, text) for n, (text, *_) in enumerate(DEGREES)], "record_id string, pos int, degree string")
+    levels = collections.defaultdict(set)
+    for r in ed.classify_degree(rows, i.terms("degree")).collect():
+        levels[r["pos"]].add(r["level"])
+    fields = ed.extract_study_field(rows, i.terms("degree"))
+    areas = {r["pos"]: (r["study_field"], r["p_study_area_broad"]) for r in ed.classify_study_area(fields, *ed.study_lookups(i.table("vocabularies"))).collect()}
+    assert [(text, levels[n], *areas[n]) for n, (text, *_) in enumerate(DEGREES)] == DEGREES
+
+
+def test_employers_are_grouped_under_their_newest_name(spark):
+    assert founders.group_names(["HP", "HP GmbH"]) == ["HP", "HP"]
+    assert founders.group_names(["Tech Flow", "TechFlow"]) == ["Tech Flow"] * 2
+    assert founders.group_names(["Nova Ventures", "Nova", "Nova Labs", None, "Other"]) == ["Nova Ventures"] * 3 + [None, "Other"]
+    long_name = spark.createDataFrame([("Alpha Beta Gamma Delta Energy Systems GmbH",)], "n string")
+    assert long_name.select(companies.search_name(F.col("n"))).first()[0] == "Alpha Beta Gamma Delta Energy Systems"
+
+
+def test_job_before_founding_passes_over_career_breaks(spark):
+    columns = "record_id string, pos int, seq int, institution_name string, institution_linkedin_url string, position_title string"
+    jobs = spark.createDataFrame([("a", 0, 1, "New", None, "founder"), ("a", 2, 2, "Old", "u", "clerk"), ("b", 0, 1, "Only", None, "founder")], columns)
+    got = founders.job_before_founding(jobs.where("position_title = 'founder'"), jobs).collect()
+    assert [tuple(r) for r in got] == [("a", "Old", "u", "clerk")]
+
+
+def test_features_have_a_row_for_every_founder(spark, both_dir):
+    want = sorted(r[0] for r in Inputs(spark, both_dir).table("founders").select("founder_record_id").collect())
+    for job in ("career_features", "education_features"):
+        assert sorted(r["record_id"] for r in catalog.JOBS[job](spark, both_dir).select("record_id").collect()) == want
+
+
+def test_skills_with_apostrophes_can_be_read_back(spark, both_dir):
+    profiles = Inputs(spark, both_dir).table("profiles").where("scraped_skills IS NOT NULL").limit(1)
+    written = pipelines.assemble_profiles(profiles.withColumn("scraped_skills", F.lit('["Driver\'s licence", "SQL"]')).withColumn("scraped_founder_linkedin_url", F.lit("x")))
+    assert [r["skill"] for r in founders.profile_skills(written).orderBy("pos").collect()] == ["Driver's licence", "SQL"]
 
 
 def test_founder_features_match_plain_python(spark, both_dir):
-    from firmlens.functions import vocab
+    founder_titles = [term.lower() for term, _ in Inputs(spark, both_dir).terms("founder")]
     from firmlens.functions.dates import MONTHS
     from firmlens.functions.fuzzy import token_set_ratio
 
@@ -276,7 +307,7 @@ def test_founder_features_match_plain_python(spark, both_dir):
     for j in jobs:
         t = j["position_title"]
         if t is not None:
-            s = max(token_set_ratio(t.lower(), w) for w in vocab.FOUNDER_TITLES)
+            s = max(token_set_ratio(t.lower(), w) for w in founder_titles)
             if s > 90:
                 titles[(j["record_id"], j["pos"])] = s
     got_titles = {(r["record_id"], r["pos"]) for r in catalog.JOBS["match_founder_title"](spark, both_dir).collect()}
@@ -309,7 +340,7 @@ def test_founder_features_match_plain_python(spark, both_dir):
                 first_per_company[g] = r
         ranked = sorted(first_per_company.values(), key=lambda r: -r["seq"])
         want_dates[rid] = (oldest["from_date"], ranked[1]["from_date"] if len(ranked) > 1 else None)
-        nxt = [r for r in rows if r["pos"] == oldest["pos"] + 1]
+        nxt = sorted((r for r in rows if r["pos"] > oldest["pos"]), key=lambda r: r["pos"])
         if nxt:
             want_before[rid] = (nxt[0]["institution_name"], nxt[0]["position_title"])
     assert {r["record_id"]: r["p_serial_founder"]
@@ -338,25 +369,22 @@ def test_highest_degree_and_degree_abroad_match_plain_python(spark, both_dir):
     assert got_abroad == {k: "has_degree_abroad" if v else "has_no_degree_abroad" for k, v in abroad.items()}
 
 
-def test_person_names_and_name_statistics_match_plain_python(spark, both_dir):
+def test_titles_and_degrees_are_dropped_from_person_names(spark, both_dir):
+    degrees = [term for term, level in Inputs(spark, both_dir).terms("degree") if level]
+    names = [("Dr. Anna", "Weber, MBA", "Anna Weber"), ("Prof. Dr. Max", "Ma", "Max Ma"), (None, "Drago", "Drago"), ("Eva", None, "Eva"), ("Li", "Baker PhD", "Li Baker")]
+    rows = spark.createDataFrame([(str(n), a, b) for n, (a, b, _) in enumerate(names)], "founder_record_id string, founder_first_name string, founder_last_name string")
+    assert [r["founder_full_name"] for r in founders.clean_person_names(rows, degrees).orderBy("founder_record_id").collect()] == [n for *_, n in names]
+
+
+def test_name_statistics_match_plain_python(spark, both_dir):
     import collections
     import re
 
-    from firmlens.functions import vocab
+    address = {"Dr", "Prof", "Mr", "Mrs", "Ms", "Herr", "Frau", "Freiherr", "Sir", "Jr", "Sr"}
     f = Inputs(spark, both_dir).table("founders").collect()
-    drop = set(vocab.NAME_TITLES + vocab.DOCTOR_TITLES + vocab.MASTER_TITLES + vocab.BACHELOR_TITLES
-               + vocab.OTHER_TITLES)
-
-    def words(text):
-        return [w for w in re.split(r"\s+", (text or "").replace(",", " ").strip()) if w and w not in drop]
-
-    want = {r["founder_record_id"]: " ".join(words(r["founder_first_name"]) + words(r["founder_last_name"])) for r in f}
-    got = {r["founder_record_id"]: r["founder_full_name"]
-           for r in catalog.JOBS["clean_person_names"](spark, both_dir).collect()}
-    assert got == want
 
     def key(first):
-        w = [x for x in re.split(r"\s+", (first or "").replace(",", " ").strip()) if x and x not in vocab.NAME_TITLES]
+        w = [x for x in re.split(r"\s+", (first or "").replace(",", " ").strip()) if x and x.removesuffix(".") not in address]
         return w[0].lower() if w else None
 
     counts = collections.Counter((key(r["founder_first_name"]), r["gender"]) for r in f
