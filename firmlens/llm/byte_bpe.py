@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ class ByteBpe:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+        self._tokens = pa.array([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)], pa.binary())
         self._cut = regex.compile(PATTERN)
         self._units: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
@@ -154,8 +156,13 @@ class ByteBpe:
             ids = self._pieces[piece] = b"".join(map(self._packed.__getitem__, self.encode_piece(data) if whole is None else [whole]))
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for. Taking the tokens of all lists lays their bytes end to end, and
+        where the lists end, the texts do."""
+        tokens = self._tokens.take(ids.flatten())
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
+        starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1, tokens.offset * 4)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts[ends].astype(np.int32)), tokens.buffers()[2]])
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,8 +191,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.from_file(ranks_path)
         for batch in batches:
-            decoded = [bpe.decode(ids.values.to_pylist()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "bytes"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], bpe.decode(batch["ids"])], ["doc_id", "ids", "bytes"])
 
     return picked.mapInArrow(decode, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids array<int>, bytes binary")
 
