@@ -23,8 +23,9 @@ BLOCK_CHARS = 8_000_000
 
 
 def normalized(text: Column) -> Column:
-    """Words of letters and digits in lower case, one space between them."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    """Words of letters and digits, one space between them. Case is dropped in the search: Spark's first call of ``lower``
+    keeps an executor busy for a minute or more, as it prepares a table of all characters."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
 
 
 def closest(pattern: str, text: str) -> tuple[int, int]:
@@ -52,7 +53,7 @@ class Items:
     """Benchmark items prepared for the search."""
 
     def __init__(self, items: list[str]):
-        self.items = items
+        self.items = items = [item.lower() for item in items]
         self.pieces = ahocorasick.Automaton()
         found: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(items):
@@ -66,6 +67,7 @@ class Items:
 
     def search(self, text: str) -> list[dict[str, int]]:
         """Every item that stands in ``text`` within its budget: number, edit distance, and where it ends."""
+        text = text.lower()
         best: dict[int, tuple[int, int]] = {}
         looked: set[tuple[int, int]] = set()
         for end, (length, places) in self.pieces.iter(text):

@@ -39,7 +39,7 @@ def test_every_item_within_its_budget_is_found(spark):
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = documents(spark, texts)
     found = {(row["doc_id"], row["item_id"]): row["distance"] for row in decontaminate.find_leaks(docs, table).collect()}
-    plain = {row["doc_id"]: row["text"] for row in docs.select("doc_id", decontaminate.normalized(docs.text).alias("text")).collect()}
+    plain = {row["doc_id"]: row["text"].lower() for row in docs.select("doc_id", decontaminate.normalized(docs.text).alias("text")).collect()}
     expected = {(d, i): n for d in range(120) for i in {d % 25, (d + 1) % 25}
                 if (n := plain_distance(items[i], plain[d])) <= len(items[i]) // decontaminate.CHARS_PER_EDIT}
     assert found == expected and 20 < len(found) < 120
