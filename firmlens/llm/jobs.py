@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import byte_bpe, decontaminate, licenses, quality, secrets, sharding, simhash, token_files, top_k
+from firmlens.llm import byte_bpe, decontaminate, licenses, quality, repeats, secrets, sharding, simhash, token_files, top_k
 from firmlens.session import checkpoint_dir
 
 
@@ -90,3 +90,11 @@ def write_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     placed = token_files.locate(spark, folder, docs.select("doc_id")).join(stored, ["shard", "offset"])
     return placed.join(token_files.shard_starts(spark, folder), "shard").select(
         "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 200 bytes and more that stand more than once in the documents, removed: sizes, and a digest of the rest."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), new_folder(spark, "repeats"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
