@@ -10,6 +10,7 @@ part, and a suffix array of these strings tells how far each start agrees with a
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -18,11 +19,9 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.session import materialize
-
 LENGTH = 200
 GRAM = 8
 #: Starts handled at once within a text; their places must fit the low bits of an anchor's rank.
@@ -144,21 +143,29 @@ def compare(stretches: list[tuple[bytes, int]], nearest: list[int], length: int)
                 yield number, low, high
 
 
+def _choices(length: int) -> int:
+    """How many places of a window can be its anchor. More make fewer anchors, but leave less text that all windows share."""
+    return min(length - GRAM, length * 4 // 5)
+
+
 def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Anchors of all windows of ``length`` bytes, in blocks: their places, and the first and last start each serves.
 
-    A window's anchor is the leftmost place with the smallest hash among its first places, a power of two of them."""
-    choices = (length - GRAM).bit_length() - 1
+    A window's anchor is the leftmost place with the smallest hash among its first ``_choices``."""
+    choices = _choices(length)
     for begin in range(0, len(text) - length + 1, 1 << BLOCK_BITS):
         starts = min(1 << BLOCK_BITS, len(text) - length + 1 - begin)
-        places = starts + (1 << choices) - 1
+        places = starts + choices - 1
         ranks = np.ndarray(places, "<u8", text, begin, (1,)) * np.uint64(0x9E3779B97F4A7C15)
         ranks ^= ranks >> np.uint64(29)
         ranks *= np.uint64(0xBF58476D1CE4E5B9)
         low_bits = np.uint64((2 << BLOCK_BITS) - 1)
         ranks = ranks & ~low_bits | np.arange(places, dtype=np.uint64)
-        for step in range(choices):
-            ranks = np.minimum(ranks[:-(1 << step)], ranks[1 << step:])
+        spanned = 1
+        while spanned < choices:
+            step = min(spanned, choices - spanned)
+            ranks = np.minimum(ranks[:-step], ranks[step:])
+            spanned += step
         chosen = (ranks & low_bits).astype(np.int64)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         yield chosen[first] + begin, first + begin, np.append(first[1:], starts) - 1 + begin
@@ -169,9 +176,11 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """Every anchor of every text, with hashes of what all its windows share (``core``) and of all they cover (``stretch``)."""
-    core = length - (1 << (length - GRAM).bit_length() - 1) + 1
-    names = ["row", "at", "first", "last", "core", "stretch"]
+    """Every anchor of every text, with hashes of what all its windows share (``core``) and of all they cover (``stretch``).
+
+    ``place`` packs the first start, and how far the anchor and the last start are from it, as so many rows are shuffled."""
+    core = length - _choices(length) + 1
+    names = ["row", "place", "core", "stretch"]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -183,16 +192,21 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
                     places = at.tolist()
                     cores = [digest(view[i:i + core]) for i in places]
                     stretches = [digest(view[a:b + length], i - a) for i, a, b in zip(places, first.tolist(), last.tolist())]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row.as_py())), *(pa.array(x.astype(np.int32)) for x in (at, first, last)),
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row.as_py())), pa.array(first << 16 | at - first << 8 | last - first),
                                                       _signed(cores), _signed(stretches)], names)
 
-    return texts.mapInArrow(listed, "row long, at int, first int, last int, core long, stretch long")
+    return texts.mapInArrow(listed, "row long, place long, core long, stretch long")
+
+
+def _placed(place: Column) -> list[Column]:
+    first = F.shiftright(place, 16)
+    return [(first + F.shiftright(place, 8).bitwiseAND(F.lit(255))).alias("at"), first.alias("first"), (first + place.bitwiseAND(F.lit(255))).alias("last")]
 
 
 def _parted(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """One text of every stretch that shares its core with a different one."""
     kinds = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    asked = stretches.join(kinds, "core").groupBy("row").agg(F.collect_list(F.struct("core", "kinds", "places", "at", "first", "last")).alias("asked"))
+    asked = stretches.join(kinds, "core").groupBy("row").agg(F.collect_list(F.struct("core", "kinds", "places", *_placed(F.col("place")))).alias("asked"))
     names = ["core", "kinds", "places", "at", "first", "last"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +217,7 @@ def _parted(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bodies), row.as_py())), *fields, pa.array(bodies, pa.binary())], ["row", *names, "body"])
 
     return texts.join(asked, "row").select("row", "text", "asked").mapInArrow(
-        cut, "row long, core long, kinds long, places long, at int, first int, last int, body binary")
+        cut, "row long, core long, kinds long, places long, at long, first long, last long, body binary")
 
 
 def _compared(parted: DataFrame, length: int) -> DataFrame:
@@ -255,26 +269,38 @@ def _merged(starts: list[int], length: int) -> np.ndarray:
     return np.stack([begins[new], ends[np.append(new[1:], True)]], axis=1)
 
 
+def _stored(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with a number in ``row``, stored in buckets of it: joins on ``row`` then leave the texts where they are."""
+    spark, name = docs.sparkSession, f"rows_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = docs.withColumn("row", F.monotonically_increasing_id()).repartition(buckets, "row")
+    numbered.write.bucketBy(buckets, "row").option("path", folder).option("compression", "zstd").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name in the catalog; the files stay
+    return stored
+
+
 def remove_repeats(docs: DataFrame, folder: str, length: int = LENGTH, text: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (the UTF-8 bytes of ``text`` that no repeated passage covers) and ``removed`` (the covered runs,
     as begin and end), in place of columns with these names.
 
-    A passage of ``length`` bytes (at least 16) repeats if it also starts elsewhere in the same or another row, overlaps
+    A passage of ``length`` bytes (16 to 256) repeats if it also starts elsewhere in the same or another row, overlaps
     included; all of its places go. NULL counts as empty, texts shorter than ``length`` stay whole, repeated rows repeat
     each other. The rows are stored in ``folder`` under numbers of their own, as keys may be missing or repeated."""
-    if length < 2 * GRAM:
-        raise ValueError(f"passages of {length} bytes are too short; take {2 * GRAM} or more")
+    if not 2 * GRAM <= length <= 256:
+        raise ValueError(f"passages must have {2 * GRAM} to 256 bytes, not {length}")
     spark = docs.sparkSession
-    docs.select(F.monotonically_increasing_id().alias("row"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"),
-                F.struct(*[F.col(c) for c in docs.columns if c not in ("kept", "removed")]).alias("doc")).write.parquet(f"{folder}/rows")
-    stored = spark.read.parquet(f"{folder}/rows")
-    texts = stored.select("row", "text").where(F.octet_length("text") >= length)
-    _anchor_rows(texts, length).write.parquet(f"{folder}/anchors")
+    stored = _stored(docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in ("kept", "removed")]).alias("doc"),
+                                 *([F.col(text).alias("text")] if text in ("kept", "removed") else [])), f"{folder}/rows")
+    body = F.encode(F.coalesce(F.col("text" if text in ("kept", "removed") else f"doc.{text}"), F.lit("")), "UTF-8")
+    texts = stored.select("row", body.alias("text")).where(F.octet_length("text") >= length)
+    _anchor_rows(texts, length).write.parquet(f"{folder}/anchors", compression="zstd")
     listed = spark.read.parquet(f"{folder}/anchors")
-    stretches = listed.groupBy("core", "stretch").agg(F.count(F.lit(1)).alias("places"), *[F.first(c).alias(c) for c in ("row", "at", "first", "last")])
+    stretches = listed.groupBy("core", "stretch").agg(F.count(F.lit(1)).alias("places"), F.first("row").alias("row"), F.first("place").alias("place"))
     whole = listed.join(stretches.where("places > 1").select("core", "stretch"), ["core", "stretch"], "left_semi").select(
-        "row", F.col("first").cast("long").alias("low"), F.col("last").cast("long").alias("high"))
-    parted = materialize(_parted(texts, stretches, length))
+        "row", *[c.alias(name) for name, c in zip(("low", "high"), _placed(F.col("place"))[1:])])
+    _parted(texts, stretches, length).write.parquet(f"{folder}/parted", compression="zstd")
+    parted = spark.read.parquet(f"{folder}/parted")
     starts = whole.union(_compared(parted, length)).union(_counted(parted, length))
     by_row = starts.groupBy("row").agg(F.collect_list(F.shiftleft("low", 32).bitwiseOR(F.col("high"))).alias("starts"))
 
@@ -289,4 +315,4 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = LENGTH, text: str
         runs = pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), runs], ["kept", "removed"])
 
-    return stored.join(by_row, "row", "left").select("doc", cut("text", "starts").alias("cut")).select("doc.*", "cut.kept", "cut.removed")
+    return stored.join(by_row, "row", "left").select("doc", cut(body, "starts").alias("cut")).select("doc.*", "cut.kept", "cut.removed")
