@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.joins import bounded_broadcast
+from firmlens.operators.validation import imputed_status
 
 # Snapshot dates are broadcast into joins only up to this many (one per day for over a century).
 MAX_SNAPSHOT_DATES = 50_000
@@ -126,3 +127,33 @@ def patch_records(table: DataFrame, patch: DataFrame, columns: list[str], only_f
 
     out = [value(c).alias(c) if c in columns else F.col(c) for c in table.columns]
     return j.select(*out)
+
+
+def startup_cohorts(startups: DataFrame) -> DataFrame:
+    """Per founding year and snapshot date: firms listed, active, dead, dead since the preceding date, and gone since.
+
+    A firm's founding year is that of its newest snapshot. The list of snapshot dates has one row per export."""
+    status = imputed_status(F.col("startup_status"), F.col("startup_website_status"))
+    rows = startups.dropDuplicates(["record_id", "snapshot_date"]).select("record_id", "snapshot_date", "founding_date_merged", status.alias("status"))
+    by_date = Window.orderBy("snapshot_date")
+    dates = startups.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(by_date).alias("before"), F.lead("snapshot_date").over(by_date).alias("after"))
+    of_firm = Window.partitionBy("record_id").orderBy("snapshot_date")
+    year = F.regexp_extract("founding_date_merged", "^([0-9]{4})", 1)
+    newest = F.last("founding_date_merged").over(of_firm.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    dead = F.col("status") == "dead"
+    seen = rows.withColumn("founding_date_merged", newest).select(
+        year.try_cast("int").alias("cohort"), "snapshot_date", (F.col("status") == "active").alias("active"), dead.alias("dead"),
+        F.lag("snapshot_date").over(of_firm).alias("last_seen"), F.lag(dead).over(of_firm).alias("was_dead"),
+        F.lead("snapshot_date").over(of_firm).alias("next_seen")).join(F.broadcast(dates), "snapshot_date")
+    turned = F.col("dead") & F.coalesce((F.col("last_seen") == F.col("before")) & ~F.col("was_dead"), F.lit(False))
+    gone = F.col("after").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("after"))
+    event = lambda date, listed, active, dead, turned: F.struct(
+        date.alias("snapshot_date"), listed.alias("listed"), active.alias("active"), dead.alias("dead"), turned.alias("turned"))
+    no = F.lit(False)
+    here = event(F.col("snapshot_date"), F.lit(True), F.col("active"), F.col("dead"), turned)
+    left = event(F.col("after"), no, no, no, no)
+    events = seen.select("cohort", F.inline(F.when(gone, F.array(here, left)).otherwise(F.array(here))))
+    return events.groupBy("cohort", "snapshot_date").agg(
+        F.count_if("listed").alias("n_firms"), F.count_if("active").alias("n_active"), F.count_if("dead").alias("n_dead"),
+        F.count_if("turned").alias("n_turned_dead"), F.count_if(~F.col("listed")).alias("n_gone"))

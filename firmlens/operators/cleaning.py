@@ -25,12 +25,18 @@ DEFAULT_KEYWORDS = ["platform", "energy", "software"]
 PROFILE_HOST = "proflink.example"
 
 
+def site_host(url: Column) -> Column:
+    """Host of a website: no scheme, ``www.``, user, port or path."""
+    domain = F.regexp_extract(tx.without_scheme(tx.strip_ws(url)), r"^(?:www\.)?([^/]*)", 1)
+    return F.regexp_extract(domain, r"^(?:[^@]*@)?([^:]*)", 1)
+
+
 def derive_site_keys(firms: DataFrame, url_col: str = "startup_website_merged") -> DataFrame:
     """Join keys of a website column: with and without scheme, domain, host and first host label."""
     u = tx.strip_ws(F.col(url_col))
     no_scheme = tx.without_scheme(u)
     domain = F.regexp_extract(no_scheme, r"^(?:www\.)?([^/]*)", 1)
-    host = F.regexp_extract(domain, r"^(?:[^@]*@)?([^:]*)", 1)
+    host = site_host(F.col(url_col))
     return (firms.where(F.col(url_col).isNotNull())
             .select("record_id",
                     tx.with_scheme(u).alias("with_scheme"),
@@ -40,13 +46,21 @@ def derive_site_keys(firms: DataFrame, url_col: str = "startup_website_merged")
                     tx.first_label(host).alias("first_label")))
 
 
+def _profile_pattern(profile_host: str) -> str:
+    return profile_host.replace(".", r"\.") + r"/company/([\p{L}0-9_.%-]+)"
+
+
+def profile_key(url: Column, profile_host: str = PROFILE_HOST) -> Column:
+    """Slug of a company profile URL; ``''`` where there is none."""
+    return F.regexp_extract(url, _profile_pattern(profile_host), 1)
+
+
 def derive_profile_keys(firms: DataFrame, url_col: str = "startup_linkedin_url",
                         profile_host: str = PROFILE_HOST) -> DataFrame:
-    """Canonical company profile URL and its slug; subdomains and anything after the slug are dropped."""
+    """Canonical company profile URL and its slug. Scheme and subdomain may be missing; anything after the slug is dropped."""
     c = F.col(url_col)
-    host = profile_host.replace(".", r"\.")
-    pattern = r"(?:https?:)?//(?:[A-Za-z]{2}\.|www\.)?" + host + r"/company/([\p{L}0-9_.%-]+)"
-    slug = F.regexp_extract(c, pattern, 1)
+    pattern = _profile_pattern(profile_host)
+    slug = profile_key(c, profile_host)
     found = c.rlike(pattern)
     blank = tx.strip_ws(c) == ""
     canonical = F.when(blank, F.lit("")).when(found, F.concat(F.lit(f"https://www.{profile_host}/company/"), slug))

@@ -131,6 +131,19 @@ def latest_geocodes(geocodes: DataFrame) -> DataFrame:
     return latest_by_time(geocodes, "query", "geocoded_at", F.col("latitude").desc_nulls_last())
 
 
+def geocoder_replies(service_replies: DataFrame) -> DataFrame:
+    """The newest reply of the geocoding service per address, in the form of the ``geocodes`` table."""
+    reply = F.struct("latitude", "longitude", "address", F.col("replied_at").alias("geocoded_at"))
+    newest = F.max_by(reply, F.struct("replied_at", -F.col("rank")))
+    return service_replies.where("service = 'geocoder'").groupBy("query").agg(newest.alias("reply")).select("query", "reply.*")
+
+
+def translator_replies(service_replies: DataFrame) -> DataFrame:
+    """Replies of the translation service in the form of the ``translations`` table."""
+    return service_replies.where("service = 'translator'").select(
+        F.col("query").alias("source_text"), "text_en", "source_lang", F.col("replied_at").alias("translated_at"))
+
+
 def with_coordinates(df: DataFrame, geocodes: DataFrame, street: str = "startup_street",
                      postal: str = "startup_postal", city: str = "startup_city") -> DataFrame:
     """Adds ``address_query`` and the latitude and longitude of its newest stored geocoder reply (NULL when

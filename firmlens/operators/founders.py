@@ -303,3 +303,14 @@ def quarantine_profiles(profiles: DataFrame) -> DataFrame:
     rows = profiles.select("record_id", F.col("scraped_date_last_scraped_linkedin").alias("scraped_date"),
                            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
     return rows.distinct()
+
+
+def listed(cell: Column, field: str) -> Column:
+    """One field of a profile cell ``{field: {"0": value, ...}}`` as a list in position order, without NULLs; empty for a
+    cell without entries, NULL for text that cannot be read."""
+    entries = F.map_entries(F.try_element_at(F.from_json(cell, views.HISTORY_CELL), F.lit(field)))
+    placed = F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].try_cast("int").alias("pos"), e["value"].alias("value"))))
+    values = F.filter(F.transform(placed, lambda e: e["value"]), lambda v: v.isNotNull())
+    nothing = F.array().cast("array<string>")
+    return F.when(cell.isNull() | (cell == "None given"), nothing).when(
+        F.from_json(cell, views.HISTORY_CELL).isNotNull(), F.coalesce(values, nothing))

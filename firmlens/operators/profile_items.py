@@ -1,16 +1,8 @@
-"""Captured profile cards turned into history rows and per-founder lists.
+"""Captured profile cards (table ``profile_items``) turned into history rows and per-person lists.
 
-A capture of a person's profile page is stored as a table of cards, ``profile_items``:
-
-    record_id string, section string, pos int, lines array<struct<style: string, text: string>>,
-    link string, logo_text string, group_pos int, nested boolean
-
-``section`` is ``experience``, ``education``, ``volunteering``, ``skills``, ``honors``, ``certifications``,
-``about`` or ``location``; ``pos`` is the card's place in its section; ``lines`` are the card's text lines
-with their style (``bold``, ``black`` or ``grey``); ``group_pos`` points at the employer card of a group of
-roles held at one employer; ``nested`` marks cards inside another card. Everything here is row-local or
-grouped by founder, so a founder's history never leaves one task and no pair of founders is compared.
-"""
+A capture of a profile page is stored as one row per card: its ``section``, its place ``pos`` there, its text ``lines``
+with their style, the link and logo text of the employer or school, and the employer's name and location where several
+roles are listed under one employer. Cards stored twice count once. Histories are read off each card by itself."""
 
 from __future__ import annotations
 
@@ -20,97 +12,81 @@ from pyspark.sql import functions as F
 from firmlens.functions import text as tx
 from firmlens.operators.timeline import AS_OF, timeline_columns
 
+CARD_KEY = ["record_id", "captured_at", "section", "pos"]
 SEPARATOR = " · "
 
 
-def _line(lines: Column, i: int) -> Column:
-    return F.get(lines, i)
+def cards(items: DataFrame, *sections: str) -> DataFrame:
+    """The cards of some sections, each once."""
+    return items.where(F.col("section").isin(*sections)).dropDuplicates(CARD_KEY)
 
 
 def _no_search(link: Column) -> Column:
-    """Links to search pages are not profile links."""
-    return F.when(~F.coalesce(link.contains("/search/"), F.lit(False)), link)
+    """A link to a search page is no profile link."""
+    return F.when(~link.contains("/search/"), link)
 
 
-def extract_roles(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Work history rows from experience cards.
-
-    Line 1 is the title. Line 2 up to the separator is the dates when grey, else the employer. Line 3 is
-    the dates when it holds the separator, else the location; line 4 is the location. Roles grouped under
-    an employer card take that card's employer and location; the logo text is the last fallback for the
-    employer. Links to search pages are blanked."""
-    cards = items.where(F.col("section") == "experience")
-    l1, l2, l3, l4 = (_line(F.col("lines"), i) for i in range(4))
-    head2 = F.split(l2["text"], SEPARATOR, 2)[0]
-    grey2 = l2["style"] == "grey"
-    dates = F.when(grey2, head2).when(F.coalesce(l3["text"].contains(SEPARATOR), F.lit(False)),
-                                      F.split(l3["text"], SEPARATOR, 2)[0])
-    employer = F.when(~F.coalesce(grey2, F.lit(False)), head2)
-    location = F.coalesce(l4["text"], F.when(~l3["text"].contains(SEPARATOR), l3["text"]))
-    roles = cards.select("record_id", "pos", "group_pos", "logo_text", l1["text"].alias("position_title"),
-                         employer.alias("_employer"), dates.alias("timeline_text"), location.alias("_location"),
-                         _no_search(F.col("link")).alias("institution_linkedin_url"))
-    # Employer cards of grouped roles: their first line names the employer.
-    groups = cards.select("record_id", F.col("pos").alias("group_pos"),
-                          l1["text"].alias("_group_employer"), l2["text"].alias("_group_location"))
-    j = roles.join(groups, ["record_id", "group_pos"], "left")
-    grouped = F.col("group_pos").isNotNull()
-    out = j.select(
-        "record_id", "pos",
-        F.coalesce(F.when(grouped, F.col("_group_employer")), F.col("_employer"), F.col("logo_text"))
-        .alias("institution_name"),
-        "institution_linkedin_url", "position_title",
-        F.coalesce(F.when(grouped, F.col("_group_location")), F.col("_location")).alias("location"),
-        tx.strip_ws(F.col("timeline_text")).alias("timeline_text"))
-    # Employer cards that only head a group are not roles themselves.
-    heads = cards.where(F.col("group_pos").isNotNull()).select("record_id", F.col("group_pos").alias("pos")).distinct()
-    out = out.join(heads, ["record_id", "pos"], "left_anti")
+def _dates(as_of: str) -> list[Column]:
     t = timeline_columns(F.col("timeline_text"), as_of)
-    parts = F.split(F.col("timeline_text"), " - ")
-    return out.select("*", F.get(parts, 0).alias("from_date"),
-                      F.when(F.size(parts) > 1, F.get(parts, 1)).alias("to_date"),
-                      t["duration_years"].alias("duration_years"), t["duration_margin"].alias("duration_margin"))
+    return [t["start_text"].alias("from_date"), t["end_text"].alias("to_date"),
+            t["duration_years"].alias("duration_years"), t["duration_margin"].alias("duration_margin")]
 
 
-def extract_details(items: DataFrame, section: str) -> DataFrame:
-    """Education or volunteering rows from their cards: the bold line names the school or the role, the
-    black line the degree or the organisation, a grey line the dates when it holds a digit, else the field.
-    Later lines overwrite earlier ones of the same kind; links to search pages are dropped."""
-    cards = items.where(F.col("section") == section)
+def extract_roles(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Work roles, one per experience card; career breaks are no roles.
+
+    The first line is the title. The second is the dates if it is grey, else the employer. The third is the dates if it
+    has a separator, else the location, and a fourth is the location. Roles listed under one employer take its name."""
+    line = lambda i: F.get("lines", F.lit(i))
+    words = lambda i: F.when(line(i).isNotNull(), tx.strip_ws(F.coalesce(line(i)["text"], F.lit(""))))
+    head = lambda i: F.substring_index(words(i), SEPARATOR, 1)
+    grey = F.coalesce(line(1)["style"] == "grey", F.lit(False))
+    dated = words(2).contains(SEPARATOR)
+    is_break = F.exists("lines", lambda x: F.coalesce(x["text"].contains("Career Break"), F.lit(False))) | F.coalesce(
+        F.col("description").contains("Career Break"), F.lit(False))
+    logo = tx.strip_ws(F.replace(F.col("logo_text"), F.lit("logo"), F.lit("")))
+    roles = cards(items, "experience").where(~is_break).select(
+        "record_id", "captured_at", "pos",
+        F.coalesce("group_name", F.when(~grey, head(1)), logo, F.lit("")).alias("institution_name"),
+        F.coalesce(_no_search(F.col("link")), F.lit("")).alias("institution_linkedin_url"),
+        words(0).alias("position_title"),
+        F.coalesce(words(3), F.when(~dated, words(2)), F.col("group_location")).alias("location"),
+        F.when(dated, head(2)).when(grey, head(1)).alias("timeline_text"),
+        tx.strip_ws(F.col("description")).alias("text_description"))
+    return roles.select("*", *_dates(as_of)).select(
+        "record_id", "captured_at", "pos", "institution_name", "institution_linkedin_url", "from_date", "to_date",
+        "position_title", "location", "timeline_text", "duration_years", "duration_margin", "text_description")
+
+
+def extract_details(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Education and volunteering entries, one per card.
+
+    The bold line names the school or the voluntary role, the black one the degree or the organisation. A grey line is
+    the dates if it has a digit, else the field. Of several lines of a kind the last counts."""
+    texts = F.transform("lines", lambda x: F.struct(x["style"].alias("style"), F.split(x["text"], r"\R", 2)[0].alias("text")))
 
     def last(style: str, digits: bool | None = None) -> Column:
-        def keep(ln: Column) -> Column:
-            ok = ln["style"] == style
-            if digits is True:
-                ok = ok & ln["text"].rlike("[0-9]")
-            if digits is False:
-                ok = ok & ~ln["text"].rlike("[0-9]")
-            return ok
-        picked = F.filter(F.col("lines"), keep)
-        return F.try_element_at(picked, F.lit(-1))["text"]
-
-    return cards.select("record_id", "pos", last("bold").alias("title"), last("black").alias("subtitle"),
-                        last("grey", True).alias("timeline_text"), last("grey", False).alias("field"),
-                        _no_search(F.col("link")).alias("institution_linkedin_url"))
-
-
-def collect_profile_lists(items: DataFrame) -> DataFrame:
-    """Per founder: trimmed about text, location, and skills, honours and certificates in card order;
-    certificates stop at the first nested card."""
-    text = F.get(F.col("lines"), 0)["text"]
-    first_nested = (items.where((F.col("section") == "certifications") & F.col("nested"))
-                    .groupBy("record_id").agg(F.min("pos").alias("_stop")))
-    it = items.join(first_nested, "record_id", "left")
-    in_list = ~((F.col("section") == "certifications") & F.col("_stop").isNotNull() & (F.col("pos") >= F.col("_stop")))
-
-    def ordered(section: str) -> Column:
-        entry = F.when((F.col("section") == section) & in_list, F.struct(F.col("pos"), text.alias("t")))
-        return F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["t"])
-
-    return it.groupBy("record_id").agg(
-        tx.strip_ws(F.max_by(F.when(F.col("section") == "about", text), F.when(F.col("section") == "about",
-                                                                            F.col("pos")))).alias("scraped_about"),
-        F.max_by(F.when(F.col("section") == "location", text),
-                 F.when(F.col("section") == "location", F.col("pos"))).alias("scraped_location"),
-        ordered("skills").alias("skills"), ordered("honors").alias("honors"),
-        ordered("certifications").alias("certifications"))
+        fits = lambda x: (x["style"] == style) & x["text"].isNotNull() & (F.lit(True) if digits is None else x["text"].rlike("[0-9]") == digits)
+        return F.try_element_at(F.filter("texts", fits), F.lit(-1))["text"]
+
+    school = F.col("section") == "education"
+    entries = cards(items, "education", "volunteering").withColumn("texts", texts).select(
+        *CARD_KEY, F.when(school, last("bold")).otherwise(last("black")).alias("institution_name"),
+        F.when(school, _no_search(F.col("link"))).alias("institution_linkedin_url"),
+        F.when(school, last("black")).alias("degree"), F.when(~school, last("bold")).alias("position_title"),
+        last("grey", False).alias("field"),
+        tx.strip_ws(F.substring_index(last("grey", True), "·", 1)).alias("timeline_text"))
+    return entries.select("*", *_dates(as_of)).select(
+        *CARD_KEY, "institution_name", "institution_linkedin_url", "from_date", "to_date", "degree", "position_title",
+        "field", "timeline_text", "duration_years", "duration_margin")
+
+
+def profile_lists(items: DataFrame) -> DataFrame:
+    """Per capture the about text, the location, and skills, honours and certificates in card order."""
+    text = F.get("lines", F.lit(0))["text"]
+    of = lambda section, value: F.when(F.col("section") == section, value)
+    listed = lambda section: F.transform(F.array_sort(F.collect_list(of(section, F.struct("pos", text.alias("text"))))), lambda x: x["text"])
+    return cards(items, "about", "location", "skill", "honor", "certificate").groupBy("record_id", "captured_at").agg(
+        F.min_by(tx.strip_ws(F.col("description")), of("about", F.col("pos"))).alias("about"),
+        F.min_by(text, of("location", F.col("pos"))).alias("location"),
+        listed("skill").alias("skills"), listed("honor").alias("honors"), listed("certificate").alias("certificates"))

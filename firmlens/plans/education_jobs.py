@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.joins import left_lookup
 from firmlens.operators import education as ed
+from firmlens.operators import founders as fo
+from firmlens.operators import timeline as tl
 from firmlens.plans.common import Inputs
 from firmlens.session import materialize
 
@@ -104,3 +106,21 @@ def education_features(spark: SparkSession, base_dir: str) -> DataFrame:
         "p_phd_education_country", "p_phd_study_area", "p_phd_institution_type", "p_all_higher_institutions",
         "p_all_linkable_higher_institutions")
 
+
+def founder_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per founder: highest degree, years studied and worked, founding experience, current job, job before
+    founding, certificates and voluntary work."""
+    i = Inputs(spark, base_dir, reuse=True)
+    jobs = i.jobs()
+    roles = materialize(fo.founder_roles(jobs, [term.lower() for term, _ in i.terms("founder")]))
+    lists = i.latest_profiles().select("record_id", fo.listed(F.col("scraped_certs"), "name").alias("certificates"),
+                                       fo.listed(F.col("scraped_volunt_exp"), "institution_name").alias("social_engagement"))
+    out = i.table("founders").select("founder_record_id", F.col("founder_record_id").alias("record_id"))
+    for part in [lists, ed.highest_degree(_classified(i)), tl.total_study_time(i.educations()), tl.total_work_time(jobs),
+                 fo.serial_founder(fo.cluster_company_names(roles)), tl.current_position(jobs), fo.job_before_founding(roles, jobs)]:
+        out = out.join(part, "record_id", "left")
+    named = {"p_highest_level": "highest_education_level", "p_highest_institution": "affiliated_university_founder",
+             "p_highest_study_field": "field_of_study", "total_study_time": "study_time", "total_work_time": "work_experience",
+             "p_serial_founder": "founding_experience", "current_company": "current_company", "current_position": "job_title",
+             "p_position_before_founding": "last_job_before_founding"}
+    return out.select("founder_record_id", *[F.col(c).alias(name) for c, name in named.items()], "certificates", "social_engagement")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.operators import changes, cleaning, companies, enrichment, validation
+from firmlens.operators import changes, cleaning, companies, duplicates, edits, enrichment, validation
 from firmlens.plans.common import Inputs
 
 
@@ -125,7 +125,7 @@ def region_code_firms(spark: SparkSession, base_dir: str) -> DataFrame:
 def geocode_firms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coordinates per current firm from its address text and the newest stored geocoder reply."""
     i = Inputs(spark, base_dir)
-    return enrichment.geocode_firms(i.firms(), i.table("geocodes"))
+    return enrichment.geocode_firms(i.firms(), enrichment.geocoder_replies(i.table("service_replies")))
 
 
 def imprint_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,3 +204,25 @@ def format_company_export(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     verified = i.firms().where(F.col("validation_linkedin").isin("Passed", "Corrected"))
     return companies.format_company_export(verified, companies.latest_pages(i.table("company_pages")))
+
+
+def apply_record_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current firm table after all stored change and create requests, with the number of requests per firm."""
+    i = Inputs(spark, base_dir)
+    return edits.apply_edits(i.firms(), i.table("record_edits"))
+
+
+def rejected_record_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change and create requests that were not applied, with the reason."""
+    i = Inputs(spark, base_dir)
+    return edits.rejected_edits(i.firms(), i.table("record_edits"))
+
+
+def duplicate_startups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of current firms that are probably one firm under several record ids, for manual review."""
+    return duplicates.duplicate_firms(Inputs(spark, base_dir).firms())
+
+
+def startup_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Firms of each founding year over the snapshots: listed, active, dead, newly dead and gone."""
+    return changes.startup_cohorts(Inputs(spark, base_dir).table("startups"))

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlens.operators import education as ed
 from firmlens.operators import founders as fo
+from firmlens.operators import profile_items, teams
 from firmlens.operators import timeline as tl
 from firmlens.plans.common import Inputs
 from firmlens.session import materialize
@@ -199,3 +201,40 @@ def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:
     again. The work list of the profile capture job."""
     i = Inputs(spark, base_dir)
     return fo.capture_status(i.table("founders"), i.table("profiles"))
+
+
+def extract_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work roles from captured profile cards, roles listed under one employer included."""
+    return profile_items.extract_roles(Inputs(spark, base_dir).table("profile_items"))
+
+
+def extract_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Education and volunteering entries from captured profile cards."""
+    return profile_items.extract_details(Inputs(spark, base_dir).table("profile_items"))
+
+
+def profile_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About text, location, skills, honours and certificates of each captured profile."""
+    return profile_items.profile_lists(Inputs(spark, base_dir).table("profile_items"))
+
+
+def startup_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, experience and education of each current firm's founding team."""
+    i = Inputs(spark, base_dir, reuse=True)
+    jobs, founders = i.jobs(), i.table("founders")
+    levels = ed.classify_degree(i.educations(), i.terms("degree")).where("level = 'PhD'").select("record_id").distinct()
+    facts = [i.latest_profiles().select("record_id", F.lit(True).alias("profile")), levels.withColumn("phd", F.lit(True)),
+             fo.serial_founder(fo.cluster_company_names(fo.founder_roles(jobs, _titles(i)))),
+             fo.worked_abroad(jobs, i.table("geocodes")), tl.total_work_time(jobs)]
+    traits = founders.select("founder_record_id", F.col("founder_record_id").alias("record_id"), (F.col("gender") == "female").alias("woman"))
+    for fact in facts:
+        traits = traits.join(fact, "record_id", "left")
+    return teams.startup_teams(i.firms(), teams.memberships(founders), traits.select(
+        "founder_record_id", "profile", "phd", "woman", (F.col("p_serial_founder") == "serial").alias("serial"),
+        (F.col("p_worked_abroad") == "has_worked_abroad").alias("abroad"), F.col("total_work_time").alias("work_time")))
+
+
+def unknown_team_firms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Founders that list a firm which is not in the firm table, with the firm's id."""
+    i = Inputs(spark, base_dir)
+    return teams.memberships(i.table("founders")).join(i.firms().select("record_id"), "record_id", "left_anti").select("founder_record_id", "record_id")

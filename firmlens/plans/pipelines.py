@@ -111,8 +111,8 @@ def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geoco
 def enrich_startups(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Whole firm enrichment of the current firm table, stamped with the snapshot date ``as_of``."""
     i = Inputs(spark, base_dir)
-    out, _bad = enrich_firms(i.firms(), i.table("probes"), i.table("imprints"), i.table("geocodes"),
-                             i.table("region_codes"), as_of)
+    geocodes = i.table("geocodes").unionByName(enrichment.geocoder_replies(i.table("service_replies")))
+    out, _bad = enrich_firms(i.firms(), i.table("probes"), i.table("imprints"), geocodes, i.table("region_codes"), as_of)
     return out
 
 
@@ -136,7 +136,8 @@ def describe_firms(firms: DataFrame, web_pages: DataFrame, translations: DataFra
 def describe_startups(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Whole description job over the current firm table."""
     i = Inputs(spark, base_dir)
-    out, _untranslated = describe_firms(i.firms(), i.table("web_pages"), i.table("translations"), as_of)
+    translations = i.table("translations").unionByName(enrichment.translator_replies(i.table("service_replies")))
+    out, _untranslated = describe_firms(i.firms(), i.table("web_pages"), translations, as_of)
     return out
 
 

@@ -5,9 +5,9 @@ WITH firms AS (
 ), m AS (
     SELECT record_id, startup_linkedin_url AS u,
            regexp_extract(startup_linkedin_url,
-                          '[A-Za-z]+://(?:[A-Za-z]{2}\.|www\.)?proflink\.example/company/([\pL0-9_.%-]+)', 1) AS slug,
+                          'proflink\.example/company/([\pL0-9_.%-]+)', 1) AS slug,
            regexp_matches(startup_linkedin_url,
-                          '[A-Za-z]+://(?:[A-Za-z]{2}\.|www\.)?proflink\.example/company/[\pL0-9_.%-]+') AS found
+                          'proflink\.example/company/[\pL0-9_.%-]+') AS found
     FROM firms
 )
 SELECT record_id,

@@ -9,8 +9,8 @@ WITH firms AS (
                AS address_query
     FROM firms
 ), g AS (
-    SELECT * FROM geocodes
-    QUALIFY row_number() OVER (PARTITION BY query ORDER BY geocoded_at DESC, latitude DESC NULLS LAST) = 1
+    SELECT * FROM service_replies WHERE service = 'geocoder'
+    QUALIFY row_number() OVER (PARTITION BY query ORDER BY replied_at DESC, rank) = 1
 )
 SELECT record_id, address_query, g.latitude, g.longitude
 FROM q LEFT JOIN g ON q.address_query = g.query AND q.address_query <> ''

@@ -69,6 +69,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "universities": _struct(("record_id", S), ("university_name", S), ("alternative_names", S)),
     "vocabularies": _struct(("ord", T.IntegerType()), ("list", S), ("term", S), ("label", S),
                             ("probability", T.DoubleType()), ("samples", T.LongType())),
+    "profile_items": _struct(
+        ("record_id", S), ("captured_at", TS), ("section", S), ("pos", T.IntegerType()), ("logo_text", S), ("link", S),
+        ("group_name", S), ("group_location", S), ("lines", T.ArrayType(_struct(("text", S), ("style", S)))),
+        ("description", S),
+    ),
+    "service_replies": _struct(
+        ("service", S), ("query", S), ("replied_at", TS), ("rank", T.IntegerType()), ("url", S), ("title", S), ("country", S),
+        ("staff_max", T.IntegerType()), ("latitude", T.DoubleType()), ("longitude", T.DoubleType()), ("address", S),
+        ("text_en", S), ("source_lang", S),
+    ),
+    "record_edits": _struct(("edit_id", T.LongType()), ("sent_at", TS), ("body", S)),
     "institutions": _struct(("country_name", S), ("name", S), ("division", S), ("short_name", S),
                             ("ord", T.IntegerType())),
 }

@@ -1,63 +1,54 @@
-"""Captured profile cards to history rows, on a capture the test builds (made up for the test)."""
+"""Histories and lists from captured profile cards, on a capture that is made up for the test."""
 
 from __future__ import annotations
 
-from firmlens.operators import profile_items as pi
-
-SCHEMA = ("record_id string, section string, pos int, lines array<struct<style:string,text:string>>, "
-          "link string, logo_text string, group_pos int, nested boolean")
+import datetime as dt
 
+from firmlens.operators import profile_items as pi
+from firmlens.sources.tables import SCHEMAS
 
-def card(rid, section, pos, lines, link=None, logo=None, group=None, nested=False):
-    return (rid, section, pos, [{"style": s, "text": t} for s, t in lines], link, logo, group, nested)
+DAY = dt.datetime(2024, 1, 5)
 
 
 def capture(spark):
+    def card(section, pos, lines, link=None, logo=None, group=None, place=None, about=None):
+        return ("f1", DAY, section, pos, logo, link, group, place, [(text, style) for style, text in lines], about)
+
+    first = card("experience", 0, [("bold", " Founder & CEO "), ("black", "Acme GmbH · Full-time"), ("grey", "Jan 2020 - Present · 4 yrs"),
+                                   ("grey", "Berlin")], "https://www.proflink.example/company/acme/", "Acme logo", about=" Builds. ")
     rows = [
-        card("f1", "experience", 0, [("bold", "Founder & CEO"), ("black", "Acme GmbH · Full-time"),
-                                     ("grey", "Jan 2020 - Present · 4 yrs"), ("grey", "Berlin")],
-             link="https://www.proflink.example/company/acme/"),
-        card("f1", "experience", 1, [("bold", "Analyst"), ("grey", "2017 - 2019 · 2 yrs"), ("grey", "Munich")],
-             logo="Beta AG", link="https://www.proflink.example/search/results/?q=beta"),
-        card("f1", "experience", 2, [("bold", "Gamma Group"), ("grey", "Hamburg")]),
-        card("f1", "experience", 3, [("bold", "Head of Sales"), ("grey", "Mar 2015 - Dec 2016 · 1 yr")], group=2),
-        card("f1", "experience", 4, [("bold", "Sales Manager"), ("grey", "2014 - 2015")], group=2),
-        card("f1", "education", 0, [("bold", "TU Berlin"), ("black", "MSc Physics"), ("grey", "2012 - 2014"),
-                                    ("grey", "Physics")], link="https://www.proflink.example/school/tub/"),
-        card("f1", "volunteering", 0, [("bold", "Mentor"), ("black", "Helpers e.V."), ("grey", "Education")],
-             link="https://www.proflink.example/search/x"),
-        card("f1", "skills", 1, [("black", "SQL")]), card("f1", "skills", 0, [("black", "Python")]),
-        card("f1", "honors", 0, [("black", "Best Paper")]),
-        card("f1", "certifications", 0, [("black", "Cert A")]),
-        card("f1", "certifications", 1, [("black", "Cert B detail")], nested=True),
-        card("f1", "certifications", 2, [("black", "Cert C")]),
-        card("f1", "about", 0, [("black", "  Building things.  ")]),
-        card("f1", "location", 0, [("black", "Berlin, Deutschland")]),
-        card("f2", "skills", 0, [("black", "Go")]),
+        first, first,
+        card("experience", 1, [("bold", "Analyst"), ("grey", "2017 - 2019 · 2 yrs"), ("grey", "Munich")],
+             "https://www.proflink.example/search/results/?q=beta", "Beta AG logo"),
+        card("experience", 2, [("bold", "Head of Sales"), ("grey", "Mar 2015 - Dec 2016 · 1 yr")], group="Gamma", place="Hamburg"),
+        card("experience", 3, [("bold", "Career Break"), ("grey", "2014 - 2015")]),
+        card("experience", 4, []),
+        card("education", 0, [("bold", "TU Berlin"), ("black", "MSc\nPhysics"), ("grey", "2012 - 2014 · full time"), ("grey", "Physics"),
+                              ("black", None), ("blue", "x")], "https://www.proflink.example/school/tub/"),
+        card("volunteering", 0, [("bold", "Mentor"), ("black", "Helpers e.V."), ("grey", "Education")], "https://www.proflink.example/x"),
+        card("skill", 1, [("bold", "SQL")]), card("skill", 0, [("bold", "Python")]), card("certificate", 0, [("bold", "Cert A")]),
+        card("about", 0, [], about="  Building things. "), card("location", 0, [("grey", "Berlin, Deutschland")]),
     ]
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def test_roles_from_experience_cards(spark):
-    roles = {r["pos"]: r for r in pi.extract_roles(capture(spark)).collect()}
-    assert sorted(roles) == [0, 1, 3, 4]
-    assert roles[0]["institution_name"] == "Acme GmbH" and roles[0]["position_title"] == "Founder & CEO"
-    assert (roles[0]["from_date"], roles[0]["to_date"], roles[0]["location"]) == ("Jan 2020", "Present", "Berlin")
-    assert roles[1]["institution_name"] == "Beta AG" and roles[1]["institution_linkedin_url"] is None
-    assert roles[1]["timeline_text"] == "2017 - 2019" and roles[1]["location"] == "Munich"
-    assert roles[3]["institution_name"] == "Gamma Group" and roles[3]["location"] == "Hamburg"
-    assert roles[4]["duration_margin"] == 1.0
-
-
-def test_details_and_lists(spark):
-    edu = pi.extract_details(capture(spark), "education").collect()[0]
-    assert (edu["title"], edu["subtitle"], edu["timeline_text"], edu["field"]) == ("TU Berlin", "MSc Physics",
-                                                                                  "2012 - 2014", "Physics")
-    vol = pi.extract_details(capture(spark), "volunteering").collect()[0]
-    assert vol["institution_linkedin_url"] is None and vol["field"] == "Education"
-    lists = {r["record_id"]: r for r in pi.collect_profile_lists(capture(spark)).collect()}
-    f1 = lists["f1"]
-    assert f1["skills"] == ["Python", "SQL"] and f1["honors"] == ["Best Paper"]
-    assert f1["certifications"] == ["Cert A"] and f1["scraped_about"] == "Building things."
-    assert f1["scraped_location"] == "Berlin, Deutschland"
-    assert lists["f2"]["skills"] == ["Go"] and lists["f2"]["scraped_about"] is None
+    return spark.createDataFrame(rows, SCHEMAS["profile_items"])
+
+
+def test_roles(spark):
+    got = {r["pos"]: tuple(r)[3:] for r in pi.extract_roles(capture(spark)).collect()}
+    assert got == {
+        0: ("Acme GmbH", "https://www.proflink.example/company/acme/", "Jan 2020", "Present", "Founder & CEO", "Berlin", "Jan 2020 - Present",
+            54 / 12, 0.0, "Builds."),
+        1: ("Beta AG", "", "2017", "2019", "Analyst", "Munich", "2017 - 2019", 25 / 12, 1.0, None),
+        2: ("Gamma", "", "Mar 2015", "Dec 2016", "Head of Sales", "Hamburg", "Mar 2015 - Dec 2016", 22 / 12, 0.0, None),
+        4: ("", "", None, None, None, None, None, None, None, None)}
+
+
+def test_details(spark):
+    got = {r["section"]: tuple(r)[4:] for r in pi.extract_details(capture(spark)).collect()}
+    assert got == {
+        "education": ("TU Berlin", "https://www.proflink.example/school/tub/", "2012", "2014", "MSc", None, "Physics", "2012 - 2014", 25 / 12, 1.0),
+        "volunteering": ("Helpers e.V.", None, None, None, None, "Mentor", "Education", None, None, None)}
+
+
+def test_lists(spark):
+    assert [tuple(r) for r in pi.profile_lists(capture(spark)).collect()] == [
+        ("f1", DAY, "Building things.", "Berlin, Deutschland", ["Python", "SQL"], [], ["Cert A"])]
