@@ -77,7 +77,7 @@ def snapshot_changes(startups: DataFrame, tracked: list[str] = TRACKED_COLUMNS)
     Snapshots are placed by ``snapshot_date`` whatever their load time. The distinct dates are few, so
     numbering them is a tiny aggregate that is broadcast into the join once its size is checked."""
     rows = startups.select("record_id", "snapshot_date", *tracked).dropDuplicates(["record_id", "snapshot_date"])
-    dates = rows.select("snapshot_date").distinct()
+    dates = startups.select("snapshot_date").distinct()
     numbered = bounded_broadcast(dates.withColumn("k", F.row_number().over(Window.orderBy("snapshot_date"))),
                                  MAX_SNAPSHOT_DATES)
     indexed = rows.join(numbered, "snapshot_date")

@@ -212,19 +212,22 @@ CONTENT_SQ = r"(?is)(?<![\w-])content\s*=\s*'([^']*)'"
 
 
 def meta_description(html: Column) -> Column:
-    """Content of the first ``<meta name="description">`` tag, entities decoded; NULL when absent."""
+    """Content of the first ``<meta name="description">`` tag as written; NULL when absent."""
     tags = F.filter(F.regexp_extract_all(html, F.lit(META_TAG), 0), lambda t: t.rlike(NAME_IS_DESCRIPTION))
     tag = F.get(tags, 0)
-    content = (F.when(tag.rlike(CONTENT_DQ), F.regexp_extract(tag, CONTENT_DQ, 1))
-               .when(tag.rlike(CONTENT_SQ), F.regexp_extract(tag, CONTENT_SQ, 1)))
-    return F.when(content.contains("&"), unescape_html(content)).otherwise(content)
+    return (F.when(tag.rlike(CONTENT_DQ), F.regexp_extract(tag, CONTENT_DQ, 1))
+            .when(tag.rlike(CONTENT_SQ), F.regexp_extract(tag, CONTENT_SQ, 1)))
 
 
 def page_descriptions(web_pages: DataFrame) -> DataFrame:
-    """Description per URL from the newest fetched page, when it answered 200."""
-    latest = latest_by_time(web_pages, "url", "fetched_at", F.col("status_code").asc(), F.length("html").desc())
-    desc = F.when((F.col("status_code") == 200) & F.col("html").isNotNull(), meta_description(F.col("html")))
-    return latest.select("url", desc.alias("description"))
+    """Description per URL from the newest fetched page, when it answered 200, entities decoded.
+
+    The tag is read where the page is scanned, so that only the short text is shuffled, never the page."""
+    found = F.when((F.col("status_code") == 200) & F.col("html").isNotNull(), meta_description(F.col("html")))
+    short = web_pages.select("url", "fetched_at", "status_code", F.length("html").alias("size"), found.alias("content"))
+    latest = latest_by_time(short, "url", "fetched_at", F.col("status_code").asc(), F.col("size").desc())
+    content = F.col("content")
+    return latest.select("url", F.when(content.contains("&"), unescape_html(content)).otherwise(content).alias("description"))
 
 
 GENERATED_SUFFIX = " - automatically generated"

@@ -1,144 +1,46 @@
-"""Similarity joins on ``ratio`` (longest common subsequence) without comparing every pair.
+"""Similarity joins on ``ratio`` (longest common subsequence) against a lookup of fixed size.
 
-``ratio(a, b) > t`` bounds the insert/delete distance ``d = |a| + |b| - 2 L`` below ``(1 - t/100)(|a| + |b|)``,
-and the Levenshtein distance never exceeds ``d``. Two consequences give an exact candidate filter:
-
-* lengths must lie in a band: ``2 min(|a|, |b|) / (|a| + |b|) > t / 100``;
-* by the q-gram count filter (Ukkonen 1992; Gravano et al., VLDB 2001) the strings share at least
-  ``tau = max(|a|, |b|) - q + 1 - q d`` q-grams, counted as a multiset.
-
-With a global order of q-grams (rarest first), two strings sharing ``tau`` grams must share one gram
-among the first ``|G| - tau + 1`` of each (prefix filtering, Chaudhuri et al., ICDE 2006). So each string
-contributes only its prefix grams to an equi-join on the gram. Strings too short to be sure of sharing
-a gram (``tau <= 0``) are paired by length band alone. Candidates then pass Spark's native Levenshtein
-distance, a lower bound of the insert/delete distance, and only survivors are scored exactly in Arrow
-batches.
+``ratio(a, b) > t`` bounds the insert/delete distance below ``(1 - t/100)(|a| + |b|)``. So the lengths of a pair lie in a
+band, and Spark's own Levenshtein distance, which never exceeds the insert/delete distance, rules out most pairs within it.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.fuzzy import ratio_udf
 
-Q = 2
-
-
-def _max_dist(la: int, lb: int, t: Fraction) -> int:
-    """Largest insert/delete distance that still gives ``ratio > t``; -1 when none does."""
-    total = la + lb
-    if total == 0:
-        return 0
-    # ratio = 100 (total - d) / total > t  <=>  d < total (100 - t) / 100
-    bound = Fraction(total) * (100 - t) / 100
-    d = int(bound)
-    if Fraction(d) == bound:
-        d -= 1
-    return d
-
-
-def _band(la: int, t: Fraction) -> tuple[int, int]:
-    """Smallest and largest partner length that can reach ``ratio > t`` with a string of length ``la``.
-
-    ``|la - lb| <= d_max(la, lb)`` holds on one interval around ``la``: moving ``lb`` away by one adds one
-    to the left side and at most one to the right."""
-    lo = la
-    while lo > 0 and _max_dist(la, lo - 1, t) >= la - (lo - 1):
-        lo -= 1
-    hi = la
-    while _max_dist(la, hi + 1, t) >= hi + 1 - la:
-        hi += 1
-    return lo, hi
-
+# Lookups are broadcast up to this many bytes of text and keys; larger ones are joined by shuffle.
+MAX_LOOKUP_BYTES = 64 << 20
 
-def _length_rows(lengths: list[int], t: Fraction) -> list[tuple[int, int, int, int]]:
-    rows = []
-    for la in lengths:
-        lo, hi = _band(la, t)
-        grams = max(la - Q + 1, 0)
-        tau_min = min(max(la, lb) - Q + 1 - Q * _max_dist(la, lb, t) for lb in range(lo, hi + 1))
-        prefix = grams - tau_min + 1 if tau_min >= 1 else -1
-        rows.append((la, lo, hi, prefix))
-    return rows
 
+def partner_lengths(length: Column, threshold: float) -> Column:
+    """All lengths of texts whose ratio to a text of the given length can exceed ``threshold``.
 
-def length_table(lengths: DataFrame, threshold: float) -> DataFrame:
-    """Per distinct string length ``len``: the partner length band ``[lo, hi]`` and the prefix size that
-    prefix filtering needs (-1 when a string of that length may match without sharing a q-gram).
-
-    With the threshold written as a fraction ``p / q``, everything is integer arithmetic on the JVM:
-    ``d_max(a, b) = ((a + b)(100q - p) - 1) div 100q`` is the largest insert/delete distance that keeps
-    ``ratio > t``; ``b`` is a partner length when ``|a - b| <= d_max(a, b)``, which solves to
-    ``a p div (200q - p) < b <= (a (200q - p) - 1) div p``; and the prefix uses the smallest q-gram overlap
-    ``max(a, b) - Q + 1 - Q d_max(a, b)`` over the band."""
+    The ratio is at most ``200 min(a, b) / (a + b)``. With the threshold as ``p / q`` this bounds ``b`` between
+    ``a p / (200 q - p)`` and ``a (200 q - p) / p``, both excluded."""
     t = Fraction(threshold).limit_denominator(10 ** 6)
-    p, q = t.numerator, t.denominator
-    a = F.col("len").cast("long")
-
-    def d_max(b: Column) -> Column:
-        x = (a + b) * F.lit(100 * q - p)
-        return F.when(a + b == 0, F.lit(0)).otherwise(F.floor((x - 1) / F.lit(100 * q))).cast("long")
-
-    lo = F.when(a == 0, F.lit(0)).otherwise(F.floor(a * F.lit(p) / F.lit(200 * q - p)) + 1).cast("long")
-    hi = F.when(a == 0, F.lit(0)).otherwise(F.floor((a * F.lit(200 * q - p) - 1) / F.lit(p))).cast("long")
-    grams = F.greatest(a - (Q - 1), F.lit(0))
-    tau = F.aggregate(F.sequence(lo, hi), F.lit(None).cast("long"),
-                      lambda acc, b: F.least(acc, F.greatest(a, b) - (Q - 1) - F.lit(Q) * d_max(b)))
-    prefix = F.when(tau >= 1, grams - tau + 1).otherwise(F.lit(-1))
-    return (lengths.select(a.alias("len")).distinct()
-            .select(F.col("len").cast("int"), lo.cast("int").alias("lo"), hi.cast("int").alias("hi"),
-                    prefix.cast("int").alias("prefix")))
-
-
-def _grams(df: DataFrame, side: str, id_col: str, text_col: str) -> DataFrame:
-    """Numbered q-grams of each text: the k-th occurrence of gram g becomes ``g#k``, so joins on tokens
-    count shared grams as a multiset."""
-    n = F.length(text_col)
-    raw = F.when(n >= Q, F.transform(F.sequence(F.lit(1), n - Q + 1), lambda i: F.substring(text_col, i, Q)))
-    g = df.where(F.col("prefix") >= 1).select(F.lit(side).alias("side"), F.col(id_col).alias("id"), "len", "prefix",
-                                              F.posexplode(raw).alias("p", "g"))
-    occurrence = F.row_number().over(Window.partitionBy("side", "id", "g").orderBy("p"))
-    return g.select("side", "id", "len", "prefix", F.concat("g", F.lit("#"), occurrence.cast("string")).alias("tok"))
+    p, rest = t.numerator, 200 * t.denominator - t.numerator
+    a = length.cast("long")
+    low, high = F.floor(a * p / rest) + 1, F.ceil(a * rest / p) - 1
+    return F.when(a == 0, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(low, high))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(lid, ltext, rid, rtext, score)`` with ``ratio(ltext, rtext) > threshold``.
 
-    ``left`` has columns ``lid, ltext`` and ``right`` has ``rid, rtext``; ids identify distinct texts."""
-    l = left.where(F.col("ltext").isNotNull()).withColumn("len", F.length("ltext"))
-    r = right.where(F.col("rtext").isNotNull()).withColumn("len", F.length("rtext"))
-    # One row per distinct length; adaptive execution broadcasts it when its measured size is small.
-    lengths = length_table(l.select("len").unionByName(r.select("len")), threshold)
-    # Both sides are distinct strings, read several times below: kept in executor memory (spilling to
-    # disk) rather than derived again from their sources each time.
-    l = l.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
-    r = r.join(lengths, "len").persist(StorageLevel.MEMORY_AND_DISK)
-
-    toks = _grams(l, "l", "lid", "ltext").unionByName(_grams(r, "r", "rid", "rtext"))
-    freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    ranked = toks.join(freq, "tok").withColumn(
-        "k", F.row_number().over(Window.partitionBy("side", "id").orderBy("f", "tok")))
-    prefixes = ranked.where(F.col("k") <= F.col("prefix"))
-    lp = (prefixes.where(F.col("side") == "l").select(F.col("id").alias("lid"), "tok")
-          .join(l.select("lid", "lo", "hi"), "lid"))
-    rp = prefixes.where(F.col("side") == "r").select(F.col("id").alias("rid"), F.col("len").alias("rlen"), "tok")
-    # The length band is part of the join condition, so out-of-band pairs are never de-duplicated.
-    by_gram = (lp.join(rp, (lp["tok"] == rp["tok"]) & rp["rlen"].between(lp["lo"], lp["hi"]))
-               .select("lid", "rid").distinct())
-
-    short_l = (l.where(F.col("prefix") < 1).select("lid", F.explode(F.sequence("lo", "hi")).alias("len"))
-               .join(r.select("rid", "len"), "len").select("lid", "rid"))
-    short_r = (r.where(F.col("prefix") < 1).select("rid", F.explode(F.sequence("lo", "hi")).alias("len"))
-               .join(l.select("lid", "len"), "len").select("lid", "rid"))
-    cand = by_gram.unionByName(short_l).unionByName(short_r).distinct()
-    texts = cand.join(l.select("lid", "ltext"), "lid").join(r.select("rid", "rtext"), "rid")
-    # Exact pre-filter on the JVM: the Levenshtein distance never exceeds the insert/delete distance,
-    # which must stay below (1 - t/100)(|a| + |b|), so pairs failing it cannot match and are not scored.
-    total = F.length("ltext") + F.length("rtext")
-    within = F.levenshtein("ltext", "rtext") * F.lit(100) < F.lit(100 - threshold) * total
-    scored = texts.where(within).withColumn("score", ratio_udf(F.col("ltext"), F.col("rtext")))
-    return scored.where(F.col("score") > F.lit(threshold)).select("lid", "ltext", "rid", "rtext", "score")
+    ``left`` has columns ``lid, ltext``; ``right`` has ``rid, rtext`` and is a lookup. Each left text has one row for every
+    length that its partners can have and meets the lookup's texts of that length only."""
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = left.where("ltext IS NOT NULL").select("lid", "ltext", F.explode(partner_lengths(F.length("ltext"), threshold)).alias("len"))
+    lookup = right.where("rtext IS NOT NULL").select("rid", "rtext", F.length("rtext").cast("long").alias("_len"))
+    size = lookup.agg(F.sum(F.octet_length("rtext") + F.octet_length(F.col("rid").cast("string")) + 16)).first()[0]
+    if (size or 0) <= MAX_LOOKUP_BYTES:
+        lookup = F.broadcast(lookup)
+    within = F.levenshtein("ltext", "rtext") * 100 < (F.length("ltext") + F.length("rtext")) * F.lit(100 - threshold)
+    near = texts.repartition(parts, "lid", "len").join(lookup, (F.col("len") == F.col("_len")) & within)
+    scored = near.withColumn("score", ratio_udf(F.col("ltext"), F.col("rtext")))
+    return scored.where(F.col("score") > threshold).select("lid", "ltext", "rid", "rtext", "score")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmlens.functions.fuzzy import lcs_length, partial_ratio, ratio, token_set_ratio
-from firmlens.operators.matching import similarity_join
+from firmlens.operators.matching import partner_lengths, similarity_join
 
 TEXT = st.text(alphabet="abcdeäß ", max_size=12)
 
@@ -72,12 +72,8 @@ def test_similarity_join_equals_all_pairs(spark):
         assert got == want, threshold
 
 
-def test_length_bands_match_the_direct_count(spark):
-    from fractions import Fraction
-
-    from firmlens.operators.matching import _length_rows, length_table
-    lengths = spark.createDataFrame([(n,) for n in range(0, 301)], "len int")
+def test_partner_lengths_match_the_direct_count(spark):
+    lengths = spark.createDataFrame([(n,) for n in range(121)], "n int")
     for threshold in (85.0, 90.0, 96.0, 60.5):
-        got = sorted(tuple(r) for r in length_table(lengths, threshold).collect())
-        want = sorted(_length_rows(list(range(0, 301)), Fraction(threshold).limit_denominator(10 ** 6)))
-        assert got == want, threshold
+        got = {r["n"]: r[1] for r in lengths.select("n", partner_lengths(lengths["n"], threshold)).collect()}
+        assert got == {a: [b for b in range(401) if a == b == 0 or (a + b) * threshold < 200 * min(a, b)] for a in range(121)}, threshold

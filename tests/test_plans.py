@@ -14,11 +14,12 @@ PYTHON_ALLOWED = {
     "job_before_founding": "token_set_ratio", "career_features": "fuzzy matches",
     "match_institution_country": "ratio", "link_universities": "ratio", "degree_abroad": "ratio",
     "highest_degree": "ratio", "education_summary": "ratio", "education_features": "ratio",
+    "founder_dataset": "ratio and fuzzy matches", "startup_teams": "token_set_ratio, partial_ratio",
     "page_descriptions": "HTML entities", "describe_startups": "HTML entities",
 }
 # Study-area rules are regular expressions matched against field text: a join without an equality key,
 # against a rule table whose size is checked before it is broadcast.
-NESTED_LOOP_ALLOWED = {"classify_study_area", "highest_degree", "education_summary", "education_features"}
+NESTED_LOOP_ALLOWED = {"classify_study_area", "highest_degree", "education_summary", "education_features", "founder_dataset"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in catalog.JOBS if not n.startswith("stream_")))
@@ -30,3 +31,9 @@ def test_plan_shape(spark, sf_dir, name):
     if "ArrowEvalPython" in plan or "BatchEvalPython" in plan:
         assert name in PYTHON_ALLOWED
     assert "BatchEvalPython" not in plan
+
+
+def test_pages_are_not_shuffled(spark, sf_dir):
+    plan = catalog.JOBS["page_descriptions"](spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)  # the plan lists the scan last
+    assert "html#" not in above and "html#" in below
