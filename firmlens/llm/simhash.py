@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.operators.duplicates import components
 from firmlens.session import materialize
 
 BITS = 64
@@ -89,28 +90,6 @@ def links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return a.join(b, meets).select(F.col("a.fingerprint").alias("u"), F.col("b.fingerprint").alias("v")).distinct()
 
 
-def components(edges: DataFrame, most_rounds: int = 100) -> DataFrame:
-    """The smallest node that each node of ``edges`` (``u``, ``v``) can reach, as ``node`` and ``root``.
-
-    Every round ties the larger neighbours of a node to its smallest one, then the smaller ones too; chains shrink by a
-    factor each round, until every node is tied to its root. The rounds' results go to the shared checkpoint folder."""
-    edges = materialize(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct())
-    before = None
-    for _ in range(most_rounds):
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("least"))
-        small = large.join(least, "u").select(F.explode(F.array(
-            F.struct(F.col("u"), F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("edge"))
-        edges = materialize(small.select("edge.u", "edge.v").where("u != v").distinct())
-        state = tuple(edges.agg(F.count(F.lit(1)), F.countDistinct("u"), F.sum(F.xxhash64("u", "v") % (1 << 31))).first())
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = state
-    raise RuntimeError(f"groups of near copies are not settled after {most_rounds} rounds")
-
-
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every document: ``doc_id``, ``text_key``, ``fingerprint``, ``group_fingerprint`` (one per group) and
     ``component_id`` (the smallest ``doc_id`` of the group; NULL if none of the group has one).
