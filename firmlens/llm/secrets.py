@@ -21,27 +21,44 @@ WINDOW = 20
 #: A candidate: a run of characters of usual encodings, as long as the window at least.
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 
-#: Character classes of candidates, from the narrowest: name, pattern of the whole candidate, bits per character from
-#: which a window looks random. A random window of 20 hexadecimal digits has about 3.5 bits, one of letters in both
-#: cases and digits about 4.0; words run together stay below 3.7.
+#: A run inside a candidate. Paths, assignments and joined names hold several.
+RUN = rf"[A-Za-z0-9]{{{WINDOW},}}"
+
+#: Character classes, from the narrowest: name, pattern of the whole string, bits per character from which a window looks
+#: random, and whether windows that read like words are passed over. All but a few in a hundred random strings of 20
+#: characters reach these bits. Only keys of the last class hold signs between letters, so only they are found across runs.
 CLASSES = (
-    ("hexadecimal", r"^[0-9a-fA-F]+$", 3.1),
-    ("alphanumeric", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8),
+    ("hexadecimal", r"^[0-9a-fA-F]+$", 3.1, False),
+    ("letters", r"^[A-Za-z]+$", 3.3, True),
+    ("capitals and digits", r"^[A-Z0-9]+$", 3.3, True),
+    ("small letters and digits", r"^[a-z0-9]+$", 3.4, True),
+    ("base64", r"^(?=.*[0-9+])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8, False),
 )
 
-#: Strings that are public or no secret: identifiers in the form of a UUID, runs of the alphabet or of digits in
-#: order, samples and placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:abcdefghij|example|sample|placeholder|changeme)"
-           r"|0123456789|1234567890|(?i:xxxx)")
+#: Common pairs of letters in English, German, French and Spanish. Long words vary their letters as much as random strings
+#: do, but 8 or more of the 19 pairs in a window of words stand here, against 3 or 4 in a random one.
+COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce "
+    "li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr nc et ut ss so rs un lo ge ie ee em ad ol rt po "
+    "na ul ni ts mo pa im mi ai sh ir id os am ci vi ig ld mp ab ei au sc nz tz ue qu ft eu ux pf ht af ug")
+WORD_PAIRS = 8
 
-_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Strings that are public or no secret: identifiers in the form of a UUID, and runs with the alphabet, a row of keys or
+#: digits in order, or with the name of a sample or placeholder. What stands beside them in a candidate is still judged.
+ALLOWED = (r"(?:wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+           r"|(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+           r"|(?<![0-9A-Za-z])[0-9A-Za-z]*?(?:(?i:abcdefghij|qwertyuiop|example|sample|placeholder|changeme|xxxx)|0123456789|1234567890)"
+           r"[0-9A-Za-z]*)[/=_-]*")
 
+#: Where a candidate is taken apart before it is judged. Keys hold '=' at their end only; elsewhere it follows a name.
+CUTS = ALLOWED + "|=+(?=[^=])"
 
-def located(text: Column, hits: Column, pattern: str) -> Column:
-    """``hits`` (all matches of ``pattern`` in ``text``) as structs of start, end and hit; positions count characters.
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SYMBOLS = _UPPER + _LOWER + "0123456789+/_=-"
 
-    A split by the same pattern gives the text between the matches, and their lengths add up to the positions."""
-    between = F.split(text, pattern, -1)
+
+def placed(gaps: Column, hits: Column) -> Column:
+    """``hits`` as structs of start, end and hit, each behind the gap of its number; positions count characters."""
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,hit:string>>)").alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
@@ -50,12 +67,26 @@ def located(text: Column, hits: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
     return F.aggregate(pairs, start, step, lambda state: state["spans"])
 
 
-def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row of ``value``.
+def located(text: Column, hits: Column, pattern: str) -> Column:
+    """``hits`` (all matches of ``pattern`` in ``text``) as structs of start, end and hit.
+
+    A split by the same pattern gives the text between the matches, and their lengths add up to the positions."""
+    return placed(F.slice(F.split(text, pattern, -1), 1, F.size(hits)), hits)
+
+
+def left_over(text: Column, pattern: str) -> Column:
+    """What stands before, between and after the matches of ``pattern`` in ``text``, as structs like those of ``located``."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return placed(F.concat(F.array(F.lit("")), hits), F.split(text, pattern, -1))
+
+
+def window_entropy(value: Column, window: int = WINDOW, word_pairs: Column | None = None) -> Column:
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row of ``value``; with
+    ``word_pairs`` only of windows that hold fewer common pairs of letters than that.
 
     With counts c of a full window, entropy is log2(w) - sum(c log2 c) / w. The sum changes by two terms at each step.
     Values shorter than the window give 0."""
@@ -63,6 +94,10 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
+    def common(at: Column) -> Column:
+        pair = F.translate(F.substring(value, at, F.lit(2)), _UPPER, _LOWER)
+        return (F.instr(F.lit(COMMON_PAIRS), pair) > 0).cast("int")
+
     def step(state: Column, at: Column) -> Column:
         entering = F.instr(F.lit(_SYMBOLS), F.substring(value, at, F.lit(1)))
         leaving = F.when(at > window, F.instr(F.lit(_SYMBOLS), F.substring(value, at - window, F.lit(1)))).otherwise(F.lit(0))
@@ -72,21 +107,40 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
             term(grown + 1) - term(grown) + F.when(leaving > 0, term(shrunk - 1) - term(shrunk)).otherwise(F.lit(0.0)))
         total = state["total"] + change
         counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int") - (i + 1 == leaving).cast("int"))
-        least = F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        spare = state["spare"]
+        if word_pairs is not None:
+            spare = spare - F.when(at > 1, common(at - 1)).otherwise(F.lit(0)) + F.when(at > window, common(at - window)).otherwise(F.lit(0))
+        least = F.when((at >= window) & (spare > 0), F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"), spare.alias("spare"))
 
     full = F.log2(F.lit(float(window))) * window
-    start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"), full.alias("least"))
+    start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"), full.alias("least"), (F.lit(window) if word_pairs is None else word_pairs).alias("spare"))
     result = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: (full - state["least"]) / window)
     return F.when(F.length(value) >= window, result).otherwise(F.lit(0.0))
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a candidate string reaches the entropy of its character class and is not on the allow-list."""
-    bar = F.lit(None).cast("double")
-    for _, pattern, bits in reversed(CLASSES):
+    """Whether a string reaches the entropy of its character class."""
+    bar, word_pairs = F.lit(None).cast("double"), F.lit(WINDOW)
+    for _, pattern, bits, wordy in reversed(CLASSES):
         bar = F.when(value.rlike(pattern), F.lit(bits)).otherwise(bar)
-    return F.when(bar.isNull() | value.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(value) >= bar)
+        word_pairs = F.when(value.rlike(pattern), F.lit(WORD_PAIRS if wordy else WINDOW)).otherwise(word_pairs)
+    return F.when(bar.isNull(), F.lit(False)).otherwise(window_entropy(value, word_pairs=word_pairs) >= bar)
+
+
+def random_spans(candidate: Column) -> Column:
+    """The parts of a located candidate that look random: each piece between the cuts as a whole if that looks random,
+    otherwise those of its runs that do."""
+
+    def inside(outer: Column, parts: Column) -> Column:
+        return F.transform(parts, lambda part: F.struct(
+            (outer["start"] + part["start"]).alias("start"), (outer["start"] + part["end"]).alias("end"), part["hit"].alias("hit")))
+
+    def judged(piece: Column) -> Column:
+        runs = inside(piece, located(piece["hit"], F.regexp_extract_all(piece["hit"], F.lit(RUN), F.lit(0)), RUN))
+        return F.when(looks_random(piece["hit"]), F.array(piece)).otherwise(F.filter(runs, lambda run: looks_random(run["hit"])))
+
+    return F.flatten(F.transform(inside(candidate, left_over(candidate["hit"], CUTS)), judged))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans_to: str = "secret_spans") -> DataFrame:
@@ -105,9 +159,12 @@ def find_secrets(docs: DataFrame, text: str = "text", spans_to: str = "secret_sp
     def spans(rank: int, kind: str) -> Column:
         all_hits = F.col(hits[kind])
         value = lambda hit: F.regexp_extract(hit, KNOWN_FORMS["assign"][0], 2) if kind == "assign" else hit
-        keep = {"entropy": lambda span: looks_random(span["hit"])}.get(
-            kind, lambda span: F.length(value(span["hit"])) >= KNOWN_FORMS.get(kind, ("", 0, 0))[2])
-        made = F.transform(F.filter(located(body, all_hits, patterns[kind]), keep), lambda span: F.struct(
+        places = located(body, all_hits, patterns[kind])
+        if kind == "entropy":
+            kept = F.flatten(F.transform(places, random_spans))
+        else:
+            kept = F.filter(places, lambda span: F.length(value(span["hit"])) >= KNOWN_FORMS[kind][2])
+        made = F.transform(kept, lambda span: F.struct(
             span["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), span["end"].alias("end"),
             (span["end"] - F.length(value(span["hit"]))).alias("value_start")))
         none = F.expr("CAST(array() AS array<struct<start:int,rank:int,kind:string,end:int,value_start:int>>)")
