@@ -1,7 +1,7 @@
 """Scan of texts for license notices by an exact set-similarity join with notice templates.
 
-A block of a text (a line, by default) matches a template if it holds at least a given share of the template's
-distinct words. Words are ordered by how rare they are in the whole corpus. A block that reaches the threshold must
+A block of a text (a line and the two after it, by default, as notices are often wrapped) matches a template if it holds
+at least a given share of the template's distinct words. Words are ordered by how rare they are in the whole corpus. A block that reaches the threshold must
 hold one of the template's few rarest words (prefix filter), as many template words as needed at all (length filter),
 and enough words after the first one they share (positional filter); just the blocks that pass are compared in full.
 """
@@ -105,14 +105,14 @@ def matching_templates(block: Column, templates: list[list[int]], least_shared:
 
 
 def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                  phrases: tuple[tuple[str, str], ...] = PHRASES, blocks: str = "\n", key: str = "doc_id", text: str = "text") -> DataFrame:
+                  phrases: tuple[tuple[str, str], ...] = PHRASES, blocks: str = "\n", joined: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """License notices of every text: ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word``
     and ``last_word`` (their first and last start, NULL without any), ``base_labels`` (of the phrases), ``labels`` (of
     phrases and templates; both sorted, joined by commas) and ``score`` (the largest share of a template's words that a
     block holds, 0 where none reaches ``threshold``).
 
     Two scans: one counts the template words over the whole corpus, the other finds the notices inside each row.
-    No text is shuffled. ``blocks`` is the pattern between blocks; use a pattern for blank lines if notices are wrapped.
+    No text is shuffled. ``blocks`` is the pattern between lines, of which ``joined`` in a row are compared together.
     Templates are few and fixed, so they travel in the plan. Empty and NULL texts give zeros and empty labels."""
     docs = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     word_sets = [sorted(set(words_of(notice))) for _, notice in templates]
@@ -124,9 +124,10 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tupl
     rare = sorted({order[i] for words, n in zip(numbered, least, strict=True) for i in words[: len(words) - n + 1]})
 
     spaced = docs.select("doc_id", F.transform(F.split("text", blocks), spaced_words).alias("blocks"))
-    rows = spaced.select("doc_id", "blocks", F.array_join("blocks", "").alias("spaced"))
     candidate = lambda block: F.arrays_overlap(F.split(block, " +"), F.lit(rare))
-    rows = rows.select("doc_id", "spaced", F.filter("blocks", candidate).alias("blocks"))
+    rows = spaced.select("doc_id", "blocks", F.array_join("blocks", "").alias("spaced"), F.transform("blocks", candidate).alias("candidates"))
+    starts = F.filter(F.sequence(F.lit(1), F.size("blocks")), lambda i: F.exists(F.slice("candidates", i, F.lit(joined)), lambda held: held))
+    rows = rows.select("doc_id", "spaced", F.transform(starts, lambda i: F.array_join(F.slice("blocks", i, F.lit(joined)), "")).alias("blocks"))
     rows = rows.select("doc_id", "spaced", F.flatten(F.transform("blocks", lambda block: matching_templates(
         block, numbered, least, ranks, F.lit(order)))).alias("found"))
 

@@ -1,4 +1,4 @@
-"""License notices against a comparison of every line with every template. The notices are made up or standard ones."""
+"""License notices against a comparison of every three lines in a row with every template. The notices are made up or standard ones."""
 
 import re
 
@@ -19,7 +19,7 @@ def expected(text, threshold=0.8):
     words = [word for line in lines for word in line]
     places = [(i, label) for label, phrase in licenses.PHRASES for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
     shares = [(len(set(licenses.words_of(notice)) & set(line)) / len(set(licenses.words_of(notice))), label)
-              for label, notice in licenses.TEMPLATES for line in lines]
+              for label, notice in licenses.TEMPLATES for line in (sum(lines[i:i + 3], []) for i in range(len(lines)))]
     matched = [pair for pair in shares if pair[0] >= threshold]
     return {"n_words": len(words), "n_base": len(places), "first_word": min((i for i, _ in places), default=None),
             "last_word": max((i for i, _ in places), default=None), "base_labels": ",".join(sorted({label for _, label in places})),
@@ -35,3 +35,18 @@ def test_notices_match_a_full_comparison(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert licenses.scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_notices_are_found_in_their_published_line_breaks(spark):
+    texts = {
+        """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""": "bsd",
+        """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""": "bsd",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""": "mit",
+    }
+    rows = collected(licenses.scan_licenses(documents(spark, ["Copyright\n\n" + text + "\n\nmore" for text in texts])))
+    assert [rows[i]["labels"] for i in range(len(texts))] == list(texts.values())
