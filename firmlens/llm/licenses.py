@@ -16,9 +16,18 @@ TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd", "Released under the BSD License"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
@@ -27,6 +36,24 @@ TEMPLATES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 )
 
+_CC, _NC, _SA, _ND = r"\b(cc by|attribution)", "(nc|non ?commercial)", "(sa|share ?alike)", "(nd|no ?deriv[a-z]*)"
+
+#: What tells a license from others with nearly the same notice, by label: a pattern of lower-case words with one space
+#: between them. A block without it does not match the label's templates, however many other words it shares with them.
+SIGNS = {
+    "apache": r"\b(apache|except in compliance with the license)\b",
+    "bsd": r"\b(bsd|redistribution and use)\b",
+    "cc-by": rf"{_CC}\b(?! ({_NC}|{_SA}|{_ND})\b)",
+    "cc-by-nc": rf"{_CC} {_NC}\b(?! ({_SA}|{_ND})\b)",
+    "cc-by-nc-nd": rf"{_CC} {_NC} {_ND}\b",
+    "cc-by-nc-sa": rf"{_CC} {_NC} {_SA}\b",
+    "cc-by-nd": rf"{_CC} {_ND}\b",
+    "cc-by-sa": rf"{_CC} {_SA}\b",
+    "gpl": r"\bgeneral public license\b",
+    "mit": r"\b((the|under) mit|mit licen[sc]e|associated documentation files)\b",
+    "mpl": r"\bmozilla public license\b",
+}
+
 #: Phrases that name a license wherever they stand.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
@@ -73,9 +100,10 @@ def word_order(docs: DataFrame, vocabulary: list[str], text: str = "text") -> li
     return sorted(vocabulary, key=lambda word: (number.get(word, 0), word))
 
 
-def matching_templates(block: Column, templates: list[list[int]], least_shared: list[int], ranks: Column, order: Column) -> Column:
-    """Shares of the templates that a block holds, for those that reach their threshold, as structs of template and
-    share. Words are numbers that grow with their frequency; ``templates`` are sorted lists of them."""
+def matching_templates(block: Column, templates: list[list[int]], least_shared: list[int], signs: list[str], ranks: Column,
+                       order: Column) -> Column:
+    """Shares of the templates that a block holds, for those that reach their threshold and whose sign (a pattern) stands in
+    the block, as structs of template and share. Words are numbers that grow with their frequency; ``templates`` are sorted lists of them."""
     prefix_of: dict[int, list[int]] = {}
     for number, (words, least) in enumerate(zip(templates, least_shared, strict=True)):
         for word in words[: len(words) - least + 1]:
@@ -97,7 +125,8 @@ def matching_templates(block: Column, templates: list[list[int]], least_shared:
         shared = lambda number: F.size(F.array_intersect(F.element_at(all_words, number + 1), held))
         full = F.transform(F.filter(entries, possible), lambda number: F.struct(
             number.alias("template"), shared(number).alias("shared")))
-        reached = F.filter(full, lambda pair: pair["shared"] >= F.element_at(all_least, pair["template"] + 1))
+        signed = lambda number: F.rlike(F.replace(block, F.lit("  "), F.lit(" ")), F.element_at(F.lit(signs), number + 1))
+        reached = F.filter(full, lambda pair: (pair["shared"] >= F.element_at(all_least, pair["template"] + 1)) & signed(pair["template"]))
         return F.transform(reached, lambda pair: F.struct(
             pair["template"].alias("template"), (pair["shared"] / F.size(F.element_at(all_words, pair["template"] + 1))).alias("share")))
 
@@ -120,16 +149,18 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tupl
     rank = {word: i for i, word in enumerate(order)}
     numbered = [sorted(rank[word] for word in words) for words in word_sets]
     least = [-int(-len(words) * threshold // 1) for words in word_sets]
+    signs = [SIGNS.get(label, "") for label, _ in templates]
     ranks = F.create_map(*[x for word, i in rank.items() for x in (F.lit(word), F.lit(i))])
     rare = sorted({order[i] for words, n in zip(numbered, least, strict=True) for i in words[: len(words) - n + 1]})
 
     spaced = docs.select("doc_id", F.transform(F.split("text", blocks), spaced_words).alias("blocks"))
     candidate = lambda block: F.arrays_overlap(F.split(block, " +"), F.lit(rare))
-    rows = spaced.select("doc_id", "blocks", F.array_join("blocks", "").alias("spaced"), F.transform("blocks", candidate).alias("candidates"))
-    starts = F.filter(F.sequence(F.lit(1), F.size("blocks")), lambda i: F.exists(F.slice("candidates", i, F.lit(joined)), lambda held: held))
+    rows = spaced.select("doc_id", "blocks", F.array_join("blocks", "").alias("spaced"),
+                         F.array_compact(F.transform("blocks", lambda block, i: F.when(candidate(block), i + 1))).alias("candidates"))
+    starts = F.array_distinct(F.flatten(F.transform("candidates", lambda i: F.sequence(F.greatest(i - joined + 1, F.lit(1)), i))))
     rows = rows.select("doc_id", "spaced", F.transform(starts, lambda i: F.array_join(F.slice("blocks", i, F.lit(joined)), "")).alias("blocks"))
     rows = rows.select("doc_id", "spaced", F.flatten(F.transform("blocks", lambda block: matching_templates(
-        block, numbered, least, ranks, F.lit(order)))).alias("found"))
+        block, numbered, least, signs, ranks, F.lit(order)))).alias("found"))
 
     places = {label: phrase_places(F.col("spaced"), phrase) for label, phrase in phrases}
     count = sum((n for n, _, _ in places.values()), F.lit(0).cast("long"))

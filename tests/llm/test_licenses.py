@@ -19,7 +19,8 @@ def expected(text, threshold=0.8):
     words = [word for line in lines for word in line]
     places = [(i, label) for label, phrase in licenses.PHRASES for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
     shares = [(len(set(licenses.words_of(notice)) & set(line)) / len(set(licenses.words_of(notice))), label)
-              for label, notice in licenses.TEMPLATES for line in (sum(lines[i:i + 3], []) for i in range(len(lines)))]
+              for label, notice in licenses.TEMPLATES for line in (sum(lines[i:i + 3], []) for i in range(len(lines)))
+              if re.search(licenses.SIGNS[label], " ".join(line))]
     matched = [pair for pair in shares if pair[0] >= threshold]
     return {"n_words": len(words), "n_base": len(places), "first_word": min((i for i, _ in places), default=None),
             "last_word": max((i for i, _ in places), default=None), "base_labels": ",".join(sorted({label for _, label in places})),
@@ -50,3 +51,18 @@ in the Software without restriction""": "mit",
     }
     rows = collected(licenses.scan_licenses(documents(spark, ["Copyright\n\n" + text + "\n\nmore" for text in texts])))
     assert [rows[i]["labels"] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licenses_with_nearly_the_same_notice_are_told_apart(spark):
+    long = "This work is licensed under a Creative Commons {} 4.0 International License."
+    labels = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-ND 4.0": "cc-by-nd", "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        long.format("Attribution"): "cc-by", long.format("Attribution-ShareAlike"): "cc-by-sa", long.format("Attribution-NonCommercial"): "cc-by-nc",
+        long.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa", "Released under the BSD License": "bsd",
+        "Released under the MIT License": "mit", "Released under the Apache License": "apache", "Released under the license of the work": "",
+        "Wir kommen mit.\nLicensed under the Apache License, Version 2.0.\nMit": "apache",
+        "Licensed under CC BY 4.0\nLicensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+    }
+    rows = collected(licenses.scan_licenses(documents(spark, list(labels))))
+    assert {text: rows[i]["labels"] for i, text in enumerate(labels)} == labels
