@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import byte_bpe, decontaminate, licenses, quality, repeats, secrets, sharding, simhash, token_files, top_k
+from firmlens.llm import (byte_bpe, decontaminate, infill, lexical, licenses, quality, repeats, secrets, sharding, simhash, token_files,
+                          top_k, toxicity)
 from firmlens.session import checkpoint_dir
 
 
@@ -98,3 +99,24 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
     return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their middle moved to the end: form, sizes, and digests of the output and of the text rebuilt from it."""
+    moved = infill.rearrange(table(spark, tables_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by the words they share."""
+    return lexical.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document with the nearest labelled ones, learned from the labels outside the held-out quarter."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    examples = toxicity.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.score(F.col("text"), examples).alias("judged"))
+    return scored.select("doc_id", "held_out", "judged.score", (F.col("judged.score") >= toxicity.CUT).cast("int").alias("predicted"), "judged.evidence")
