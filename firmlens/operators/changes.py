@@ -99,9 +99,12 @@ def stamped(startups: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFra
 def upsert_snapshots(state: DataFrame, incoming: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFrame:
     """Keyed upsert: unseen firms are inserted, and a stored value is only replaced by a non-NULL value of a
     later snapshot. The result does not depend on arrival order, and re-applying a snapshot changes nothing."""
-    both = state.unionByName(stamped(incoming, columns))
-    return both.groupBy("record_id").agg(F.max("last_snapshot_date").alias("last_snapshot_date"),
-                                         *[F.max(c).alias(c) for c in columns])
+    return merge_stamped(state.unionByName(stamped(incoming, columns)), columns)
+
+
+def merge_stamped(rows: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFrame:
+    """One row per firm from rows of upsert state: of each column the value seen last."""
+    return rows.groupBy("record_id").agg(F.max("last_snapshot_date").alias("last_snapshot_date"), *[F.max(c).alias(c) for c in columns])
 
 
 def merge_snapshots(startups: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFrame:

@@ -55,6 +55,11 @@ def profile_key(url: Column, profile_host: str = PROFILE_HOST) -> Column:
     return F.regexp_extract(url, _profile_pattern(profile_host), 1)
 
 
+def canonical_profile_url(url: Column, profile_host: str = PROFILE_HOST) -> Column:
+    """``https://www.<host>/company/<slug>`` for any written form of a company profile URL; NULL for other text."""
+    return F.when(profile_key(url, profile_host) != "", F.concat(F.lit(f"https://www.{profile_host}/company/"), profile_key(url, profile_host)))
+
+
 def derive_profile_keys(firms: DataFrame, url_col: str = "startup_linkedin_url",
                         profile_host: str = PROFILE_HOST) -> DataFrame:
     """Canonical company profile URL and its slug. Scheme and subdomain may be missing; anything after the slug is dropped."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from firmlens.functions import text as tx
 from firmlens.functions.joins import left_lookup
+from firmlens.operators.changes import patch_records
+from firmlens.operators.cleaning import canonical_profile_url
 from firmlens.sources.views import latest_by_time
 
 FACT_LABELS = {
@@ -156,6 +158,17 @@ def format_company_export(verified_firms: DataFrame, pages: DataFrame, tag: str
                     F.array_append(ds, F.lit(tag)).alias("data_source"))
 
 
+EXPORT_COLUMNS = ["founding_year_linkedin", "employee_list_linkedin", "data_source"]
+
+
+def patch_from_export(firms: DataFrame, export: DataFrame) -> DataFrame:
+    """The firm table with the columns of an export written into the rows it names; other firms stay as they are. Columns that
+    the firm table lacks are added. Patching again changes nothing."""
+    types = dict(export.dtypes)
+    table = firms.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in EXPORT_COLUMNS if c not in firms.columns])
+    return patch_records(table, export, EXPORT_COLUMNS)
+
+
 # Tokens dropped from firm names before a profile search (case-sensitive).
 SEARCH_DROP_TOKENS = ["GmbH", "UG", "(haftungsbeschränkt)", "Gbr"]
 
@@ -166,37 +179,24 @@ def search_name(name: Column) -> Column:
     return F.when(name.isNotNull(), F.array_join(words, " "))
 
 
-def staff_upper_bound(size: Column) -> Column:
-    """Largest headcount of a size band such as ``51-200 employees`` or ``10,001+ employees``."""
-    numbers = F.regexp_extract_all(F.regexp_replace(size, ",", ""), F.lit(r"([0-9]+)"), 1)
-    top = F.get(numbers, F.size(numbers) - 1).try_cast("long")
-    return F.when(size.contains("+"), F.lit(None).cast("long")).otherwise(top)
-
-
-def search_hits(pages: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
-    """Searchable company profiles: the lower-cased search text of the profile name, within the country
-    (by headquarters) and the staff limit, ranked by followers and then URL. One row per search text."""
-    facts = company_facts(pages).select("url", "headquarters", "company_size")
-    p = pages.select("url", "name", follower_count(F.col("summary_items")).alias("followers")).join(facts, "url")
-    in_scope = (F.coalesce(F.col("headquarters").endswith(", " + country) | (F.col("headquarters") == country),
-                           F.lit(False))
-                & F.coalesce(staff_upper_bound(F.col("company_size")) <= max_staff, F.lit(False)))
-    keyed = p.where(in_scope).select(F.lower(search_name(F.col("name"))).alias("search_key"), "url", "followers")
-    rank = F.struct(F.coalesce(-F.col("followers"), F.lit(0.0)).alias("f"), F.col("url"))
-    return (keyed.where(F.col("search_key").isNotNull() & (F.col("search_key") != ""))
-            .groupBy("search_key").agg(F.min_by("url", rank).alias("found_url")))
-
-
-def fill_company_url(firms: DataFrame, pages: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
-    """For firms without a profile URL, the first hit of a profile search for the cleaned firm name.
-
-    Hits are reduced to one per search text before the join, so a name shared by many firms (or many
-    profiles) never multiplies rows."""
-    url = F.col("startup_linkedin_url")
-    missing = firms.where(url.isNull() | (tx.strip_ws(url) == ""))
-    q = missing.select("record_id", search_name(F.col("startup_name")).alias("search_name"))
-    q = q.withColumn("search_key", F.lower("search_name"))
-    hits = search_hits(pages, country, max_staff)
-    hits = hits.withColumnRenamed("search_key", "_hit_key")
-    return left_lookup(q, hits, "search_key", "_hit_key", skip_blank=True).select(
-        "record_id", "search_name", F.col("found_url").alias("startup_linkedin_url"))
+def first_hits(replies: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
+    """Per search text, the first hit of its newest stored search that has its headquarters in ``country`` and at most
+    ``max_staff`` staff: ``search_name``, ``found_url`` and ``found_name``. Hits without country or size are passed over;
+    ``found_url`` is NULL if none is left, whatever older searches found."""
+    fits = (F.col("country") == country) & (F.col("staff_max") <= max_staff)
+    hit = F.struct("url", "title")
+    searches = replies.where("service = 'search'").groupBy("query", "replied_at").agg(
+        F.min_by(hit, F.when(fits & F.col("url").isNotNull(), F.struct("rank", "url"))).alias("hit"))
+    newest = searches.groupBy("query").agg(F.max_by(F.struct("hit"), "replied_at").alias("newest"))
+    return newest.select(F.col("query").alias("search_name"), F.col("newest.hit.url").alias("found_url"), F.col("newest.hit.title").alias("found_name"))
+
+
+def fill_company_url(firms: DataFrame, replies: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
+    """For firms without a profile URL, the first hit of the stored search for their name, as a canonical profile URL.
+
+    Searches are reduced to one hit per text before the join, so a name shared by many firms never multiplies rows."""
+    missing = firms.where(F.coalesce(tx.strip_ws(F.col("startup_linkedin_url")), F.lit("")) == "")
+    searched = missing.select("record_id", search_name(F.col("startup_name")).alias("search_name"))
+    hits = first_hits(replies, country, max_staff).withColumnRenamed("search_name", "_query")
+    return left_lookup(searched, hits, "search_name", "_query", skip_blank=True).select(
+        "record_id", "search_name", canonical_profile_url(F.col("found_url")).alias("startup_linkedin_url"), "found_name")

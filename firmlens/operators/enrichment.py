@@ -205,7 +205,8 @@ def unescape_html(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _html.unescape(v))
 
 
-META_TAG = r"(?is)<meta\b[^>]*>"
+# A tag ends at the first ">" outside quotes; a quote only counts after "=".
+META_TAG = r"""(?is)<meta\b(?:[^>"'=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|["'=])*+>"""
 NAME_IS_DESCRIPTION = r"(?is)(?<![\w-])name\s*=\s*(?:\"description\"|'description')"
 CONTENT_DQ = r"(?is)(?<![\w-])content\s*=\s*\"([^\"]*)\""
 CONTENT_SQ = r"(?is)(?<![\w-])content\s*=\s*'([^']*)'"

@@ -178,17 +178,21 @@ def verify_founder(alias_hits: DataFrame, title_hits: DataFrame, jobs: DataFrame
     return j.select("record_id", check.alias("p_founder_at_startup_check"))
 
 
-def worked_abroad(jobs: DataFrame, geocodes: DataFrame, home_marker: str = "Deutschland") -> DataFrame:
-    """``has_worked_abroad`` if any job location geocodes to an address outside the home country."""
+def with_abroad(jobs: DataFrame, geocodes: DataFrame, home_marker: str = "Deutschland") -> DataFrame:
+    """``jobs`` with ``abroad``: whether the location geocodes to an address outside the home country. Remote and hybrid jobs
+    have no place that counts."""
     loc = F.col("location")
     countable = loc.isNotNull() & ~F.lower(loc).contains("remote") & ~F.lower(loc).contains("hybrid")
-    places = jobs.select("record_id", F.when(countable, loc).alias("_loc"))
-    geo = latest_geocodes(geocodes).select(F.col("query").alias("_geo_query"), "address")
-    j = left_lookup(places, geo, "_loc", "_geo_query")
-    abroad = F.coalesce(F.col("address").isNotNull() & ~F.col("address").contains(home_marker), F.lit(False))
-    return j.groupBy("record_id").agg(
-        F.when(F.bool_or(abroad), F.lit("has_worked_abroad")).otherwise(F.lit("has_not_worked_abroad"))
-        .alias("p_worked_abroad"))
+    geo = latest_geocodes(geocodes).select(F.col("query").alias("_geo_query"), F.col("address").alias("_place"))
+    j = left_lookup(jobs.withColumn("_loc", F.when(countable, loc)), geo, "_loc", "_geo_query")
+    abroad = F.coalesce(~F.col("_place").contains(home_marker), F.lit(False))
+    return j.select(*jobs.columns, abroad.alias("abroad"))
+
+
+def worked_abroad(jobs: DataFrame, geocodes: DataFrame, home_marker: str = "Deutschland") -> DataFrame:
+    """``has_worked_abroad`` if any job location geocodes to an address outside the home country."""
+    return with_abroad(jobs.select("record_id", "location"), geocodes, home_marker).groupBy("record_id").agg(
+        F.when(F.bool_or("abroad"), F.lit("has_worked_abroad")).otherwise(F.lit("has_not_worked_abroad")).alias("p_worked_abroad"))
 
 
 def clean_person_names(founders: DataFrame, degrees: list[str]) -> DataFrame:

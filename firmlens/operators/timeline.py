@@ -77,36 +77,27 @@ def total_study_time(educations: DataFrame, as_of: str = AS_OF, key: str = "reco
     return total_time(educations, "total_study_time", as_of, key)
 
 
-def _side(text: Column, as_of: str) -> tuple[Column, Column]:
-    """Month index (bare years as June) and margin of one side of a timeline text."""
-    idx = month_index(text, as_of, bare_year_month=6)
-    margin = F.when(is_bare_year(text), F.lit(0.5)).otherwise(F.lit(0.0))
-    return idx, margin
-
-
 def timeline_columns(timeline: Column, as_of: str = AS_OF) -> dict[str, Column]:
-    """Start and end text, inclusive month count, years and margin of a ``'start - end'`` timeline text."""
-    parts = F.split(timeline, " - ")
-    has_end = F.size(parts) > 1
-    start_text = F.get(parts, 0)
-    end_text = F.when(has_end, F.get(parts, 1)).otherwise(start_text)
-    s_idx, s_margin = _side(start_text, as_of)
-    e_idx, e_margin = _side(end_text, as_of)
-    ok = s_idx.isNotNull() & e_idx.isNotNull()
-    s_year = F.floor((s_idx - 1) / 12)
-    e_year = F.floor((e_idx - 1) / 12)
-    as_of_idx = as_of_month(as_of)
-    as_of_year, as_of_mon = (as_of_idx - 1) // 12, (as_of_idx - 1) % 12 + 1
-    bare_either = is_bare_year(start_text) | is_bare_year(end_text)
-    same_year_months = F.when(s_year == F.lit(as_of_year), F.lit(as_of_mon)).otherwise(F.lit(6))
-    months = F.when((s_year == e_year) & bare_either, same_year_months).otherwise(F.abs(e_idx - s_idx) + 1)
-    margin = F.when(has_end, s_margin + e_margin).otherwise(s_margin)
+    """Start and end text, inclusive month count, years and margin of a ``'start - end'`` timeline text.
+
+    Without an end, the end is the start. Bare years count as June, with half a year of margin each. Inside one year a bare
+    side tells little: such a timeline has six months (in the ``as_of`` year those up to its end) and one half-year of margin."""
+    start_text = F.substring_index(timeline, " - ", 1)
+    rest = F.regexp_extract(timeline, "(?s)^.*? - (.*)$", 1)
+    end_text = F.when(rest != "", rest).otherwise(start_text)
+    start, end = (month_index(text, as_of, bare_year_month=6) for text in (start_text, end_text))
+    year, month = (lambda index: F.floor((index - 1) / 12)), lambda index: (index - 1) % 12 + 1
+    bare = is_bare_year(start_text).cast("int") + is_bare_year(end_text).cast("int")
+    vague = (year(start) == year(end)) & (bare > 0)
+    this_year = year(end) == (as_of_month(as_of) - 1) // 12
+    months = F.when(vague & this_year, month(end)).when(vague, F.lit(6)).otherwise(F.abs(end - start) + 1)
+    known = start.isNotNull() & end.isNotNull()
     return {
-        "start_text": F.when(ok, start_text),
-        "end_text": F.when(ok, end_text),
-        "months": F.when(ok, months).cast("int"),
-        "duration_years": F.when(ok, months / F.lit(12.0)),
-        "duration_margin": F.when(ok, margin),
+        "start_text": F.when(known, start_text),
+        "end_text": F.when(known, end_text),
+        "months": F.when(known, months).cast("int"),
+        "duration_years": F.when(known, months / F.lit(12.0)),
+        "duration_margin": F.when(known, F.when(vague, F.lit(0.5)).otherwise(bare * 0.5)).cast("double"),
     }
 
 

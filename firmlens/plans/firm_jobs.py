@@ -111,6 +111,13 @@ def validate_startups(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The issue log of the validation pass: one row per firm and failed rule, with the corrected firm name."""
+    i = Inputs(spark, base_dir)
+    _table, issues = validation.validate_startups(i.firms(), i.table("probes"))
+    return issues
+
+
 def region_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postal code to NUTS3 lookup: quotes stripped, the first listed region per code."""
     return enrichment.region_code_table(Inputs(spark, base_dir).table("region_codes"))
@@ -206,6 +213,11 @@ def format_company_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return companies.format_company_export(verified, companies.latest_pages(i.table("company_pages")))
 
 
+def patch_company_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current firm table with founding year, staff list and source tag of confirmed company profiles written in."""
+    return companies.patch_from_export(Inputs(spark, base_dir).firms(), format_company_export(spark, base_dir))
+
+
 def apply_record_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current firm table after all stored change and create requests, with the number of requests per firm."""
     i = Inputs(spark, base_dir)

@@ -3,7 +3,7 @@ tables, and returns the result DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.operators import education as ed
@@ -17,9 +17,7 @@ from firmlens.sources import views
 
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each founder's latest successful profile capture."""
-    cols = ["record_id", "scraped_founder_linkedin_url", "scraped_experience", "scraped_education", "scraped_about",
-            "scraped_location", "scraped_skills", "scraped_date_last_scraped_linkedin"]
-    return Inputs(spark, base_dir).latest_profiles().select(*cols)
+    return Inputs(spark, base_dir).latest_profiles().select(*views.PROFILE_COLUMNS)
 
 
 def quarantine_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,30 +168,43 @@ def career_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def career_features_of(founders: DataFrame, latest: DataFrame, geocodes: DataFrame, titles: list[str]) -> DataFrame:
-    """The twelve work features from founders, their latest profiles and stored geocodes. The decoded work
-    history feeds a dozen branches, so it is computed once and materialised."""
+    """The twelve work features from founders, their latest profiles and stored geocodes.
+
+    Every job is marked with what matters about it (at the own startup, a founder role and its company, abroad, the job listed
+    next), and one grouping per founder reads the features off the marks. Founders whose startup has no known name only get
+    the one about work abroad."""
     jobs = materialize(views.decode_experiences(latest))
     aliases = fo.build_aliases(founders)
-    with_alias = aliases.where(F.size("aliases") > 0).select(F.col("founder_record_id").alias("record_id"))
-    # Fuzzy matches are scored once and shared by the branches below.
-    hits = materialize(fo.match_company_alias(jobs, aliases))
-    roles = materialize(fo.founder_roles(jobs, titles))
-    grouped = materialize(fo.cluster_company_names(roles))
-    people = jobs.select("record_id").distinct()
-    alias_people = people.join(with_alias, "record_id")
-    gated = [fo.verify_founder(hits, roles, jobs), fo.serial_founder(grouped), fo.founding_dates(grouped, jobs),
-             fo.last_role_at_startup(jobs, hits), tl.current_position(jobs), tl.total_work_time(jobs),
-             fo.job_before_founding(roles, jobs)]
-    out = alias_people
-    for g in gated:
-        out = out.join(g, "record_id", "left")
-    everyone = founders.select(F.col("founder_record_id").alias("record_id"))
-    out = everyone.join(out, "record_id", "left").join(fo.worked_abroad(jobs, geocodes), "record_id", "left")
+    at_startup = fo.match_company_alias(jobs, aliases).select("record_id", "pos", F.lit(True).alias("own"))
+    companies = fo.cluster_company_names(fo.founder_roles(jobs, titles)).select("record_id", "pos", F.struct("company_group").alias("role"))
+    following = F.lead(F.struct("institution_name", "institution_linkedin_url", "position_title")).over(Window.partitionBy("record_id").orderBy("pos"))
+    marked = (fo.with_abroad(tl.order_career(jobs), geocodes).withColumn("next", following)
+              .join(at_startup, ["record_id", "pos"], "left").join(companies, ["record_id", "pos"], "left"))
+    is_role, own = F.col("role").isNotNull(), F.coalesce("own", F.lit(False))
+    role = F.struct((-F.col("seq")).alias("age"), F.col("role.company_group").alias("company"), "from_date", "next")
+    people = marked.groupBy("record_id").agg(
+        F.when(F.bool_or(own & is_role), "founder_at_startup").when(F.bool_or(own), "not_founder_at_startup")
+        .otherwise("startup_missing_in_experience").alias("p_founder_at_startup_check"),
+        F.when(F.bool_or("abroad"), "has_worked_abroad").otherwise("has_not_worked_abroad").alias("p_worked_abroad"),
+        F.array_sort(F.collect_list(F.when(is_role, role))).alias("roles"),  # oldest first; a profile lists few
+        F.min_by(F.struct("to_date"), F.when(own, F.col("seq"))).alias("left"),
+        F.min_by(F.struct("institution_name", "position_title"), "seq").alias("current"))
+    oldest = F.get("roles", 0)
+    later = F.filter("roles", lambda r: ~r["company"].eqNullSafe(oldest["company"]))
+    n_companies = F.size(F.array_distinct(F.array_compact(F.col("roles.company"))))
+    named = aliases.where(F.size("aliases") > 0).select(F.col("founder_record_id").alias("record_id"), F.lit(True).alias("named"))
+    out = (founders.select(F.col("founder_record_id").alias("record_id")).join(people, "record_id", "left")
+           .join(tl.total_work_time(jobs), "record_id", "left").join(named, "record_id", "left"))
+    known = lambda c, name: F.when(F.col("named"), c).alias(name)
     return out.select(
-        "record_id", "p_founder_at_startup_check", "p_worked_abroad", "p_serial_founder", "p_date_became_a_founder",
-        "p_date_became_a_serial_founder", "p_founder_end_date", "current_company", "current_position",
-        "total_work_time", "p_company_before_founding", "p_company_before_founding_linkedin_url",
-        "p_position_before_founding")
+        "record_id", known(F.col("p_founder_at_startup_check"), "p_founder_at_startup_check"), "p_worked_abroad",
+        known(F.when(n_companies > 1, "serial").when(F.size("roles") > 0, "first-time"), "p_serial_founder"),
+        known(oldest["from_date"], "p_date_became_a_founder"), known(F.get(later, 0)["from_date"], "p_date_became_a_serial_founder"),
+        known(F.col("left.to_date"), "p_founder_end_date"), known(F.col("current.institution_name"), "current_company"),
+        known(F.col("current.position_title"), "current_position"), known(F.col("total_work_time"), "total_work_time"),
+        known(oldest["next"]["institution_name"], "p_company_before_founding"),
+        known(oldest["next"]["institution_linkedin_url"], "p_company_before_founding_linkedin_url"),
+        known(oldest["next"]["position_title"], "p_position_before_founding"))
 
 
 def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from firmlens.operators import changes, cleaning, companies, enrichment, founder
 from firmlens.operators.timeline import AS_OF
 from firmlens.plans.common import Inputs
 from firmlens.sources import views
-from firmlens.streaming.upserts import VersionedTable
 
 PROFILE_HOST = "proflink.example"
 
@@ -60,10 +59,10 @@ def untranslated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_company_url(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For firms without a profile URL, the first profile whose name matches the cleaned firm name,
-    within the home country and at most 200 staff."""
+    """For firms without a profile URL, the first hit of the newest stored search for the firm name, within the home country
+    and at most 200 staff."""
     i = Inputs(spark, base_dir)
-    return companies.fill_company_url(i.firms(), companies.latest_pages(i.table("company_pages")))
+    return companies.fill_company_url(i.firms(), i.table("service_replies"))
 
 
 # ---------------------------------------------------------------- firm enrichment
@@ -157,14 +156,14 @@ def pages_by_slug(pages: DataFrame) -> DataFrame:
     return views.latest_by_time(keyed, "slug", "fetched_at", F.col("url").asc())
 
 
-def find_profiles(firms: DataFrame, pages: DataFrame) -> DataFrame:
-    """Profile URL per firm (the stored one, else the first search hit) and the check of the profile's
-    website against the firm's own website."""
+def find_profiles(firms: DataFrame, pages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Profile URL per firm (the stored one, else the first hit of a stored search for its name) and the check of the
+    profile's website against the firm's own website."""
     stored = F.when(tx.strip_ws(F.col("startup_linkedin_url")) != "", F.col("startup_linkedin_url"))
-    # Firms without a stored profile look their cleaned name up in the search hits (one row per name).
-    hits = companies.search_hits(companies.latest_pages(pages)).select("search_key", F.col("found_url").alias("_found"))
-    keyed = firms.withColumn("_key", F.when(stored.isNull(), F.lower(companies.search_name(F.col("startup_name")))))
-    f = left_lookup(keyed, hits, "_key", "search_key", skip_blank=True)
+    # Firms without a stored profile look their cleaned name up in the searches (one row per search text).
+    hits = companies.first_hits(replies).select(F.col("search_name").alias("_query"), F.col("found_url").alias("_found"))
+    keyed = firms.withColumn("_key", F.when(stored.isNull(), companies.search_name(F.col("startup_name"))))
+    f = left_lookup(keyed, hits, "_key", "_query", skip_blank=True)
     f = f.select("record_id", "startup_website_merged", F.coalesce(stored, F.col("_found")).alias("profile_url"),
                  F.when(stored.isNotNull(), F.lit("stored")).when(F.col("_found").isNotNull(), F.lit("search"))
                  .alias("profile_source"))
@@ -183,7 +182,7 @@ def find_profiles(firms: DataFrame, pages: DataFrame) -> DataFrame:
 def find_company_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole profile search over the current firm table."""
     i = Inputs(spark, base_dir)
-    return find_profiles(i.firms(), i.table("company_pages"))
+    return find_profiles(i.firms(), i.table("company_pages"), i.table("service_replies"))
 
 
 def enrich_profiles(firms: DataFrame, pages: DataFrame, tag: str = "linkedin") -> tuple[DataFrame, DataFrame]:
@@ -322,25 +321,16 @@ def assemble_founder_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed firm table
 
-def firm_table_schema(columns: list[str] = changes.MERGED_COLUMNS) -> str:
-    cell = "struct<d: date, v: string>"
-    return "record_id string, last_snapshot_date date, " + ", ".join(f"{c} {cell}" for c in columns)
-
-
 def upsert_snapshot(spark: SparkSession, table_dir: str, snapshot_rows: DataFrame,
                     columns: list[str] = changes.MERGED_COLUMNS) -> DataFrame:
-    """Apply snapshot rows to the stored firm table under ``table_dir`` as a keyed upsert and return the
-    new current table (one row per firm, plain values).
+    """Apply snapshot rows to the stored firm table under ``table_dir`` and return the current table (one row per firm,
+    plain values).
 
-    Unseen firms are inserted; a stored value is replaced only by a non-NULL value of a later or equal
-    snapshot, so applying snapshots in any order, or the same snapshot again after a failed run, gives the
-    same table. Each call writes a new version folder; readers see the newest complete one."""
-    table = VersionedTable(spark, table_dir, firm_table_schema(columns))
-    state = table.current()
-    merged = changes.upsert_snapshots(state, snapshot_rows, columns)
-    version = table.next_version()
-    table.write(merged, version)
-    return plain_firm_table(table.current(), columns)
+    Each value is stored with the date it was seen, and readers take the newest of each, so a call only adds its own rows.
+    Applying snapshots in any order, or one again after a failed run, gives the same table."""
+    incoming = changes.stamped(snapshot_rows, columns)
+    incoming.write.mode("append").parquet(table_dir)
+    return plain_firm_table(changes.merge_stamped(spark.read.schema(incoming.schema).parquet(table_dir), columns), columns)
 
 
 def plain_firm_table(state: DataFrame, columns: list[str] = changes.MERGED_COLUMNS) -> DataFrame:
@@ -366,6 +356,7 @@ def write_lookup(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.coalesce(1).write.mode("overwrite").format(fmt).save(path)
 
 
-def append_by(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
-    """Append rows to a log partitioned by ``column`` (issue logs by rule, change logs by date)."""
-    df.write.mode("append").partitionBy(column).format(fmt).save(path)
+def write_log(df: DataFrame, path: str, column: str, run_date: str | _dt.date, fmt: str = "parquet") -> None:
+    """Write the rows of one run to a log partitioned by ``run_date`` and ``column`` (issue logs by rule). A run that is
+    repeated replaces its own rows, also where it now has fewer; other dates stay."""
+    df.write.mode("overwrite").partitionBy(column).format(fmt).save(f"{path.rstrip('/')}/run_date={run_date}")

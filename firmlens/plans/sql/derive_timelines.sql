@@ -20,12 +20,11 @@ WITH lp AS (
            TRY_CAST(json_extract_string(j, '$."duration_margin"."' || k || '"') AS DOUBLE) AS duration_margin, json_extract_string(j, '$."text_description"."' || k || '"') AS text_description
     FROM keyed
 ), p AS (
-    SELECT record_id, pos, string_split(timeline_text, ' - ') AS parts
+    SELECT record_id, pos, split_part(timeline_text, ' - ', 1) AS st,
+           CASE WHEN contains(timeline_text, ' - ') THEN substr(timeline_text, strpos(timeline_text, ' - ') + 3) ELSE '' END AS rest
     FROM jobs WHERE NOT coalesce(contains(institution_name, 'Career Break'), false)
 ), s AS (
-    SELECT record_id, pos, parts[1] AS st, CASE WHEN len(parts) > 1 THEN parts[2] ELSE parts[1] END AS et,
-           coalesce(len(parts) > 1, false) AS has_end
-    FROM p
+    SELECT record_id, pos, st, CASE WHEN rest = '' THEN st ELSE rest END AS et FROM p
 ), i AS (
     SELECT *, CASE WHEN st = 'Present' THEN 2024 * 12 + 6
          WHEN regexp_full_match(st, '[0-9]{4}') THEN CAST(st AS INTEGER) * 12 + 6
@@ -39,14 +38,13 @@ WITH lp AS (
            regexp_full_match(st, '[0-9]{4}') OR regexp_full_match(et, '[0-9]{4}') AS bare
     FROM s
 ), r AS (
-    SELECT *, si IS NOT NULL AND ei IS NOT NULL AS ok,
-           -- a bare year in the same year spans six months; in the as_of year (2024) January to June, also six
-           CASE WHEN (si - 1) // 12 = (ei - 1) // 12 AND bare THEN CASE WHEN (si - 1) // 12 = 2024 THEN 6 - 1 + 1 ELSE 6 END
-                ELSE abs(ei - si) + 1 END AS months
-    FROM i
+    SELECT *, si IS NOT NULL AND ei IS NOT NULL AS ok, (si - 1) // 12 = (ei - 1) // 12 AND bare AS vague FROM i
+), m AS (
+    -- a bare year inside one year spans six months; in the as_of year (2024) the months up to its end
+    SELECT *, CASE WHEN vague AND (ei - 1) // 12 = 2024 THEN (ei - 1) % 12 + 1 WHEN vague THEN 6 ELSE abs(ei - si) + 1 END AS months FROM r
 )
 SELECT record_id, pos, CASE WHEN ok THEN st END AS start_text, CASE WHEN ok THEN et END AS end_text,
        CAST(CASE WHEN ok THEN months END AS INTEGER) AS months,
        CASE WHEN ok THEN months / 12.0 END AS duration_years,
-       CAST(CASE WHEN ok THEN CASE WHEN has_end THEN sm + em ELSE sm END END AS DOUBLE) AS duration_margin
-FROM r
+       CAST(CASE WHEN ok THEN CASE WHEN vague THEN 0.5 ELSE sm + em END END AS DOUBLE) AS duration_margin
+FROM m

@@ -20,6 +20,10 @@ EDUCATION_FIELDS = ["institution_name", "institution_linkedin_url", "from_date",
                     "timeline_text", "duration_years", "duration_margin", "text_description"]
 NUMERIC_FIELDS = ["duration_years", "duration_margin"]
 
+# Columns of a founder's latest profile.
+PROFILE_COLUMNS = ["record_id", "scraped_founder_linkedin_url", "scraped_experience", "scraped_education", "scraped_about",
+                   "scraped_location", "scraped_skills", "scraped_date_last_scraped_linkedin"]
+
 HISTORY_CELL = "map<string,map<string,string>>"
 
 

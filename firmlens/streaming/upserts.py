@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep keyed tables current as raw rows arrive.
 
-Each stream is a stateful aggregation keyed by the table key (``max_by`` over an ordering struct), so a late
-or repeated row can never replace a newer one, and the state lives in the checkpoint. Changed keys of every
-micro-batch (``update`` output mode) are merged into a versioned Parquet table in ``foreachBatch``: the
-merge writes ``v=<batch id>``, so replaying a batch after a restart rewrites the same version and the
-table ends up exactly as if every row had been seen once.
+Which row of a key is current depends only on the rows (newest capture, latest probe run), so the newest row of all rows is
+the newest of each batch's newest. Every micro-batch therefore writes one Parquet folder with its newest row per key, and
+readers take the newest of these. No batch reads or rewrites what is stored, late and repeated rows cannot replace newer
+ones, and a batch that is replayed after a restart writes the same folder again.
 """
 
 from __future__ import annotations
@@ -12,16 +11,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.operators import changes
-from firmlens.operators.enrichment import FAILED_TO_CONNECT, status_label
+from firmlens.operators.enrichment import latest_outcomes, site_status
 from firmlens.session import checkpoint_dir
 from firmlens.sources.tables import SCHEMAS, table_path
-from firmlens.sources.views import FAILED_CAPTURE
+from firmlens.sources.views import PROFILE_COLUMNS, latest_profiles
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,111 +46,44 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, f"{job}-{uuid.uuid4().hex}")
 
 
-class VersionedTable:
-    """A keyed table stored as one Parquet folder per version, with a commit log beside it.
+Newest = Callable[[DataFrame], DataFrame]
 
-    A version counts only once its data is written and its number is appended to the commit log, so a
-    half-written version (a failed run) is never read; rewriting a version after a restart is harmless.
-    The newest committed version is current."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+def keep_newest(spark: SparkSession, base_dir: str, name: str, newest: Newest, out: str) -> DataFrame:
+    """Take in the rows of a table that arrived since the last call, and return the current row of every key.
 
-    def _commits(self) -> str:
-        return os.path.join(self.path, "commits")
+    ``newest`` cuts rows to the current one per key; it is applied to each batch and again on reading. What was taken in is
+    noted in a checkpoint under ``out``, beside the stored batches."""
+    stored = os.path.join(out, "newest")
 
-    def _versions(self) -> list[int]:
-        try:
-            log = self.spark.read.schema("version long").json(self._commits())
-            return sorted({r[0] for r in log.select("version").distinct().collect()})
-        except AnalysisException:
-            return []
+    def write_batch(batch: DataFrame, number: int) -> None:
+        newest(batch).select(*batch.columns).write.mode("overwrite").parquet(os.path.join(stored, f"batch={number}"))
 
-    def current(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={versions[-1]}"))
-
-    def next_version(self) -> int:
-        versions = self._versions()
-        return versions[-1] + 1 if versions else 0
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as the given version, then record the version in the commit log."""
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        (self.spark.createDataFrame([(version,)], "version long").coalesce(1)
-         .write.mode("append").json(self._commits()))
-
-    def merge(self, changed: DataFrame, key: list[str], version: int) -> None:
-        """New version: stored rows whose key did not change, plus the changed rows."""
-        base = self.current(before=version)
-        kept = base.join(changed.select(*key), key, "left_anti")
-        self.write(kept.unionByName(changed.select(*base.columns)), version)
-
-
-def run_upsert_stream(state: DataFrame, key: list[str], table: VersionedTable, checkpoint: str) -> None:
-    """Run a keyed aggregation stream until the available input is consumed, merging changed keys."""
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, key, batch_id)
-
-    query = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(merge_batch).trigger(availableNow=True).start())
+    query = (stream_table(spark, base_dir, name).writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
+             .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
+    try:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(stored)
+    except AnalysisException:  # nothing has arrived yet
+        rows = spark.createDataFrame([], SCHEMAS[name])
+    return newest(rows.drop("batch"))
 
 
-# ---------------------------------------------------------------- latest profiles
-
-PROFILE_COLUMNS = ["scraped_date_last_scraped_linkedin", "scraped_experience", "scraped_education"]
-
-
-def latest_profile_state(profiles: DataFrame) -> DataFrame:
-    """Streaming aggregate: per founder the latest successful capture (scrape date, then ingestion)."""
-    ok = profiles.where(F.col("scraped_founder_linkedin_url") != F.lit(FAILED_CAPTURE))
-    order = F.struct("scraped_date_last_scraped_linkedin", "ingested_at", "scraped_experience", "scraped_education")
-    best = F.max_by(F.struct(*PROFILE_COLUMNS), order)
-    return ok.groupBy("record_id").agg(best.alias("b")).select("record_id", *[F.col(f"b.{c}").alias(c)
-                                                                            for c in PROFILE_COLUMNS])
+def latest_profile_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incremental: each founder's latest successful profile with all its columns, brought up to date with the capture rows
+    that arrived since the last run."""
+    return keep_newest(spark, base_dir, "profiles", latest_profiles, out_dir or work_dir(spark, "latest_profiles")).select(*PROFILE_COLUMNS)
 
 
 def stream_latest_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Streaming: each founder's latest successful profile, kept current as capture rows arrive."""
-    out = out_dir or work_dir(spark, "latest_profiles")
-    schema = "record_id string, " + ", ".join(f"{c} string" for c in PROFILE_COLUMNS)
-    table = VersionedTable(spark, os.path.join(out, "table"), schema)
-    run_upsert_stream(latest_profile_state(stream_table(spark, base_dir, "profiles")), ["record_id"], table,
-                      os.path.join(out, "checkpoint"))
-    return table.current()
-
-
-# ---------------------------------------------------------------- website status
-
-def site_status_state(probes: DataFrame) -> DataFrame:
-    """Streaming aggregate: per URL the winning attempt of its latest monthly run."""
-    runs = probes.withColumn("run_month", F.trunc(F.col("probed_at").cast("date"), "month"))
-    connected = ~F.coalesce(F.col("error_kind") == F.lit(FAILED_TO_CONNECT), F.lit(False))
-    order = F.struct(F.col("run_month"), connected.alias("ok"), (-F.col("attempt")).alias("a"),
-                     (-F.col("probe_id")).alias("p"))
-    cols = ["error_kind", "status_code", "reason", "first_hop_code", "first_hop_reason", "final_url", "run_month"]
-    best = F.max_by(F.struct(*cols), order)
-    w = runs.groupBy("url").agg(best.alias("w"))
-    label = status_label(F.col("w.error_kind"), F.col("w.status_code"), F.col("w.reason"), F.col("w.first_hop_code"),
-                         F.col("w.first_hop_reason"))
-    alternative = F.when(F.col("w.first_hop_code").isNotNull(), F.col("w.final_url")).otherwise(F.lit(""))
-    return w.select("url", label.alias("website_status"), alternative.alias("alternative_website"),
-                    F.col("w.run_month").alias("run_month"))
+    """Streaming: the histories in each founder's latest successful profile, kept current as capture rows arrive."""
+    return latest_profile_table(spark, base_dir, out_dir).select(
+        "record_id", "scraped_date_last_scraped_linkedin", "scraped_experience", "scraped_education")
 
 
 def stream_site_status(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming: the current website status per URL, kept current as probe rows arrive."""
-    out = out_dir or work_dir(spark, "site_status")
-    table = VersionedTable(spark, os.path.join(out, "table"),
-                           "url string, website_status string, alternative_website string, run_month date")
-    run_upsert_stream(site_status_state(stream_table(spark, base_dir, "probes")), ["url"], table,
-                      os.path.join(out, "checkpoint"))
-    return table.current()
+    return site_status(keep_newest(spark, base_dir, "probes", latest_outcomes, out_dir or work_dir(spark, "site_status")))
 
 
 # ---------------------------------------------------------------- snapshot changes
@@ -186,12 +119,12 @@ def stream_snapshot_changes(spark: SparkSession, base_dir: str, out_dir: str | N
             return
         # Rows of a batch that is replayed after a restart land twice; the store is de-duplicated on read.
         rows.write.mode("append").partitionBy("snapshot_date").parquet(store)
-        snaps = spark.read.schema(store_schema).parquet(store).dropDuplicates(["record_id", "snapshot_date"])
-        stored_dates = [r[0] for r in snaps.select("snapshot_date").distinct().collect()]
+        stored = spark.read.schema(store_schema).parquet(store)
+        stored_dates = [r[0] for r in stored.select("snapshot_date").distinct().collect()]  # names of folders, no rows
         refresh = _dates_to_refresh(stored_dates, batch_dates)
         ordered = sorted(set(stored_dates) | set(batch_dates))
         needed = set(refresh) | {ordered[ordered.index(d) - 1] for d in refresh if ordered.index(d) > 0}
-        subset = snaps.where(F.col("snapshot_date").isin(*sorted(needed)))
+        subset = stored.where(F.col("snapshot_date").isin(*sorted(needed))).dropDuplicates(["record_id", "snapshot_date"])
         events = changes.snapshot_changes(subset.select(*cols), tracked).where(F.col("new_date").isin(*refresh))
         # Every refreshed date gets one marker row (NULL column name), so that dynamic partition overwrite
         # replaces the date's partition even when it no longer has any event; readers skip the markers.

@@ -48,21 +48,18 @@ def test_gender_estimate_is_accurate_where_names_carry_gender(spark):
 
 def test_profile_search_matches_plain_python(spark, both_dir):
     i = Inputs(spark, both_dir)
-    pages = companies.latest_pages(i.table("company_pages"))
-    hits = {r["search_key"]: r["found_url"] for r in companies.search_hits(pages).collect()}
-    firms = i.firms().select("record_id", "startup_name", "startup_linkedin_url").collect()
-    drop = set(companies.SEARCH_DROP_TOKENS)
-    want = {}
-    for r in firms:
-        url = r["startup_linkedin_url"]
-        if url is not None and url.strip() != "":
-            continue
-        name = r["startup_name"]
-        key = None if name is None else " ".join([w for w in name.split() if w not in drop]).lower()
-        want[r["record_id"]] = hits.get(key)
-    got = {r["record_id"]: r["startup_linkedin_url"] for r in
-           companies.fill_company_url(i.firms(), pages).collect()}
-    assert got == want
+    searches = {}
+    for r in i.table("service_replies").where("service = 'search'").collect():
+        searches.setdefault(r["query"], []).append(r)
+    drop, want = set(companies.SEARCH_DROP_TOKENS), {}
+    for r in i.firms().where("coalesce(trim(startup_linkedin_url), '') = ''").collect():
+        found = searches.get(" ".join(w for w in (r["startup_name"] or "").split() if w not in drop), [])
+        newest = [h for h in found if h["replied_at"] == max(h["replied_at"] for h in found)]
+        fits = [h for h in newest if h["country"] == "Germany" and (h["staff_max"] or 10**6) <= 200 and h["url"]]
+        slug = min(fits, key=lambda h: (h["rank"], h["url"]))["url"].split("/company/")[1] if fits else None
+        want[r["record_id"]] = slug and "https://www.proflink.example/company/" + slug.split("/")[0].split("?")[0]
+    got = {r["record_id"]: r["startup_linkedin_url"] for r in companies.fill_company_url(i.firms(), i.table("service_replies")).collect()}
+    assert got == want and any(want.values())
 
 
 def test_enrichment_keeps_one_row_per_firm_and_agrees_with_its_stages(spark, sf_dir):
