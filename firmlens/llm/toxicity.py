@@ -8,10 +8,11 @@ still exact. The neighbours vote, nearer ones with more weight, and are returned
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,9 @@ SURE = 20.0
 #: Different labelled texts that vote.
 NEIGHBOURS = 25
 #: Labelled texts in a block of the index.
-BLOCK = 64
+BLOCK = 512
+#: Texts with few of the words are often alike; a worker remembers the judgement of so many.
+REMEMBERED = 50_000
 #: Votes that the share of toxic labels has from the start, so that few or distant neighbours decide little.
 PRIOR = 0.5
 #: From this score on, a text counts as toxic.
@@ -38,83 +41,85 @@ def word_counts(text: str | None) -> Counter[str]:
     return Counter(_WORDS.findall((text or "").lower()))
 
 
-@dataclass
 class Examples:
-    """Labelled texts, searched by the words they share with another text."""
-
-    idf: dict[str, float]
-    rate: float
-    keys: list = field(default_factory=list)
-    labelled: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    postings: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-    highest: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, idf: dict[str, float], rows: list[tuple[object, dict[str, int], int]]) -> Examples:
+    """Labelled texts in an inverted index over the words that count, searched by cosine."""
+
+    def __init__(self, idf: dict[str, float], rows: list[tuple[object, dict[str, int], int]], rate: float = 0.5):
         """``rows``: key, counts of the words in ``idf``, and label (1 toxic). Rows with equal counts become one example with
-        several votes, under their smallest key."""
+        several votes, under their smallest key. ``rate`` is the share of toxic labels without any rows."""
+        self.idf = idf
         alike: dict[tuple, list] = defaultdict(list)
         for key, counts, label in rows:
             alike[tuple(sorted(counts.items()))].append((key, label))
         bare = [label for _, label in alike.pop((), [])]
-        overall = (sum(label for *_, label in rows) + 1) / (len(rows) + 2)
-        made = cls(idf, (sum(bare) + overall) / (len(bare) + 1))
-        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
-        groups = sorted(alike.items(), key=lambda group: group[0])
-        for number, (counts, _) in enumerate(groups):
-            for word, weight in made.vector(dict(counts)).items():
-                postings[word].append((number, weight))
-        made.keys = [min(key for key, _ in members) for _, members in groups]
-        made.labelled = np.array([len(members) for _, members in groups], float)
-        made.toxic = np.array([sum(label for _, label in members) for _, members in groups], float)
-        for word, entries in postings.items():
-            numbers, weights = np.array([n for n, _ in entries]), np.array([w for _, w in entries])
-            blocks, starts = np.unique(numbers // BLOCK, return_index=True)
-            made.postings[word] = numbers, weights
-            made.highest[word] = blocks, np.append(starts, len(numbers)), np.maximum.reduceat(weights, starts)
-        return made
+        overall = sum(label for *_, label in rows) / len(rows) if rows else rate
+        self.rate = (sum(bare) + overall) / (len(bare) + 1)
+        groups = sorted(alike.items(), key=itemgetter(0))
+        self.keys = [min(key for key, _ in members) for _, members in groups]
+        self.labelled = np.array([len(members) for _, members in groups], float)
+        self.toxic = np.array([sum(label for _, label in members) for _, members in groups], float)
+        self.place = {word: i for i, word in enumerate(sorted(idf))}
+        entries = np.array([(self.place[word], number, weight) for number, (counts, _) in enumerate(groups)
+                            for word, weight in self.vector(dict(counts)).items()]).reshape(-1, 3)
+        entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))]
+        word, number = entries[:, 0].astype(int), entries[:, 1].astype(int)
+        blocks = len(groups) // BLOCK + 1
+        cell = word * blocks + number // BLOCK
+        self.inside, self.weight = number % BLOCK, entries[:, 2]
+        #: For each word, where its entries of each block start, and the highest weight it has in each.
+        self.starts = np.searchsorted(cell, np.arange(len(idf) * blocks + 1)).tolist()
+        self.highest = np.zeros(len(idf) * blocks)
+        np.maximum.at(self.highest, cell, self.weight)
+        self.highest = self.highest.reshape(len(idf), blocks)
+        self._judged: dict[tuple, tuple[float, list[dict]]] = {}
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
         """TF-IDF weights of length 1."""
-        weights = {word: (1 + np.log(n)) * self.idf[word] for word, n in counts.items()}
-        length = sum(w * w for w in weights.values()) ** 0.5
+        weights = {word: (1 + math.log(n)) * self.idf[word] for word, n in counts.items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
         return {word: w / length for word, w in weights.items()}
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine above 0, and these cosines; of equal ones the first in the index."""
-        query = [(word, w) for word, w in self.vector(counts).items() if word in self.postings]
-        bound = np.zeros(-(-len(self.keys) // BLOCK))
-        for word, w in query:
-            blocks, _, highest = self.highest[word]
-            bound[blocks] += w * highest
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        cosines, done, least, step = np.zeros(len(self.keys)), 0, 0.0, 2
-        while done < len(order) and bound[order[done]] >= least - 1e-9:
-            chosen = order[done:done + step]
-            for word, w in query:
-                blocks, starts, _ = self.highest[word]
-                numbers, weights = self.postings[word]
-                for at in np.flatnonzero(np.isin(blocks, chosen)):
-                    part = slice(starts[at], starts[at + 1])
-                    cosines[numbers[part]] += w * weights[part]
-            done, step = done + step, step * 2
-            if np.count_nonzero(cosines) >= k:
-                least = np.partition(cosines, -k)[-k]
-        found = np.flatnonzero(cosines)
-        found = found[np.lexsort((found, -cosines[found].round(9)))][:k]
-        return found, np.minimum(cosines[found], 1.0)
+        """The ``k`` examples with the highest cosine above 0, and these cosines; of equal ones the first in the index.
+
+        Blocks are read from the highest bound down, until no further one can reach the k-th cosine."""
+        query = self.vector(counts)
+        words = [self.place[word] for word in query]
+        weights = list(query.values())
+        bounds = np.array(weights) @ self.highest[words]
+        blocks = len(bounds)
+        found, cosines, least = np.zeros(0, int), np.zeros(0), 1e-12
+        for block in np.argsort(-bounds).tolist():
+            if bounds[block] < least:
+                break
+            sums = np.zeros(BLOCK)
+            for word, weight in zip(words, weights):
+                low, high = self.starts[word * blocks + block], self.starts[word * blocks + block + 1]
+                if low < high:
+                    sums[self.inside[low:high]] += weight * self.weight[low:high]
+            at = np.flatnonzero(sums >= least)
+            found, cosines = np.append(found, at + block * BLOCK), np.append(cosines, sums[at])
+            if len(found) > k:
+                least = np.partition(cosines, -k)[-k] - 1e-9  # sums of floats may differ in the last digits
+                kept = cosines >= least
+                found, cosines = found[kept], cosines[kept]
+        order = np.lexsort((found, -cosines.round(9)))[:k]
+        return found[order], np.minimum(cosines[order], 1.0)
 
     def judge(self, counts: dict[str, int]) -> tuple[float, list[dict]]:
         """Score from 0 to 1 and the neighbours behind it. A text without any of the words gets the share of toxic ones
         among labelled texts without them."""
         if not counts:
             return self.rate, []
-        found, cosines = self.nearest(counts)
-        votes = cosines ** 2
-        score = (votes @ self.toxic[found] + PRIOR * self.rate) / (votes @ self.labelled[found] + PRIOR)
-        return float(score), [{"doc_id": self.keys[n], "cosine": float(c)} for n, c in zip(found[:5], cosines)]
+        known = tuple(sorted(counts.items()))
+        if known not in self._judged:
+            if len(self._judged) >= REMEMBERED:
+                self._judged.clear()
+            found, cosines = self.nearest(counts)
+            votes = cosines ** 2
+            score = (votes @ self.toxic[found] + PRIOR * self.rate) / (votes @ self.labelled[found] + PRIOR)
+            self._judged[known] = float(score), [{"doc_id": self.keys[n], "cosine": float(c)} for n, c in zip(found[:5].tolist(), cosines)]
+        return self._judged[known]
 
 
 def _known_words(text: Column, words: frozenset[str] | None = None) -> Column:
@@ -143,12 +148,12 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, key: st
     ratio = 2 * (part(t, n * toxic / max(every, 1)) + part(n - t, n * (every - toxic) / max(every, 1)))
     words = frozenset(row["word"] for row in held.where((t * every > n * toxic) & (ratio > SURE)).select("word").collect())
     if not words:
-        return Examples({}, (toxic + 1) / (every + 2))
+        return Examples({}, [], (toxic + 1) / (every + 2))
     counts = texts.select(F.explode(F.map_keys(_known_words(F.col("_text"), words))).alias("word")).groupBy("word").count().collect()
     total = docs.count()
-    idf = {row["word"]: float(np.log((1 + total) / row["count"])) for row in counts}
+    idf = {row["word"]: math.log((1 + total) / row["count"]) for row in counts}
     rows = known.select("_key", "_label", _known_words(F.col("_text"), words).alias("counts")).collect()
-    return Examples.of(idf, [(row["_key"], row["counts"], row["_label"]) for row in rows])
+    return Examples(idf, [(row["_key"], row["counts"], row["_label"]) for row in rows])
 
 
 def score(text: Column, examples: Examples, key_type: str = "long") -> Column:

@@ -20,17 +20,20 @@ def test_held_out_accuracy(spark, sf_dir):
     assert scored.count() == 10_000
 
 
-def test_index_finds_the_nearest_of_all():
+def test_index_finds_the_nearest_of_all(monkeypatch):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(30)]
     idf = {word: float(rng.random() + 0.1) for word in words}
     draw = lambda: {w: int(rng.integers(1, 4)) for w in rng.choice(words, rng.integers(0, 6), replace=False)}
-    examples = toxicity.Examples.of(idf, [(i, draw(), int(rng.random() < 0.3)) for i in range(1500)])
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
+    examples = toxicity.Examples(idf, [(i, draw(), int(rng.random() < 0.3)) for i in range(1500)])
     assert len(examples.keys) > 3 * toxicity.BLOCK
     vectors = np.zeros((len(examples.keys), len(words)))
+    blocks = examples.highest.shape[1]
     for column, word in enumerate(words):
-        numbers, weights = examples.postings[word]
-        vectors[numbers, column] = weights
+        for block in range(blocks):
+            low, high = (examples.starts[examples.place[word] * blocks + b] for b in (block, block + 1))
+            vectors[examples.inside[low:high] + block * toxicity.BLOCK, column] = examples.weight[low:high]
     assert np.allclose((vectors ** 2).sum(axis=1), 1)
     for _ in range(100):
         counts = draw()
