@@ -6,6 +6,8 @@ counts are kept up to date as one character enters and one leaves. Everything ru
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ CLASSES = (
     ("letters", r"^[A-Za-z]+$", 3.3, True),
     ("capitals and digits", r"^[A-Z0-9]+$", 3.3, True),
     ("small letters and digits", r"^[a-z0-9]+$", 3.4, True),
-    ("base64", r"^(?=.*[0-9+])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8, False),
+    ("base64", r"^(?=.*[0-9+])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8, True),
 )
 
 #: Common pairs of letters in English, German, French and Spanish. Long words vary their letters as much as random strings
@@ -50,25 +52,53 @@ ALLOWED = (r"(?:wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
            r"|(?<![0-9A-Za-z])[0-9A-Za-z]*?(?:(?i:abcdefghij|qwertyuiop|example|sample|placeholder|changeme|xxxx)|0123456789|1234567890)"
            r"[0-9A-Za-z]*)[/=_-]*")
 
+#: Parts of paths, links and joined names: words, also several with capitals between them, with a number behind, and numbers.
+#: As long as a window, a part may be a key of letters alone and is judged.
+NAMES = (rf"(?<![A-Za-z0-9+])(?![A-Za-z0-9]{{{WINDOW}}})(?:(?:[A-Z]?[a-z]{{3,}}|[A-Z]{{3,}})+[0-9]{{0,4}}|[0-9]{{1,8}})(?![A-Za-z0-9+])[/_-]*")
+
 #: Where a candidate is taken apart before it is judged. Keys hold '=' at their end only; elsewhere it follows a name.
-CUTS = ALLOWED + "|=+(?=[^=])"
+CUTS = f"{ALLOWED}|{NAMES}|=+(?=[^=])"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_SYMBOLS = _UPPER + _LOWER + "0123456789+/_=-"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, not again at every element of the arrays that ``use`` goes through."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all numbers before it combined (0 for the first), by an operation like sum or maximum.
+
+    Appending to an array copies it, so the array is cut into parts of about the root of its length; within a part and from
+    part to part the copies stay short, also for arrays of many thousands."""
+    zero = F.lit(0)
+
+    def scanned(part: Column) -> Column:
+        grown = F.aggregate(part, F.array(zero), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+        return bound(grown, lambda all_: F.slice(all_, 1, F.size(all_) - 1))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, zero, combine))
+        return F.flatten(F.zip_with(parts, scanned(totals), lambda part, before: F.transform(scanned(part), lambda x: combine(x, before))))
+
+    def cut(values: Column) -> Column:
+        step = F.greatest(F.ceil(F.sqrt(F.size(values))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), step), lambda i: F.slice(values, i, step))
+
+    return bound(bound(values, cut), joined)
 
 
 def placed(gaps: Column, hits: Column) -> Column:
     """``hits`` as structs of start, end and hit, each behind the gap of its number; positions count characters."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,hit:string>>)").alias("spans"))
+    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("size"), hit.alias("hit")))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(pairs: Column) -> Column:
+        before = before_each(F.transform(pairs, lambda pair: pair["gap"] + pair["size"]), lambda a, b: a + b)
+        return F.zip_with(pairs, before, lambda pair, at: F.struct(
+            (at + pair["gap"]).alias("start"), (at + pair["gap"] + pair["size"]).alias("end"), pair["hit"].alias("hit")))
 
-    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    return bound(pairs, spans)
 
 
 def located(text: Column, hits: Column, pattern: str) -> Column:
@@ -94,29 +124,37 @@ def window_entropy(value: Column, window: int = WINDOW, word_pairs: Column | Non
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    def common(at: Column) -> Column:
-        pair = F.translate(F.substring(value, at, F.lit(2)), _UPPER, _LOWER)
-        return (F.instr(F.lit(COMMON_PAIRS), pair) > 0).cast("int")
-
-    def step(state: Column, at: Column) -> Column:
-        entering = F.instr(F.lit(_SYMBOLS), F.substring(value, at, F.lit(1)))
-        leaving = F.when(at > window, F.instr(F.lit(_SYMBOLS), F.substring(value, at - window, F.lit(1)))).otherwise(F.lit(0))
-        grown = F.element_at(state["counts"], entering)
-        shrunk = F.element_at(state["counts"], F.greatest(leaving, F.lit(1)))
-        change = F.when(entering == leaving, F.lit(0.0)).otherwise(
-            term(grown + 1) - term(grown) + F.when(leaving > 0, term(shrunk - 1) - term(shrunk)).otherwise(F.lit(0.0)))
-        total = state["total"] + change
-        counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int") - (i + 1 == leaving).cast("int"))
-        spare = state["spare"]
-        if word_pairs is not None:
-            spare = spare - F.when(at > 1, common(at - 1)).otherwise(F.lit(0)) + F.when(at > window, common(at - window)).otherwise(F.lit(0))
-        least = F.when((at >= window) & (spare > 0), F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"), spare.alias("spare"))
+    def highest(signs: Column) -> Column:
+        """``signs``: for each character its number among the different ones, and whether it makes a common pair with the one before."""
+        at_place = lambda at: F.element_at(signs, at)
+
+        def step(state: Column, at: Column) -> Column:
+            entering = at_place(at)["symbol"]
+            leaving = F.when(at > window, at_place(at - window)["symbol"]).otherwise(F.lit(0))
+            grown = F.element_at(state["counts"], entering)
+            shrunk = F.element_at(state["counts"], F.greatest(leaving, F.lit(1)))
+            change = F.when(entering == leaving, F.lit(0.0)).otherwise(
+                term(grown + 1) - term(grown) + F.when(leaving > 0, term(shrunk - 1) - term(shrunk)).otherwise(F.lit(0.0)))
+            total = state["total"] + change
+            counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int") - (i + 1 == leaving).cast("int"))
+            spare = state["spare"]
+            if word_pairs is not None:
+                spare = spare - at_place(at)["common"] + F.when(at > window, at_place(at - window + 1)["common"]).otherwise(F.lit(0))
+            least = F.when((at >= window) & (spare > 0), F.least(state["least"], total)).otherwise(state["least"])
+            return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"), spare.alias("spare"))
+
+        start = F.struct(F.array_repeat(F.lit(0), F.array_max(F.transform(signs, lambda sign: sign["symbol"]))).alias("counts"), F.lit(0.0).alias("total"), full.alias("least"),
+                         (F.lit(window) if word_pairs is None else word_pairs).alias("spare"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(signs)), start, step, lambda state: (full - state["least"]) / window)
+
+    def numbered(letters: Column) -> Column:
+        pair = lambda i: F.translate(F.concat(F.get(letters, i - 1), F.get(letters, i)), _UPPER, _LOWER)
+        common = lambda i: F.when((i > 0) & (F.instr(F.lit(COMMON_PAIRS), pair(i)) > 0), 1).otherwise(0)
+        return bound(F.array_distinct(letters), lambda symbols: F.transform(letters, lambda letter, i: F.struct(
+            F.array_position(symbols, letter).cast("int").alias("symbol"), common(i).alias("common"))))
 
     full = F.log2(F.lit(float(window))) * window
-    start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"), full.alias("least"), (F.lit(window) if word_pairs is None else word_pairs).alias("spare"))
-    result = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: (full - state["least"]) / window)
-    return F.when(F.length(value) >= window, result).otherwise(F.lit(0.0))
+    return F.when(F.length(value) >= window, bound(bound(F.split(value, ""), numbered), highest)).otherwise(F.lit(0.0))
 
 
 def looks_random(value: Column) -> Column:
@@ -188,12 +226,23 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataF
     scanned = find_secrets(docs, text, spans)
     body = F.col(text)
 
-    def step(state: Column, span: Column) -> Column:
-        begin = F.greatest(span["value_start"], state["at"])
-        piece = F.when(span["value_start"] >= state["at"], F.concat(F.substring(body, state["at"] + 1, begin - state["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], piece).alias("out"))
+    def cleaned(spans: Column) -> Column:
+        """What stands before each secret that no earlier one overlaps, a mark, and so on, and the rest of the text."""
+        done = before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        kept = F.filter(F.zip_with(spans, done, lambda s, at: F.struct(at.alias("from"), s["value_start"].alias("to"))), lambda gap: gap["to"] >= gap["from"])
+        return F.concat(bound(kept, joined), F.substring(body, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(body)))
+
+    def joined(gaps: Column) -> Column:
+        """Finding a place in a text takes the longer the further it is, so gaps are cut from parts of the text."""
+        step = F.ceil(F.sqrt(F.size(gaps))).cast("int")
+
+        def of_part(part: Column) -> Column:
+            first = F.element_at(part, 1)["from"]
+            stretch = F.substring(body, first + 1, F.element_at(part, -1)["to"] - first)
+            return bound(stretch, lambda stretch: F.array_join(F.transform(part, lambda gap: F.concat(
+                F.substring(stretch, gap["from"] - first + 1, gap["to"] - gap["from"]), F.lit(mark))), ""))
+
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.size(gaps), step), lambda i: bound(F.slice(gaps, i, step), of_part)), "")
 
     by_value = F.array_sort(F.transform(F.col(spans), lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
-    cleaned = F.aggregate(by_value, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.length(body))))
-    return scanned.withColumn(text, F.when(F.size(spans) > 0, cleaned).otherwise(body)).select(*docs.columns)
+    return scanned.withColumn(text, F.when(F.size(spans) > 0, bound(by_value, cleaned)).otherwise(body)).select(*docs.columns)
