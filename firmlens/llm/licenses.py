@@ -1,7 +1,8 @@
 """Scan of texts for license notices by an exact set-similarity join with notice templates.
 
 A block of a text (a line and the two after it, by default, as notices are often wrapped) matches a template if it holds
-at least a given share of the template's distinct words. Words are ordered by how rare they are in the whole corpus. A block that reaches the threshold must
+at least a given share of the template's distinct words, in a stretch not much longer than the template: prose may well
+use all of them far apart. Words are ordered by how rare they are in the whole corpus. A block that reaches the threshold must
 hold one of the template's few rarest words (prefix filter), as many template words as needed at all (length filter),
 and enough words after the first one they share (positional filter); just the blocks that pass are compared in full.
 """
@@ -42,7 +43,7 @@ _CC, _NC, _SA, _ND = r"\b(cc by|attribution)", "(nc|non ?commercial)", "(sa|shar
 #: between them. A block without it does not match the label's templates, however many other words it shares with them.
 SIGNS = {
     "apache": r"\b(apache|except in compliance with the license)\b",
-    "bsd": r"\b(bsd|redistribution and use)\b",
+    "bsd": r"\b(under (the )?bsd|bsd licen[sc]e|redistribution and use)\b",
     "cc-by": rf"{_CC}\b(?! ({_NC}|{_SA}|{_ND})\b)",
     "cc-by-nc": rf"{_CC} {_NC}\b(?! ({_SA}|{_ND})\b)",
     "cc-by-nc-nd": rf"{_CC} {_NC} {_ND}\b",
@@ -50,13 +51,16 @@ SIGNS = {
     "cc-by-nd": rf"{_CC} {_ND}\b",
     "cc-by-sa": rf"{_CC} {_SA}\b",
     "gpl": r"\bgeneral public license\b",
-    "mit": r"\b((the|under) mit|mit licen[sc]e|associated documentation files)\b",
+    "mit": r"\b(under (the )?mit|mit licen[sc]e|associated documentation files)\b",
     "mpl": r"\bmozilla public license\b",
 }
 
 #: Phrases that name a license wherever they stand.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
+#: Words of a stretch for each word of the template that it is compared with.
+STRETCH = 1.5
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -100,10 +104,11 @@ def word_order(docs: DataFrame, vocabulary: list[str], text: str = "text") -> li
     return sorted(vocabulary, key=lambda word: (number.get(word, 0), word))
 
 
-def matching_templates(block: Column, templates: list[list[int]], least_shared: list[int], signs: list[str], ranks: Column,
-                       order: Column) -> Column:
+def matching_templates(block: Column, templates: list[list[int]], least_shared: list[int], signs: list[str], widths: list[int],
+                       ranks: Column, order: Column) -> Column:
     """Shares of the templates that a block holds, for those that reach their threshold and whose sign (a pattern) stands in
-    the block, as structs of template and share. Words are numbers that grow with their frequency; ``templates`` are sorted lists of them."""
+    the block, as structs of template and share. Words are numbers that grow with their frequency; ``templates`` are sorted
+    lists of them. What counts is the best stretch of as many words as ``widths`` has for the template."""
     prefix_of: dict[int, list[int]] = {}
     for number, (words, least) in enumerate(zip(templates, least_shared, strict=True)):
         for word in words[: len(words) - least + 1]:
@@ -127,7 +132,15 @@ def matching_templates(block: Column, templates: list[list[int]], least_shared:
             number.alias("template"), shared(number).alias("shared")))
         signed = lambda number: F.rlike(F.replace(block, F.lit("  "), F.lit(" ")), F.element_at(F.lit(signs), number + 1))
         reached = F.filter(full, lambda pair: (pair["shared"] >= F.element_at(all_least, pair["template"] + 1)) & signed(pair["template"]))
-        return F.transform(reached, lambda pair: F.struct(
+
+        def nearest(pair: Column) -> Column:
+            words, width = F.element_at(all_words, pair["template"] + 1), F.element_at(F.lit(widths), pair["template"] + 1)
+            in_row = F.transform(F.split(F.trim(block), " +"), lambda word: F.element_at(ranks, word))
+            best = lambda row: F.array_max(F.transform(row, lambda _, i: F.size(F.array_intersect(words, F.slice(row, i + 1, width)))))
+            return F.struct(pair["template"].alias("template"), F.element_at(F.transform(F.array(in_row), best), 1).alias("shared"))
+
+        together = F.filter(F.transform(reached, nearest), lambda pair: pair["shared"] >= F.element_at(all_least, pair["template"] + 1))
+        return F.transform(together, lambda pair: F.struct(
             pair["template"].alias("template"), (pair["shared"] / F.size(F.element_at(all_words, pair["template"] + 1))).alias("share")))
 
     return compared(held)
@@ -137,8 +150,8 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tupl
                   phrases: tuple[tuple[str, str], ...] = PHRASES, blocks: str = "\n", joined: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """License notices of every text: ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word``
     and ``last_word`` (their first and last start, NULL without any), ``base_labels`` (of the phrases), ``labels`` (of
-    phrases and templates; both sorted, joined by commas) and ``score`` (the largest share of a template's words that a
-    block holds, 0 where none reaches ``threshold``).
+    phrases and templates; both sorted, joined by commas) and ``score`` (the largest share of a template's words that stand
+    together, 0 where none reaches ``threshold``).
 
     Two scans: one counts the template words over the whole corpus, the other finds the notices inside each row.
     No text is shuffled. ``blocks`` is the pattern between lines, of which ``joined`` in a row are compared together.
@@ -150,6 +163,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tupl
     numbered = [sorted(rank[word] for word in words) for words in word_sets]
     least = [-int(-len(words) * threshold // 1) for words in word_sets]
     signs = [SIGNS.get(label, "") for label, _ in templates]
+    widths = [int(len(words_of(notice)) * STRETCH) for _, notice in templates]
     ranks = F.create_map(*[x for word, i in rank.items() for x in (F.lit(word), F.lit(i))])
     rare = sorted({order[i] for words, n in zip(numbered, least, strict=True) for i in words[: len(words) - n + 1]})
 
@@ -160,7 +174,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: tuple[tupl
     starts = F.array_distinct(F.flatten(F.transform("candidates", lambda i: F.sequence(F.greatest(i - joined + 1, F.lit(1)), i))))
     rows = rows.select("doc_id", "spaced", F.transform(starts, lambda i: F.array_join(F.slice("blocks", i, F.lit(joined)), "")).alias("blocks"))
     rows = rows.select("doc_id", "spaced", F.flatten(F.transform("blocks", lambda block: matching_templates(
-        block, numbered, least, signs, ranks, F.lit(order)))).alias("found"))
+        block, numbered, least, signs, widths, ranks, F.lit(order)))).alias("found"))
 
     places = {label: phrase_places(F.col("spaced"), phrase) for label, phrase in phrases}
     count = sum((n for n, _, _ in places.values()), F.lit(0).cast("long"))

@@ -18,9 +18,13 @@ def expected(text, threshold=0.8):
     lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), line)) for line in (text or "").split("\n")]
     words = [word for line in lines for word in line]
     places = [(i, label) for label, phrase in licenses.PHRASES for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
-    shares = [(len(set(licenses.words_of(notice)) & set(line)) / len(set(licenses.words_of(notice))), label)
-              for label, notice in licenses.TEMPLATES for line in (sum(lines[i:i + 3], []) for i in range(len(lines)))
-              if re.search(licenses.SIGNS[label], " ".join(line))]
+    shares = []
+    for label, notice in licenses.TEMPLATES:
+        wanted = licenses.words_of(notice)
+        for line in (sum(lines[i:i + 3], []) for i in range(len(lines))):
+            if re.search(licenses.SIGNS[label], " ".join(line)):
+                held = max(len(set(wanted) & set(line[i:i + len(wanted) * 3 // 2])) for i in range(len(line)))
+                shares.append((held / len(set(wanted)), label))
     matched = [pair for pair in shares if pair[0] >= threshold]
     return {"n_words": len(words), "n_base": len(places), "first_word": min((i for i, _ in places), default=None),
             "last_word": max((i for i, _ in places), default=None), "base_labels": ",".join(sorted({label for _, label in places})),
@@ -66,3 +70,13 @@ def test_licenses_with_nearly_the_same_notice_are_told_apart(spark):
     }
     rows = collected(licenses.scan_licenses(documents(spark, list(labels))))
     assert {text: rows[i]["labels"] for i, text in enumerate(labels)} == labels
+
+
+def test_prose_with_the_words_of_a_notice_is_no_notice(spark):
+    texts = ["The film was released in May under the old title. He had left the MIT by then and lost his driving license.",
+             "The plan was released under pressure, and the BSD group lost its license.",
+             "Under the terms of the deal, the work of this program is to be released; the public can modify the license of the general.",
+             "She studied at the MIT.\nThe record was released under the name of a friend.\nThe license was sold.",
+             "It is subject to the terms of this form that the public source of the code has a license from Mozilla."]
+    rows = collected(licenses.scan_licenses(documents(spark, texts)))
+    assert [(rows[i]["labels"], rows[i]["score"]) for i in range(len(texts))] == [("", 0.0)] * len(texts)
