@@ -47,3 +47,11 @@ def test_every_item_within_its_budget_is_found(spark):
     assert kept.columns == docs.columns
     assert {row["doc_id"] for row in kept.collect()} == set(range(len(texts))) - {d for d, _ in found}
     assert decontaminate.find_leaks(docs, table.limit(0)).count() == 0 == decontaminate.find_leaks(docs.limit(0), table).count()
+
+
+def test_short_items_stand_as_whole_words(spark):
+    items = ["What is the capital of France?", "水的沸点是多少摄氏度和多少华氏度？", "Is it red, or blue", "Paris?", "Jaguar", "the sum of two and three"]
+    texts = ["Quiz: what is the CAPITAL of France? Paris.", "问：水的沸点是多少摄氏度和多少华氏度？答：一百。", "This it red, or blueish", "Paris", "A jaguar ran", "the sum of two, and three!",
+             "what is the capital of Francesca", "What was the capital of France"]
+    found = decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 1), (3, 3), (5, 5)}
