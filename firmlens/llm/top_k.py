@@ -33,12 +33,12 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ``k`` best vectors of a block for every query but those with the query's own id: query ids, ids, scores.
+def search_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """The ``k`` best vectors of a block for every query but the query itself: rows of the query's id and number, id and score.
 
-    All arrays hold integers; equal scores go to the smaller id."""
-    order = np.argsort(ids, kind="stable")
-    vectors, ids = vectors[order], ids[order]
+    ``query_rows`` and ``rows`` name each vector by id and number. All arrays hold integers; equal scores go to the smaller id."""
+    order = np.lexsort(rows.T[::-1])
+    vectors, rows = vectors[order], rows[order]
     largest = float(np.abs(vectors).max()) * float(np.abs(queries).max()) * vectors.shape[1]
     kind = np.float32 if largest < 1 << 24 else np.float64  # either holds such sums exactly
     slack = largest * 2.0 ** -40 if largest >= 1 << 53 else 0.0
@@ -46,56 +46,58 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     low, high = lists[0].astype(kind), lists[-1].astype(kind)
     bounds = []
     for depth in DEPTHS:
-        count = max(1, int(np.ceil(len(ids) * depth)))
-        top, bottom = lists[len(ids) - count].astype(kind), lists[count - 1].astype(kind)
+        count = max(1, int(np.ceil(len(rows) * depth)))
+        top, bottom = lists[len(rows) - count].astype(kind), lists[count - 1].astype(kind)
         bounds.append(((np.maximum(read, top), np.minimum(read, bottom)),
                        (np.where(read >= top, read, low), np.where(read <= bottom, read, high))))
-    for start in range(0, len(query_ids), AT_ONCE):
-        open_queries = np.arange(start, min(start + AT_ONCE, len(query_ids)))
+    for start in range(0, len(query_rows), AT_ONCE):
+        open_queries = np.arange(start, min(start + AT_ONCE, len(query_rows)))
         for depth, (above, below) in zip(DEPTHS, bounds):
             part = queries[open_queries].astype(kind)
             up, down = np.maximum(part, 0), np.minimum(part, 0)
             upper, lower = (up @ a.T + down @ b.T for a, b in (above, below))
-            own = query_ids[open_queries][:, None] == ids
+            own = (query_rows[open_queries][:, None] == rows).all(axis=2)
             upper[own] = lower[own] = -np.inf
-            bar = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+            bar = np.partition(lower, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(part), -np.inf)
             left = (upper >= bar[:, None] - slack) & ~own
             done = (left.sum(axis=1) <= k * LEFT_PER_RESULT) | (depth == 1.0)
             for row, query in zip(np.flatnonzero(done), open_queries[done]):
                 found = np.flatnonzero(left[row])
                 scores = vectors[found] @ queries[query]
                 best = np.argsort(-scores, kind="stable")[:k]
-                yield np.full(len(best), query_ids[query]), ids[found[best]], scores[best]
+                yield np.column_stack([np.broadcast_to(query_rows[query], (len(best), 2)), rows[found[best], 0], scores[best]])
             open_queries = open_queries[~done]
             if not len(open_queries):
                 break
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """The ``k`` highest inner products of each query with all other vectors: ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``; all if there are fewer, ties to the smaller ``vec_id``.
+    """The ``k`` highest inner products of each query with all other vectors: ``query_id``, ``rank`` from 1, ``vec_id``,
+    ``score`` and ``query_number``; all if there are fewer, ties to the smaller ``vec_id``.
 
     ``is_query`` is a condition on ``vec_id``. Vectors of integers are taken as they are. Rows without a key or a vector
-    take no part; of rows that share a key the one with the smallest vector counts. Vectors meet those of their length."""
+    take no part, and rows that are equal in both count once. Different vectors under one key are candidates, and queries, of
+    their own; ``query_number`` tells the latter apart (1 if there is one). Vectors meet those of their length."""
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<long>").alias("vector")).where("vec_id IS NOT NULL AND vector IS NOT NULL")
-    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
+    rows = rows.distinct().withColumn("dims", F.size("vector")).withColumn(
+        "number", F.row_number().over(Window.partitionBy("vec_id").orderBy("vector")).cast("long"))
     queries = rows.where(is_query)
     blocks, query_blocks = (max(1, -(-n // size)) for n, size in ((rows.count(), CANDIDATES_IN_BLOCK), (queries.count(), QUERIES_IN_BLOCK)))
     block_of = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = queries.select("vec_id", "vector", "dims", block_of(query_blocks).alias("query_block"), every(blocks).alias("block"))
-    right = rows.select("vec_id", "vector", "dims", every(query_blocks).alias("query_block"), block_of(blocks).alias("block"))
+    left = queries.select("vec_id", "number", "vector", "dims", block_of(query_blocks).alias("query_block"), every(blocks).alias("block"))
+    right = rows.select("vec_id", "number", "vector", "dims", every(query_blocks).alias("query_block"), block_of(blocks).alias("block"))
 
     def searched(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
+        names = ["query_id", "query_number", "vec_id", "score"]
         if not queries.num_rows or not candidates.num_rows:
             return pa.table({name: pa.array([], pa.int64()) for name in names})
-        ids = [t["vec_id"].to_numpy() for t in (queries, candidates)]
+        ids = [np.column_stack([t["vec_id"].to_numpy(), t["number"].to_numpy()]) for t in (queries, candidates)]
         values = [t["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1) for t in (queries, candidates)]
-        parts = list(search_block(values[0], ids[0], values[1], ids[1], k))
-        return pa.table({name: np.concatenate([part[i] for part in parts]).astype(np.int64) for i, name in enumerate(names)})
+        found = np.concatenate(list(search_block(values[0], ids[0], values[1], ids[1], k))).astype(np.int64)
+        return pa.table({name: found[:, i] for i, name in enumerate(names)})
 
     group = ["dims", "query_block", "block"]
-    found = left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(searched, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(searched, "query_id long, query_number long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "query_number").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "query_number")

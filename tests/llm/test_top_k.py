@@ -30,5 +30,12 @@ def test_results_match_all_scores(spark, monkeypatch):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
     vectors = frame.select("vec_id", top_k.quantized(frame.embedding).alias("embedding"), "score")
     found = top_k.top_k(vectors.union(vectors), F.col("vec_id") % 10 == 0)
-    assert sorted(tuple(row) for row in found.collect()) == expected(rows)
+    assert sorted(tuple(row)[:4] for row in found.collect()) == expected(rows)
     assert top_k.top_k(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_different_vectors_under_one_id_all_take_part(spark):
+    rows = [(10, [1, 0]), (10, [0, 2]), (10, [0, 2]), (11, [3, 1]), (11, [1, 3]), (12, [5, 5])]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.col("vec_id") == 10, k=3)
+    assert sorted((r["query_number"], r["rank"], r["vec_id"], r["score"]) for r in found.collect()) == [
+        (1, 1, 12, 10), (1, 2, 11, 6), (1, 3, 11, 2), (2, 1, 12, 5), (2, 2, 11, 3), (2, 3, 11, 1)]
