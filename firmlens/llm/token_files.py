@@ -10,7 +10,8 @@ Files are written and read by Spark alone, so a store can be in any file system
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,10 @@ from tokenizers import Tokenizer
 SHARD_IDS = 1 << 20
 #: Keys in a bucket of the index, about.
 BUCKET_KEYS = 50_000
+#: Texts that are encoded together.
+TEXTS_AT_ONCE = 1024
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 class WordTokenizer:
@@ -35,20 +38,59 @@ class WordTokenizer:
     Texts are cut at spaces and line feeds, each distinct word goes through the tokenizer once, and the ids of a text are
     those of its words in order. Text that looks like a special token is ordinary text."""
 
-    def __init__(self, path: str, content: str):
+    #: Stands between words that are encoded together; a token of its own.
+    MARK = "\x01"
+
+    def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._mark, = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        suffix = json.loads(content)["model"].get("end_of_word_suffix")
+        #: Tokens that only stand at the end of a run of letters, if the vocabulary has such. Words of letters need no mark.
+        self._ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self._points = {point: self._ids(point).tobytes() for point in ",."}
         self._words: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
+
+    def _stem(self, word: str) -> tuple[str, bytes]:
+        """A word without a comma or full stop behind it, in lower case if that is sure to be the tokenizer's, and the ids of
+        what was taken off."""
+        point = self._points.get(word[-1:], b"")
+        if point and not word[:-1].lower().isalpha():
+            return word, b""
+        word = word[:-1] if point else word
+        return word.lower() if word.isascii() else word, point
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: self._stem(word) for word in words}
+        new = {stem for stem, _ in stems.values()}.difference(self._words)
+        letters = [word for word in new if word.lower().isalpha()] if self._ends.any() else []
+        new.difference_update(letters)
+        for word in [word for word in new if self.MARK in word]:
+            self._words[word] = self._ids(word).tobytes()
+            new.remove(word)
+        ids = self._ids(" ".join(letters))
+        self._keep(letters, ids, np.flatnonzero(self._ends[ids]) + 1, 0)
+        ids = self._ids("".join(f"{word} {self.MARK} " for word in new))
+        self._keep(new, ids, np.flatnonzero(ids == self._mark), 1)
+        self._words.update({word: self._words[stem] + point for word, (stem, point) in stems.items() if stem != word})
+
+    def _keep(self, words: Iterable[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Remember the ids of words that were encoded together: where each ends, and how many ids stand before the next."""
+        raw, size = ids.tobytes(), self.width.itemsize
+        begins = np.append(0, ends[:-1] + gap) * size
+        self._words.update(zip(words, [raw[a:b] for a, b in zip(begins.tolist(), (ends * size).tolist())]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as raw integers of ``width``."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._words) >= REMEMBERED:
             self._words.clear()
-        new = list(set().union(*split).difference(self._words))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._words[word] = np.array(encoding.ids, self.width).tobytes()
+        self._learn(set().union(*split).difference(self._words))
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
@@ -56,7 +98,7 @@ class WordTokenizer:
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file; a worker keeps it, with all it remembers, from task to task."""
     with open(path, encoding="utf-8") as file:
-        return WordTokenizer(path, file.read())
+        return WordTokenizer(file.read())
 
 
 def _key_hashes(key: str, copy: str) -> list[Column]:
@@ -64,38 +106,54 @@ def _key_hashes(key: str, copy: str) -> list[Column]:
     return [F.xxhash64(key, copy).alias("h1"), F.xxhash64(copy, key, F.lit("second")).alias("h2")]
 
 
+def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids`` of every document: raw integers of the tokenizer's width, ``end_id`` behind them."""
+    picked = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(tokenizer_path)
+        end = np.array([end_id], tokenizer.width).tobytes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = pa.array([ids + end for ids in tokenizer.encode(part["text"].to_pylist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+
+    return picked.mapInArrow(encoded, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids binary")
+
+
 def write_payload(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
-    """Write the ids of all documents in ascending order of their keys, each followed by ``end_id``."""
-    ordered = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    """Write the ids of all documents in ascending order of their keys, each followed by ``end_id``.
+
+    Texts are encoded where they are read; only their ids, stored under ``folder`` too, are sorted."""
+    encode_documents(docs, tokenizer_path, end_id, key, text).write.parquet(f"{folder}/encoded", compression="zstd")
+    ordered = docs.sparkSession.read.parquet(f"{folder}/encoded").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     key_type = pa.from_numpy_dtype("int64") if ordered.schema["doc_id"].dataType.typeName() == "long" else None
+    width = word_tokenizer(tokenizer_path).width.itemsize
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
-        end = np.array([end_id], tokenizer.width).tobytes()
         number = TaskContext.get().partitionId() << 32
         keys, parts, held = [], [], 0
 
         def shard() -> pa.RecordBatch:
-            lengths = pa.array([[len(part) // tokenizer.width.itemsize for part in parts]], pa.list_(pa.int32()))
-            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([held // tokenizer.width.itemsize]), pa.array([tokenizer.width.itemsize], pa.int32()),
+            lengths = pa.array([[len(part) // width for part in parts]], pa.list_(pa.int32()))
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([held // width]), pa.array([width], pa.int32()),
                                                pa.array([keys], pa.list_(key_type) if key_type else None), lengths, pa.array([b"".join(parts)])],
                                               ["shard", "n_ids", "width", "keys", "lengths", "payload"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist())):
-                    keys.append(doc_id)
-                    parts.append(ids + end)
-                    held += len(parts[-1])
-                    if held >= SHARD_IDS * tokenizer.width.itemsize:
-                        yield shard()
-                        number, keys, parts, held = number + 1, [], [], 0
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                keys.append(doc_id)
+                parts.append(ids)
+                held += len(ids)
+                if held >= SHARD_IDS * width:
+                    yield shard()
+                    number, keys, parts, held = number + 1, [], [], 0
         if keys:
             yield shard()
 
     kind = ordered.schema["doc_id"].dataType.simpleString()
-    ordered.mapInArrow(packed, f"shard long, n_ids long, width int, keys array<{kind}>, lengths array<int>, payload binary").write.parquet(f"{folder}/payload")
+    ordered.mapInArrow(packed, f"shard long, n_ids long, width int, keys array<{kind}>, lengths array<int>, payload binary").write.parquet(f"{folder}/payload", compression="zstd")
 
 
 def _positions(h1: np.ndarray, h2: np.ndarray, level: int, size: int) -> np.ndarray:

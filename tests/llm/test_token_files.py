@@ -1,12 +1,14 @@
 """Stored token ids against the tokenizer itself; keyed access."""
 
 import os
+import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from firmlens.llm import token_files
+from firmlens.llm import jobs, token_files
 
 from .rows import ODD_TEXTS, documents
 
@@ -34,6 +36,26 @@ def test_documents_are_found_by_key(spark, scratch_dir, monkeypatch):
         start += len(ids[row["doc_id"]])
 
 
+def test_words_are_encoded_as_in_their_texts():
+    tokenizer = token_files.word_tokenizer(PATH)
+    rng = random.Random(1)
+    for _ in range(5000):
+        text = "".join(rng.choices("aAbß'sStTrRe.,.,  \n\x01\x02éÉ\u0301İΣσς१2😀<|endoftext|>가\u3000\x1c", k=rng.randrange(14)))
+        expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode([text])[0], tokenizer.width).tolist() == expected, repr(text)
+
+
+def test_stored_documents_of_the_tables(spark, sf_dir):
+    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer.encode_special_tokens = True
+    expected, start = [], 0
+    for row in jobs.table(spark, sf_dir, "documents").orderBy("doc_id").collect():
+        ids = np.array(tokenizer.encode(row["text"] or "", add_special_tokens=False).ids + [1], "<u4")
+        expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert [tuple(row) for row in jobs.write_tokens(spark, sf_dir).orderBy("doc_id").collect()] == expected
+
+
 def test_an_empty_store(spark, scratch_dir):
     docs = documents(spark, ["x"]).limit(0)
     token_files.write_store(docs, f"{scratch_dir}/empty", PATH)
