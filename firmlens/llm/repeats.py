@@ -6,6 +6,10 @@ have their anchors at the same distance from their start, so only stretches of t
 windows, and these are few. Stretches that occur in whole more than once are found by counting. Those that agree
 around their anchor and part further out are put together, as short strings of the blocks between the places where they
 part, and a suffix array of these strings tells how far each start agrees with any other.
+
+Around a very common anchor there may be more different stretches than one task can hold. Their windows are then split by
+how far they start before the anchor. The windows of a part share more text than all of them did, so stretches that differ
+there no longer meet; what is left shrinks to the windows that reach over the place where a common passage ends.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ LENGTH = 200
 GRAM = 8
 #: Starts handled at once within a text; their places must fit the low bits of an anchor's rank.
 BLOCK_BITS = 20
-#: Up to so many different stretches around equal anchors are compared in one suffix array; of more, each window is counted.
-MOST_COMPARED = 500
+#: Different stretches around equal anchors that one suffix array compares. More are first parted by further content.
+LARGEST_GROUP = 500
+#: Parts that the windows of a stretch are split into at each step of that, by how far they start before the anchor.
+PARTS = 6
 
 
 def suffix_order(text: list[int]) -> list[int]:
@@ -221,7 +227,7 @@ def _parted(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _compared(parted: DataFrame, length: int) -> DataFrame:
-    """Repeated starts in stretches with few others around an equal core, each group of them in one suffix array."""
+    """Repeated starts in stretches with different ones around an equal core, each group of them in one suffix array."""
     columns = ["core", "row", "places", "at", "first", "last", "body"]
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,25 +246,47 @@ def _compared(parted: DataFrame, length: int) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["row", "low", "high"])
 
-    few = parted.where(F.col("kinds") <= MOST_COMPARED).select(*columns)
-    return few.repartition("core").sortWithinPartitions("core").mapInArrow(matched, "row long, low long, high long")
+    return parted.select(*columns).repartition("core").sortWithinPartitions("core").mapInArrow(matched, "row long, low long, high long")
 
 
-def _counted(parted: DataFrame, length: int) -> DataFrame:
-    """Repeated starts in stretches with very many others around an equal core: each window is counted by its content, so
-    that no task holds them all."""
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, core, first, last, body in zip(*(batch[name].to_pylist() for name in ("row", "core", "first", "last", "body"))):
-                starts = np.arange(first, last + 1)
-                hashes = [xxhash.xxh3_64_intdigest(body[i:i + length]) for i in range(len(starts))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), row)), pa.array(np.full(len(starts), core)), pa.array(starts), _signed(hashes)],
-                                                 ["row", "core", "low", "content"])
+def _split(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """The parts of stretches whose windows start less than ``width`` bytes apart, at distances from the anchor that are the
+    same for all, with new hashes of what the windows of a part share and of all they cover."""
+    names = ["row", "places", "at", "first", "last", "core", "stretch", "body"]
 
-    many = parted.where(F.col("kinds") > MOST_COMPARED).select("row", "core", "first", "last", "body")
-    listed = many.mapInArrow(windows, "row long, core long, low long, content long")
-    repeated = listed.groupBy("core", "content").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    return listed.join(repeated, ["core", "content"], "left_semi").select("row", "low", F.col("low").alias("high"))
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, places, at, first, last, body in zip(*(batch[name].to_pylist() for name in ("row", "places", "at", "first", "last", "body"))):
+                for part in range((at - last) // width, (at - first) // width + 1):
+                    near, far = part * width, part * width + width - 1  # distances of the whole part, and of its windows here
+                    low, high = max(first, at - far), min(last, at - near)
+                    shared, covered = body[at - near - first:at - far + length - first], body[low - first:high + length - first]
+                    found.append((row, places, at, low, high, xxhash.xxh3_64_intdigest(shared, near << 16 | width),
+                                  xxhash.xxh3_64_intdigest(covered, at - low), covered))
+            columns = list(zip(*found)) if found else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:5]], _signed(columns[5]), _signed(columns[6]), pa.array(columns[7], pa.binary())], names)
+
+    return stretches.mapInArrow(parts, "row long, places long, at long, first long, last long, core long, stretch long, body binary")
+
+
+def _small_groups(parted: DataFrame, folder: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """``parted`` with large groups split until all are small, and the starts that turn out to repeat on the way."""
+    spark, width, step = parted.sparkSession, _choices(length), 0
+    small, large = parted.where(F.col("kinds") <= LARGEST_GROUP), parted.where(F.col("kinds") > LARGEST_GROUP)
+    repeated = parted.select("row", F.col("first").alias("low"), F.col("last").alias("high")).where(F.lit(False))
+    while width > 1 and not large.isEmpty():
+        width, step = -(-width // PARTS), step + 1
+        _split(large, length, width).write.parquet(f"{folder}/split{step}", compression="zstd")
+        parts = spark.read.parquet(f"{folder}/split{step}")
+        places = parts.groupBy("core", "stretch").agg(F.sum("places").alias("places"), F.first(F.struct("row", "at", "first", "last", "body")).alias("one"))
+        kinds = places.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        places.join(kinds, "core").select("core", "kinds", "places", "one.*").write.parquet(f"{folder}/parted{step}", compression="zstd")
+        again = places.where("places > 1").select("core", "stretch")
+        repeated = repeated.union(parts.where("places = 1").join(again, ["core", "stretch"], "left_semi").select("row", "first", "last"))
+        rest = spark.read.parquet(f"{folder}/parted{step}")
+        small, large = small.unionByName(rest.where(F.col("kinds") <= LARGEST_GROUP)), rest.where(F.col("kinds") > LARGEST_GROUP)
+    return small, repeated
 
 
 def _merged(starts: list[int], length: int) -> np.ndarray:
@@ -300,8 +328,8 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = LENGTH, text: str
     whole = listed.join(stretches.where("places > 1").select("core", "stretch"), ["core", "stretch"], "left_semi").select(
         "row", *[c.alias(name) for name, c in zip(("low", "high"), _placed(F.col("place"))[1:])])
     _parted(texts, stretches, length).write.parquet(f"{folder}/parted", compression="zstd")
-    parted = spark.read.parquet(f"{folder}/parted")
-    starts = whole.union(_compared(parted, length)).union(_counted(parted, length))
+    small, repeated = _small_groups(spark.read.parquet(f"{folder}/parted"), folder, length)
+    starts = whole.union(_compared(small, length)).union(repeated)
     by_row = starts.groupBy("row").agg(F.collect_list(F.shiftleft("low", 32).bitwiseOR(F.col("high"))).alias("starts"))
 
     @F.arrow_udf("struct<kept: binary, removed: array<struct<begin: long, end: long>>>")

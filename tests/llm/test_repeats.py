@@ -44,9 +44,9 @@ def test_suffix_order_matches_sorting(symbols):
         assert repeats.suffix_order(text) == sorted(range(size), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("length, most_compared", [(200, 500), (20, 500), (200, 3), (33, 2)])
-def test_removal_matches_all_windows(spark, scratch_dir, monkeypatch, length, most_compared):
-    monkeypatch.setattr(repeats, "MOST_COMPARED", most_compared)
+@pytest.mark.parametrize("length, largest_group", [(200, 500), (20, 500), (200, 3), (33, 2)])
+def test_removal_matches_all_windows(spark, scratch_dir, monkeypatch, length, largest_group):
+    monkeypatch.setattr(repeats, "LARGEST_GROUP", largest_group)
     texts = [*shared_passages(random.Random(length), 80), *ODD_TEXTS, "x" * 200, "y" * 200, "z" * 201]
     docs = documents(spark, texts).selectExpr("*", "1 AS kept", "2 AS row", "3 AS starts")
     rows = collected(repeats.remove_repeats(docs, f"{scratch_dir}/out", length))
