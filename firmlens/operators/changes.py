@@ -132,6 +132,29 @@ def patch_records(table: DataFrame, patch: DataFrame, columns: list[str], only_f
     return j.select(*out)
 
 
+HISTORY_COLUMNS = ["startup_name", "startup_website_merged", "startup_postal", "startup_city", "startup_status"]
+
+
+def startup_history(startups: DataFrame, columns: list[str] = HISTORY_COLUMNS) -> DataFrame:
+    """One row per firm and period in which it was listed in every snapshot with the same values of ``columns``.
+
+    Snapshots are placed by date, whenever they were loaded. A snapshot without the firm ends its period, and so does any
+    change, also to or from NULL. The list of snapshot dates has one row per export."""
+    dates = startups.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("k"),
+        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).isNull().alias("last"))
+    rows = startups.dropDuplicates(["record_id", "snapshot_date"]).select("record_id", "snapshot_date", *columns).join(
+        bounded_broadcast(dates, MAX_SNAPSHOT_DATES), "snapshot_date")
+    of_firm = Window.partitionBy("record_id").orderBy("k")
+    values = F.struct(*columns)
+    goes_on = (F.lag("k").over(of_firm) == F.col("k") - 1) & F.lag(values).over(of_firm).eqNullSafe(values)
+    periods = rows.withColumn("_begins", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    periods = periods.withColumn("_period", F.sum("_begins").over(of_firm))
+    return periods.groupBy("record_id", "_period").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"), F.count(F.lit(1)).alias("n_snapshots"),
+        F.bool_or("last").alias("is_current"), *[F.first(c).alias(c) for c in columns]).drop("_period")
+
+
 def startup_cohorts(startups: DataFrame) -> DataFrame:
     """Per founding year and snapshot date: firms listed, active, dead, dead since the preceding date, and gone since.
 

@@ -9,12 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlens.plans import education_jobs, firm_jobs, founder_jobs, pipelines
+from firmlens.plans import datasets, education_jobs, firm_jobs, founder_jobs, pipelines
 from firmlens.streaming import upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOB_MODULES = [firm_jobs, founder_jobs, education_jobs, pipelines, upserts]
+JOB_MODULES = [firm_jobs, founder_jobs, education_jobs, pipelines, datasets, upserts]
 
 
 def _jobs() -> dict[str, Job]:

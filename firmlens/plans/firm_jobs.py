@@ -235,6 +235,11 @@ def duplicate_startups(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicates.duplicate_firms(Inputs(spark, base_dir).firms())
 
 
+def startup_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a firm's name, website, place and status stayed the same over the snapshots."""
+    return changes.startup_history(Inputs(spark, base_dir).table("startups"))
+
+
 def startup_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firms of each founding year over the snapshots: listed, active, dead, newly dead and gone."""
     return changes.startup_cohorts(Inputs(spark, base_dir).table("startups"))
