@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it: within ``max_rows`` it is hinted for a broadcast hash join,
+#: Bytes of text that a table may hold to be broadcast.
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it: within ``max_rows`` and ``max_bytes`` it is hinted for a broadcast hash join,
     beyond that it is returned as is and the join shuffles both sides (sort-merge, with skew splitting).
 
     Meant for lookup tables whose size is fixed by the domain (region codes, registries, vocabularies),
     never for tables that grow with the data."""
-    if df.count() <= max_rows:
+    cells = F.concat_ws("", *[F.col(c).cast("string") for c in df.columns])
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(cells)), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df
 
