@@ -19,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.operators.duplicates import components
 from firmlens.session import materialize
 
 BITS = 64
@@ -90,6 +89,27 @@ def links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return a.join(b, meets).select(F.col("a.fingerprint").alias("u"), F.col("b.fingerprint").alias("v")).distinct()
 
 
+def chains(links: DataFrame, most_rounds: int = 100) -> DataFrame:
+    """The group of every value in ``u`` and ``v``: ``node`` and ``root``, which is one member for all that links join,
+    directly or through others.
+
+    In every round each value gives way to its first neighbour, in an order drawn anew, if that comes before it. Links then
+    join what is left, so in long chains and around values with many links alike a share of the values goes each time."""
+    links = materialize(links.select("u", "v").union(links.select("v", "u")).where("u != v").distinct())
+    found = links.select(F.col("u").alias("node"), F.col("u").alias("root")).distinct()
+    for number in range(most_rounds):
+        if links.isEmpty():
+            return found
+        drawn = lambda c: F.struct(F.xxhash64(c, F.lit(number)).alias("place"), F.col(c).alias("value"))
+        first = links.groupBy("u").agg(F.min(drawn("v")).alias("first")).where(F.col("first") < drawn("u"))
+        moved = materialize(first.select(F.col("u").alias("old"), F.col("first.value").alias("new")))
+        left, right = (moved.select(F.col("old").alias(f"old_{c}"), F.col("new").alias(f"new_{c}")) for c in "uv")
+        links = links.join(left, F.col("u") == F.col("old_u"), "left").join(right, F.col("v") == F.col("old_v"), "left")
+        links = materialize(links.select(F.coalesce("new_u", "u").alias("u"), F.coalesce("new_v", "v").alias("v")).where("u != v").distinct())
+        found = materialize(found.join(moved, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")))
+    raise RuntimeError(f"groups are not settled after {most_rounds} rounds")
+
+
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every document: ``doc_id``, ``text_key``, ``fingerprint``, ``group_fingerprint`` (one per group) and
     ``component_id`` (the smallest ``doc_id`` of the group; NULL if none of the group has one).
@@ -98,7 +118,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX
     each stay in the result."""
     hashed = materialize(fingerprints(docs, words, key, text))
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(links(distinct, distance))
+    roots = chains(links(distinct, distance))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("group_fingerprint"))
     smallest = rooted.groupBy("group_fingerprint").agg(F.min("first").alias("component_id"))

@@ -55,19 +55,26 @@ def test_groups_match_all_pairs(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted(set(plain_groups(values)))
 
 
-def test_long_chains_and_stars_settle(spark):
-    rng = random.Random(2)
-    chain = list(range(0, 60))
-    rng.shuffle(chain)
-    edges = list(zip(chain, chain[1:])) + [(1000, i) for i in range(1001, 1100)] + [(2000, 2001), (2001, 2000), (5, 5)]
-    rows = simhash.components(spark.createDataFrame(edges, "u long, v long")).collect()
-    assert {row["node"]: row["root"] for row in rows} == {i: 0 for i in range(1, 60)} | {i: 1000 for i in range(1001, 1100)} | {2001: 2000}
-    assert len(rows) == 59 + 99 + 1
-
-
 def test_repeated_rows_missing_keys_and_an_empty_table(spark):
     docs = documents(spark, ["one two three four", "five six seven eight nine", None]).select("doc_id", "text")
     keyless = docs.selectExpr("CAST(NULL AS bigint) AS doc_id", "concat(text, ' only here, and more words to it') AS text")
     kept = simhash.drop_near_copies(docs.union(docs).union(keyless)).collect()
     assert sorted((row["doc_id"] is None, row["doc_id"] or 0) for row in kept) == [(False, 0), (False, 1), (False, 2), (True, 0), (True, 0)]
     assert simhash.near_copies(docs.limit(0)).count() == 0
+
+
+def test_chains_of_links_become_one_group(spark):
+    rng = random.Random(7)
+    links = [(i, i + 1) for i in range(400)] + [(1000, i) for i in range(1001, 1300)] + [(rng.randrange(2000, 2100), rng.randrange(2000, 2100)) for _ in range(70)] + [(5, 5)]
+    group = {}
+    for u, v in links:
+        a, b = group.setdefault(u, {u}), group.setdefault(v, {v})
+        if a is not b:
+            a |= b
+            group.update(dict.fromkeys(b, a))
+    found = {row["node"]: row["root"] for row in simhash.chains(spark.createDataFrame(links, "u long, v long")).collect()}
+    assert set(found) == {node for u, v in links for node in (u, v) if u != v}
+    assert all(found[root] == root for root in found.values())
+    for node, root in found.items():
+        assert {other for other, of in found.items() if of == root} == group[node]
+    assert simhash.chains(spark.createDataFrame([], "u long, v long")).count() == 0
