@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from firmlens.operators import duplicates, edits
 from firmlens.plans import catalog
@@ -76,3 +77,13 @@ def test_lists_in_profile_cells(spark):
     cells = ['{"name": {"10": "c", "2": "b", "0": "b", "3": null}}', "{}", "None given", None, '{"name": {"0"', '{"other": {"0": "x"}}']
     df = spark.createDataFrame([(n, c) for n, c in enumerate(cells)], "n int, cell string")
     assert [r[0] for r in df.orderBy("n").select(listed(df["cell"], "name")).collect()] == [["b", "b", "c"], [], [], [], None, []]
+
+
+def test_long_chains_and_stars_settle(spark):
+    rng = random.Random(2)
+    chain = list(range(0, 60))
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:])) + [(1000, i) for i in range(1001, 1100)] + [(2000, 2001), (2001, 2000), (5, 5)]
+    rows = duplicates.components(spark.createDataFrame(edges, "u long, v long")).collect()
+    assert {row["node"]: row["root"] for row in rows} == {i: 0 for i in range(1, 60)} | {i: 1000 for i in range(1001, 1100)} | {2001: 2000}
+    assert len(rows) == 59 + 99 + 1
