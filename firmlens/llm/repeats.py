@@ -324,12 +324,15 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = LENGTH, text: str
     texts = stored.select("row", body.alias("text")).where(F.octet_length("text") >= length)
     _anchor_rows(texts, length).write.parquet(f"{folder}/anchors", compression="zstd")
     listed = spark.read.parquet(f"{folder}/anchors")
-    stretches = listed.groupBy("core", "stretch").agg(F.count(F.lit(1)).alias("places"), F.first("row").alias("row"), F.first("place").alias("place"))
+    listed.groupBy("core", "stretch").agg(F.count(F.lit(1)).alias("places"), F.first("row").alias("row"), F.first("place").alias("place")).write.parquet(
+        f"{folder}/stretches", compression="zstd")
+    stretches = spark.read.parquet(f"{folder}/stretches")  # both sides of the next join are then plain shuffles, which Spark splits where skewed
     whole = listed.join(stretches.where("places > 1").select("core", "stretch"), ["core", "stretch"], "left_semi").select(
         "row", *[c.alias(name) for name, c in zip(("low", "high"), _placed(F.col("place"))[1:])])
+    whole.write.parquet(f"{folder}/whole", compression="zstd")
     _parted(texts, stretches, length).write.parquet(f"{folder}/parted", compression="zstd")
     small, repeated = _small_groups(spark.read.parquet(f"{folder}/parted"), folder, length)
-    starts = whole.union(_compared(small, length)).union(repeated)
+    starts = spark.read.parquet(f"{folder}/whole").union(_compared(small, length)).union(repeated)
     by_row = starts.groupBy("row").agg(F.collect_list(F.shiftleft("low", 32).bitwiseOR(F.col("high"))).alias("starts"))
 
     @F.arrow_udf("struct<kept: binary, removed: array<struct<begin: long, end: long>>>")
