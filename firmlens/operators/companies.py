@@ -191,6 +191,15 @@ def first_hits(replies: DataFrame, country: str = "Germany", max_staff: int = 20
     return newest.select(F.col("query").alias("search_name"), F.col("newest.hit.url").alias("found_url"), F.col("newest.hit.title").alias("found_name"))
 
 
+def unsearched_names(firms: DataFrame, replies: DataFrame) -> DataFrame:
+    """Search texts of firms without a profile URL that no stored search covers, with the number of firms behind each. Searches
+    without hits leave no reply, so their texts come up again."""
+    missing = firms.where(F.coalesce(tx.strip_ws(F.col("startup_linkedin_url")), F.lit("")) == "")
+    wanted = missing.groupBy(search_name(F.col("startup_name")).alias("search_name")).agg(F.count(F.lit(1)).alias("n_firms")).where("search_name != ''")
+    searched = replies.where("service = 'search'").select(F.col("query").alias("search_name"))
+    return wanted.join(searched, "search_name", "left_anti")
+
+
 def fill_company_url(firms: DataFrame, replies: DataFrame, country: str = "Germany", max_staff: int = 200) -> DataFrame:
     """For firms without a profile URL, the first hit of the stored search for their name, as a canonical profile URL.
 

@@ -3,10 +3,10 @@ and founders made anonymous for sharing. Each takes a session and the folder tha
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import secrets
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def university_founders(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [members.groupBy("university").agg(F.count(F.lit(1)).alias("n_founders")),
               firms.groupBy("university").agg(F.count(F.lit(1)).alias("n_startups"), F.count_if("active").alias("n_active"))]
     named = universities.select("record_id", "university_name", F.col("record_id").alias("university"))
-    joined = reduce(lambda table, part: table.join(part, "university", "left"), counts, named)
+    joined = functools.reduce(lambda table, part: table.join(part, "university", "left"), counts, named)
     return joined.select("record_id", "university_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_founders", "n_startups", "n_active")])
 
 
@@ -83,19 +83,25 @@ def pseudonym(value: Column, key: bytes) -> Column:
     return F.sha2(F.concat(F.lit(bytes(b ^ 0x5C for b in block)), F.unhex(inner)), 256)
 
 
+@functools.cache
+def random_key() -> str:
+    """A key that is drawn once and lasts as long as this process."""
+    return secrets.token_hex(32)
+
+
 def anonymize_founders(spark: SparkSession, base_dir: str, key: str | None = None, k: int = 5) -> DataFrame:
     """Founders for sharing: a pseudonym and four traits, all blank where fewer than ``k`` founders share their combination.
 
     ``key`` makes pseudonyms; it must stay secret, and the same key gives the same ones. Without it the environment variable
-    ``PSEUDONYM_KEY`` counts, and without that a key that is drawn at random, so that no two runs can be linked."""
-    secret = (key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)).encode()
+    ``PSEUDONYM_KEY`` counts, and without that a key that no later process has, so that its pseudonyms cannot be linked."""
+    secret = (key or os.environ.get("PSEUDONYM_KEY") or random_key()).encode()
     traits = ["gender", "highest_education_level", "founding_experience", "work_experience_from"]
     genders = Inputs(spark, base_dir).table("founders").select("founder_record_id", "gender")
     people = founder_dataset(spark, base_dir).join(genders, "founder_record_id").select(
         pseudonym(F.col("founder_record_id"), secret).alias("pseudonym"), "gender", "highest_education_level", "founding_experience",
         (F.floor(F.col("work_experience") / 10) * 10).cast("int").alias("work_experience_from"))
     shared = people.groupBy(*traits).count().where(F.col("count") >= k).select(*[F.col(c).alias(f"_{c}") for c in traits], F.lit(True).alias("_shared"))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in traits])
+    same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in traits])
     joined = people.join(bounded_broadcast(shared, MAX_COMBINATIONS), same, "left")
     known = F.col("_shared").isNotNull()
     return joined.select("pseudonym", *[F.when(known, F.col(c)).alias(c) for c in traits], (~known).alias("is_suppressed")).orderBy("pseudonym")

@@ -65,6 +65,13 @@ def fill_company_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return companies.fill_company_url(i.firms(), i.table("service_replies"))
 
 
+def unsearched_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of firms without a profile URL that were never searched for, with the firms behind each: the work list of the
+    profile search."""
+    i = Inputs(spark, base_dir)
+    return companies.unsearched_names(i.firms(), i.table("service_replies"))
+
+
 # ---------------------------------------------------------------- firm enrichment
 
 def enrich_firms(firms: DataFrame, probes: DataFrame, imprints: DataFrame, geocodes: DataFrame,

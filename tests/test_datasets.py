@@ -87,10 +87,13 @@ def test_founders_for_sharing(spark, tables):
         assert (traits(row), row["is_suppressed"]) == ((own, False) if sizes[own] >= 4 else ((None,) * 4, True))
 
 
-def test_pseudonyms_of_two_runs_without_a_key_cannot_be_linked(spark, sf_dir, monkeypatch):
+def test_pseudonyms_without_a_key_last_for_one_process(spark, sf_dir, monkeypatch):
     monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
-    names = [{r[0] for r in datasets.anonymize_founders(spark, sf_dir).select("pseudonym").collect()} for _ in range(2)]
-    assert not names[0] & names[1]
+    names = lambda: {r[0] for r in datasets.anonymize_founders(spark, sf_dir).select("pseudonym").collect()}
+    first = names()
+    assert names() == first
+    datasets.random_key.cache_clear()  # as in another process
+    assert not names() & first
 
 
 def test_every_listing_lies_in_one_period(spark, tables):
