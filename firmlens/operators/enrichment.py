@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from firmlens.functions import text as tx
 from firmlens.functions.joins import bounded_broadcast, left_lookup
+from firmlens.operators.cleaning import PROFILE_HOST
 from firmlens.sources.views import latest_by_time, latest_per_key
 
 # HTTP codes that count as a reachable website when there was no redirect.
@@ -24,7 +25,6 @@ AVAILABLE_CODES = [200, 402, 403, 405, 406]
 FAILED_TO_CONNECT = "failed to connect"
 NO_GERMAN_ADDRESS = "no german address"
 TRANSLATION_FAILED = "Translation Failed"
-PROFILE_HOST = "proflink.example"
 
 
 # ---------------------------------------------------------------- website status

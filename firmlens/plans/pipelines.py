@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from firmlens.functions import text as tx
 from firmlens.functions.joins import left_lookup
 from firmlens.operators import changes, cleaning, companies, enrichment, founders
+from firmlens.operators.cleaning import PROFILE_HOST
 from firmlens.operators.timeline import AS_OF
 from firmlens.plans.common import Inputs
 from firmlens.sources import views
 
-PROFILE_HOST = "proflink.example"
-
 
 def _as_of_date(as_of: str | _dt.date) -> Column:
     day = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
