@@ -27,6 +27,35 @@ def test_cut_is_the_share_of_bad_rows():
     assert ranking.weights[0] > 3 * max(abs(w) for w in ranking.weights[1:])
 
 
+def test_every_pair_counts():
+    rng = np.random.default_rng(2)
+    rows, good = rng.random((150, 3)), rng.random(150) < 0.6
+    rows[:, 0] += good * 0.3
+    weights = np.array(quality.fit(rows, good, pairs=5000).weights)
+    difference = (rows[good][:, None] - rows[~good]).reshape(-1, 3)
+    lose = 1 / (1 + np.exp(difference @ weights))
+    slope = 5000 * (lose @ difference) / len(difference) - weights * rows.std(axis=0) ** 2
+    assert np.abs(slope).max() < 0.05, "no other weights suit all pairs better"
+
+
+def test_all_labels_are_learned_from(spark):
+    # Texts and labels are made up for the test.
+    texts = F.concat_ws(" ", F.sha2(F.col("doc_id").cast("string"), 256), F.when(F.col("doc_id") % 3 > 0, "Some words, and more."), F.repeat(F.lit("! "), (F.col("doc_id") % 7).cast("int")))
+    docs = spark.range(24_000).withColumnRenamed("id", "doc_id").withColumn("text", texts)
+    labels = docs.select("doc_id", (F.xxhash64("doc_id") % 10 + F.col("doc_id") % 3 * 4 > 1).cast("int").alias("quality"))
+    rows = docs.join(labels, "doc_id").select("quality", quality.text_features(F.col("text")).alias("features")).toPandas()
+    expected = quality.fit(np.stack(rows["features"]), rows["quality"].to_numpy() == 1)
+    learned = quality.learn(docs, labels)
+    assert np.allclose(learned.weights, expected.weights, rtol=1e-6, atol=1e-6) and abs(learned.cut - expected.cut) < 1e-6
+
+
+def test_middle_of_neighbouring_scores(spark):
+    values = [0.5, -3.0, 0.5, 0.5, 1e-9, 2e-9, 1e6, 7.0]
+    scores = spark.createDataFrame([(value,) for value in values], "score double")
+    for n in range(1, len(values)):
+        assert quality._middle(scores, n) == np.mean(sorted(values)[n - 1:n + 1])
+
+
 def test_odd_texts_and_missing_labels_get_a_score(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(1, 0), (4, 1), (5, None), (None, 1), (9, 1), (10, 0), (10, 0)], "doc_id long, quality int")
